@@ -203,4 +203,8 @@ def drop_repeated_positions(reports: DataFrame, params: SegmentationParams = DEF
     df = prepare_reports(reports)
     w = Window.partitionBy(*params.track_keys()).orderBy(*_order(df))
     same = (F.lead("LAT").over(w) == F.col("LAT")) & (F.lead("LON").over(w) == F.col("LON"))
-    return df.where(~F.coalesce(same, F.lit(False))).select(*reports.columns)
+    return (
+        df.withColumn("_repeats", F.coalesce(same, F.lit(False)))
+        .where(~F.col("_repeats"))
+        .select(*reports.columns)
+    )
