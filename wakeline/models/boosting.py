@@ -8,11 +8,12 @@ the row's class and ``-1/(k-1)`` otherwise (Zhu, Zou, Rosset and Hastie,
 "Multi-class AdaBoost", 2009).
 
 On Spark the rows are binned once against approximate-quantile split
-candidates and checkpointed. A round is then one aggregation job: weights
-are a column expression of the stumps fitted so far (no per-round data
-lineage), and the job returns per class and bin the weighted mass, which is
-all the driver needs to pick the next stump. The same job measures the
-training accuracy of the ensemble so far.
+candidates. Each row carries its log weight and class scores as columns; a
+round is one small aggregation job returning, per class, feature and bin,
+the weighted mass (all the driver needs to pick the next stump) and the
+training accuracy of the ensemble so far. The stump then updates the state
+columns; the state is persisted every round and reliably checkpointed every
+few rounds, so lineage stays short and a lost executor costs little.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from wakeline.session import cut_lineage
 
 EPS = float(np.finfo(np.float64).eps)
-# Stumps are folded into checkpointed per-row state every this many rounds.
-FOLD_EVERY = 5
+# The per-row state is persisted every round and reliably checkpointed every this many rounds.
+CHECKPOINT_EVERY = 10
 
 
 @dataclass
@@ -114,46 +116,33 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
               else F.lit(0).alias(f"_b{j}") for j, f in enumerate(feats)],
         )
         bin_cols = [f"_b{j}" for j in range(len(feats))]
-        # Per-row state: log weight and class scores of the stumps folded in so far.
+        # Per-row state: log weight and class scores of the stumps so far.
         state = cut_lineage(binned.select(
             *feats, "_y", *bin_cols, F.lit(0.0).alias("_lw"), *[F.lit(0.0).alias(f"_s{c}") for c in range(k)]
         ))
         x = {f: F.col(f) for f in feats}
         y = F.col("_y")
         stumps: list[Stump] = []
-        pending: list[Stump] = []
         history: list[dict] = []
         shift = 0.0
-        n_rows = 0
-
-        def current(state_df: DataFrame) -> DataFrame:
-            """State with this round's weight and scores as plain columns, so each
-            aggregate reads a column instead of repeating the whole expression."""
-            lw = F.col("_lw")
-            for st in pending:
-                lw = lw + F.when(x[st.feature] <= F.lit(st.threshold), _pick(st.left_logw, y)).otherwise(
-                    _pick(st.right_logw, y))
-            pend = class_scores(pending, k, x) if pending else [F.lit(0.0)] * k
-            return state_df.select(
-                *feats, "_y", *bin_cols, lw.alias("_lw"),
-                *[(F.col(f"_s{c}") + pend[c]).alias(f"_s{c}") for c in range(k)],
-            )
-
+        previous: DataFrame | None = None
         for rnd in range(1, rounds + 1):
-            cur = current(state).withColumn("_w", F.exp(F.col("_lw") - F.lit(shift)))
             correct = (argmax([F.col(f"_s{c}") for c in range(k)]) == y.cast("double")).cast("int")
             # Long form: one (feature, bin) entry per row and feature, plus one
-            # (-1, correct) entry; a small grouped sum replaces hundreds of aggregates.
+            # (-1, correct) entry, summed by class: a small grouped aggregate.
             entries = F.explode(F.array(
                 *[F.struct(F.lit(j).alias("j"), F.col(f"_b{j}").alias("b")) for j in range(len(feats))],
                 F.struct(F.lit(-1).alias("j"), correct.alias("b")),
             ))
             rows = (
-                cur.select("_y", "_w", entries.alias("_e"))
+                state.select("_y", F.exp(F.col("_lw") - F.lit(shift)).alias("_w"), entries.alias("_e"))
                 .groupBy("_y", F.col("_e.j").alias("j"), F.col("_e.b").alias("b"))
                 .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"))
                 .collect()
             )
+            if previous is not None:
+                previous.unpersist()
+                previous = None
             n_rows = sum(r["n"] for r in rows if r["j"] == -1)
             if stumps:
                 history[-1]["train_accuracy"] = sum(r["n"] for r in rows if r["j"] == -1 and r["b"] == 1) / n_rows
@@ -166,22 +155,30 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
             if stump is None:
                 break
             stumps.append(stump)
-            pending.append(stump)
             history.append({"round": rnd, "feature": stump.feature, "threshold": stump.threshold,
                             "weighted_error": stump.weighted_error, "train_accuracy": None})
             # Rescale so that the weights entering this round summed to one.
             shift += math.log(total)
-            if len(pending) >= FOLD_EVERY:
-                # Fold pending stumps into the state and cut lineage (reliable checkpoint).
-                state = cut_lineage(current(state))
-                pending = []
+            left = x[stump.feature] <= F.lit(stump.threshold)
+            updated = state.select(
+                *feats, "_y", *bin_cols,
+                (F.col("_lw") + F.when(left, _pick(stump.left_logw, y)).otherwise(_pick(stump.right_logw, y))).alias("_lw"),
+                *[(F.col(f"_s{c}") + F.when(left, F.lit(stump.left_scores[c])).otherwise(F.lit(stump.right_scores[c])))
+                  .alias(f"_s{c}") for c in range(k)],
+            )
+            if rnd % CHECKPOINT_EVERY == 0:
+                state = cut_lineage(updated)
+            else:
+                previous = state if state.is_cached else None
+                state = updated.persist(StorageLevel.MEMORY_AND_DISK)
             if stump.weighted_error <= 0.0:
                 break
         if stumps:
-            final = current(state)
-            pred = argmax([F.col(f"_s{c}") for c in range(k)])
-            correct = final.agg(F.count(F.when(pred == y.cast("double"), 1))).first()[0]
-            history[-1]["train_accuracy"] = correct / n_rows
+            correct = (argmax([F.col(f"_s{c}") for c in range(k)]) == y.cast("double")).cast("int")
+            final = state.agg(F.sum(correct).alias("c"), F.count(F.lit(1)).alias("n")).first()
+            history[-1]["train_accuracy"] = final["c"] / final["n"]
+        if state.is_cached:
+            state.unpersist()
         model = BoostedStumpsModel(stumps=stumps, num_classes=k, history=history)
         model._set(inputCols=feats, predictionCol=self.getPredictionCol(), labelCol=label)
         return model
@@ -250,11 +247,32 @@ class BoostedStumpsModel(Model, _BoostParams):
         self.history: list[dict] = history or []
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        x = {f: F.col(f).cast("double") for f in self.getInputCols()}
+        feats = self.getInputCols()
         if not self.stumps:
             return dataset.withColumn(self.getPredictionCol(), F.lit(0.0))
-        k = self.num_classes
-        scores = class_scores(self.stumps, k, x)
-        tmp = [f"_score{c}" for c in range(k)]
-        with_scores = dataset.select("*", *[sc.alias(t) for sc, t in zip(scores, tmp)])
-        return with_scores.withColumn(self.getPredictionCol(), argmax([F.col(t) for t in tmp])).drop(*tmp)
+        return dataset.withColumn(self.getPredictionCol(), ensemble_prediction(self.stumps, feats, self.num_classes))
+
+
+def ensemble_prediction(stumps: list[Stump], feats: list[str], k: int) -> Column:
+    """Index of the largest summed class score, the first on ties.
+
+    The stumps are one literal array folded with ``aggregate``, so the
+    expression has the same size for 5 rounds or 500.
+    """
+    index = {f: j for j, f in enumerate(feats)}
+    params = F.array(*[
+        F.struct(
+            F.lit(index[st.feature]).alias("j"), F.lit(st.threshold).alias("t"),
+            F.array(*[F.lit(v) for v in st.left_scores]).alias("l"),
+            F.array(*[F.lit(v) for v in st.right_scores]).alias("r"),
+        )
+        for st in stumps
+    ])
+    xs = F.array(*[F.col(f).cast("double") for f in feats])
+    zero = F.array(*[F.lit(0.0)] * k)
+    scores = F.aggregate(
+        params, zero,
+        lambda acc, st: F.zip_with(acc, F.when(F.element_at(xs, st["j"] + 1) <= st["t"], st["l"]).otherwise(st["r"]),
+                                   lambda a, b: a + b),
+    )
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
