@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
+from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.day_tables import read_days, rewrite_days
 from wakeline.session import broadcast_if_small, run_dir
 from wakeline.sources.tables import (
@@ -101,7 +102,7 @@ def refresh_changed_days(spark: SparkSession, data_dir: str, since: dt.datetime
     days = broadcast_if_small(touched_days(reports, sendings, since), MAX_DAYS)
     current = attach_current(reports, sendings)
     in_days = current.join(days, utc_day(F.col("BaseDateTime")) == days["day"], "left_semi")
-    points = seg.voyage_points(in_days)
+    points = voyage_points_balanced(in_days)
     table = os.path.join(target, "points")
     rewrite_days(points, days, table, "day")
     spark.createDataFrame([(since,)], "since timestamp").write.mode("overwrite").json(os.path.join(target, "_last_since"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
+from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.voyage_features import FEATURE_COLUMNS, voyage_features
 from wakeline.session import run_dir
 from wakeline.sources.tables import landed_reports, utc_day
@@ -19,11 +20,11 @@ MANIFEST_GLOB = "file_deliveries.parquet"
 
 
 def voyage_points_of_days(current: DataFrame) -> DataFrame:
-    return seg.voyage_points(current).select(*seg.VOYAGE_POINT_COLUMNS)
+    return voyage_points_balanced(current).select(*seg.VOYAGE_POINT_COLUMNS)
 
 
 def voyage_features_of_days(current: DataFrame) -> DataFrame:
-    return voyage_features(seg.voyage_points(current))
+    return voyage_features(voyage_points_balanced(current))
 
 
 def daily_traffic_of_days(current: DataFrame) -> DataFrame:

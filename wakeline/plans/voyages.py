@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
+from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.voyage_features import (
     FEATURE_COLUMNS,
     FEATURE_KEYS,
@@ -28,7 +29,7 @@ POINT_COLUMNS = seg.VOYAGE_POINT_COLUMNS
 
 
 def _points(spark: SparkSession, data_dir: str, params: seg.SegmentationParams = seg.DEFAULT) -> DataFrame:
-    return seg.voyage_points(current_reports(spark, data_dir), params)
+    return voyage_points_balanced(current_reports(spark, data_dir), params)
 
 
 def find_voyages_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,7 +153,7 @@ def segmentation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = current_reports(spark, data_dir).withColumn("day", utc_day(F.col("BaseDateTime")))
     before = reports.groupBy("day").agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("MMSI").alias("ships"))
-    after = seg.voyage_points(reports.drop("day")).groupBy("day").agg(
+    after = voyage_points_balanced(reports.drop("day")).groupBy("day").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct("MMSI").alias("kept_ships"),
         F.count_distinct("voyage_id").alias("voyages"),
@@ -173,7 +174,7 @@ def voyage_points_track_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voyage_points_within_voyage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyage points whose rates never look past the end of their own voyage."""
-    pts = seg.voyage_points(current_reports(spark, data_dir), seg.SegmentationParams(rates="voyage"))
+    pts = voyage_points_balanced(current_reports(spark, data_dir), seg.SegmentationParams(rates="voyage"))
     return pts.select("MMSI", "BaseDateTime", "day", "voyage_id", "SOG", "Heading", "delta_sec",
                       "acceleration", "bearing_rate")
 
