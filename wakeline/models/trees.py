@@ -5,9 +5,9 @@ struct (id, prediction, impurity, impurityStats, rawCount, gain, children
 and split). Nodes are numbered from 0 (the root) within a tree; a leaf has
 -1 for both children.
 
-Scoring walks every tree inside a single ``CASE WHEN`` expression per tree,
+Scoring turns each tree into one generated expression returning its leaf,
 built once on the driver from the node rows (a model, bounded by its node
-count), so scoring stays a projection in whole-stage generated code.
+count), so scoring is a projection with no Python.
 """
 
 from __future__ import annotations
@@ -125,40 +125,49 @@ def _collect_trees(forest: DataFrame) -> dict[int, dict[int, _Node]]:
     return trees
 
 
-def _tree_expr(nodes: dict[int, _Node], node_id: int, slots: list[Column], value) -> Column:
+def _leaf_expr(nodes: dict[int, _Node], node_id: int, slots: list[Column]) -> Column:
+    """The id of the leaf a row reaches, as nested ``CASE WHEN`` over the splits."""
     node = nodes[node_id]
     if node.left == -1:
-        return F.lit(float(value(node.stats)))
+        return F.lit(node_id)
     x = slots[node.feature]
     goes_left = x <= F.lit(node.threshold) if node.num_categories == -1 else x.isin(node.categories)
-    return F.when(goes_left, _tree_expr(nodes, node.left, slots, value)).otherwise(
-        _tree_expr(nodes, node.right, slots, value)
-    )
-
+    return F.when(goes_left, _leaf_expr(nodes, node.left, slots)).otherwise(_leaf_expr(nodes, node.right, slots))
 
-def forest_probability(forest: DataFrame, slots: list[Column], class_index: int) -> Column:
-    """Mean over trees of the leaf's share of ``class_index`` (impurityStats normalised)."""
-    trees = _collect_trees(forest)
 
-    def share(stats: list[float]) -> float:
-        total = sum(stats)
-        return stats[class_index] / total if total > 0 and class_index < len(stats) else 0.0
+def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[Column], num_classes: int = 2,
+                             prefix: str = "prob_") -> DataFrame:
+    """Add ``prob_<c>``: the mean over trees of the leaf's class share (impurityStats normalised).
 
-    total: Column | None = None
-    for tid in sorted(trees):
-        e = _tree_expr(trees[tid], 0, slots, share)
-        total = e if total is None else total + e
-    return total / F.lit(float(len(trees)))
+    Each tree is one generated expression returning its leaf id, kept in its
+    own column so every class probability reads it once; the leaf shares are
+    literal arrays indexed by that id.
+    """
+    trees = _collect_trees(forest)
+    tids = sorted(trees)
+    leaf_cols = [f"_leaf{t}" for t in tids]
+    with_leaves = rows.select("*", *[_leaf_expr(trees[t], 0, slots).alias(c) for t, c in zip(tids, leaf_cols)])
+    probs = []
+    for c in range(num_classes):
+        total: Column | None = None
+        for t, col in zip(tids, leaf_cols):
+            nodes = trees[t]
+            size = max(nodes) + 1
+            shares = [0.0] * size
+            for nid, n in nodes.items():
+                s = sum(n.stats)
+                shares[nid] = n.stats[c] / s if s > 0 and c < len(n.stats) else 0.0
+            term = F.element_at(F.array(*[F.lit(float(v)) for v in shares]), F.col(col) + 1)
+            total = term if total is None else total + term
+        probs.append((total / F.lit(float(len(tids)))).alias(f"{prefix}{c}"))
+    return with_leaves.select("*", *probs).drop(*leaf_cols)
 
 
 def score_forest(rows: DataFrame, forest: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``prob_1``, ``prediction`` (index with the larger mean probability,
     0 on a tie) and ``predicted_label`` to rows holding the named feature columns."""
     slot_names = [r["name"] for r in features.orderBy("featureIndex").select("name").collect()]
-    slots = [F.col(n) for n in slot_names]
-    p0 = forest_probability(forest, slots, 0)
-    p1 = forest_probability(forest, slots, 1)
-    scored = rows.withColumn("prob_0", p0).withColumn("prob_1", p1).withColumn(
+    scored = add_forest_probabilities(rows, forest, [F.col(n) for n in slot_names], 2).withColumn(
         "prediction", F.when(F.col("prob_1") > F.col("prob_0"), F.lit(1.0)).otherwise(F.lit(0.0))
     )
     labs = broadcast_if_small(labels.select("prediction", F.col("label").alias("predicted_label")), MAX_LOOKUP_ROWS)
