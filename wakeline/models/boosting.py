@@ -12,7 +12,7 @@ candidates. Each row carries its log weight and class scores as columns; a
 round is one small aggregation job returning, per class, feature and bin,
 the weighted mass (all the driver needs to pick the next stump) and the
 training accuracy of the ensemble so far. The stump then updates the state
-columns; the state is persisted every round and reliably checkpointed every
+columns as narrow projections, and the state is reliably checkpointed every
 few rounds, so lineage stays short and a lost executor costs little.
 """
 
@@ -22,7 +22,6 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from wakeline.session import cut_lineage
 
 EPS = float(np.finfo(np.float64).eps)
-# The per-row state is persisted every round and reliably checkpointed every this many rounds.
+# The per-row state is reliably checkpointed every this many rounds.
 CHECKPOINT_EVERY = 10
 
 
@@ -48,6 +47,27 @@ class Stump:
     weighted_error: float = 0.0
 
 
+def _d(v: float) -> str:
+    """A double as Spark SQL text."""
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"{v!r}D"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _bin_sql(feature: str, cands: list[float]) -> str:
+    """Number of split candidates strictly below the value."""
+    if not cands:
+        return "0"
+    return " + ".join(f"CAST({_q(feature)} > {_d(t)} AS INT)" for t in cands)
+
+
 def _pick(values: list[float], idx: Column) -> Column:
     """values[idx] for a small integer index column."""
     out = F.lit(values[-1])
@@ -110,39 +130,36 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         data = dataset.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("int").alias("_y"))
         cands = self._candidates(data, feats)
         # Bin index: number of candidates below the value, so "bin <= t" means "x <= cands[t]".
-        binned = data.select(
-            *feats, "_y",
-            *[sum((F.col(f) > F.lit(t)).cast("int") for t in cands[f]).alias(f"_b{j}") if cands[f]
-              else F.lit(0).alias(f"_b{j}") for j, f in enumerate(feats)],
+        # Expressions are written as SQL text: one call per column, however many terms.
+        binned = data.selectExpr(
+            *[_q(f) for f in feats], "_y",
+            *[f"{_bin_sql(f, cands[f])} AS _b{j}" for j, f in enumerate(feats)],
         )
         bin_cols = [f"_b{j}" for j in range(len(feats))]
+        scores = [f"_s{c}" for c in range(k)]
         # Per-row state: log weight and class scores of the stumps so far.
-        state = cut_lineage(binned.select(
-            *feats, "_y", *bin_cols, F.lit(0.0).alias("_lw"), *[F.lit(0.0).alias(f"_s{c}") for c in range(k)]
+        state = cut_lineage(binned.selectExpr(
+            *[_q(f) for f in feats], "_y", *bin_cols, "0D AS _lw", *[f"0D AS {c}" for c in scores]
         ))
-        x = {f: F.col(f) for f in feats}
-        y = F.col("_y")
+        correct_sql = (f"CAST(array_position(array({', '.join(scores)}), greatest({', '.join(scores)})) - 1 = _y AS INT)"
+                       if k > 1 else "1")
+        entries_sql = (
+            "explode(array("
+            + ", ".join(f"named_struct('j', {j}, 'b', _b{j})" for j in range(len(feats)))
+            + f", named_struct('j', -1, 'b', {correct_sql}))) AS _e"
+        )
         stumps: list[Stump] = []
         history: list[dict] = []
         shift = 0.0
-        previous: DataFrame | None = None
         for rnd in range(1, rounds + 1):
-            correct = (argmax([F.col(f"_s{c}") for c in range(k)]) == y.cast("double")).cast("int")
             # Long form: one (feature, bin) entry per row and feature, plus one
             # (-1, correct) entry, summed by class: a small grouped aggregate.
-            entries = F.explode(F.array(
-                *[F.struct(F.lit(j).alias("j"), F.col(f"_b{j}").alias("b")) for j in range(len(feats))],
-                F.struct(F.lit(-1).alias("j"), correct.alias("b")),
-            ))
             rows = (
-                state.select("_y", F.exp(F.col("_lw") - F.lit(shift)).alias("_w"), entries.alias("_e"))
-                .groupBy("_y", F.col("_e.j").alias("j"), F.col("_e.b").alias("b"))
+                state.selectExpr("_y", f"exp(_lw - {_d(shift)}) AS _w", entries_sql)
+                .groupBy("_y", "_e.j", "_e.b")
                 .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"))
                 .collect()
             )
-            if previous is not None:
-                previous.unpersist()
-                previous = None
             n_rows = sum(r["n"] for r in rows if r["j"] == -1)
             if stumps:
                 history[-1]["train_accuracy"] = sum(r["n"] for r in rows if r["j"] == -1 and r["b"] == 1) / n_rows
@@ -159,26 +176,24 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
                             "weighted_error": stump.weighted_error, "train_accuracy": None})
             # Rescale so that the weights entering this round summed to one.
             shift += math.log(total)
-            left = x[stump.feature] <= F.lit(stump.threshold)
-            updated = state.select(
-                *feats, "_y", *bin_cols,
-                (F.col("_lw") + F.when(left, _pick(stump.left_logw, y)).otherwise(_pick(stump.right_logw, y))).alias("_lw"),
-                *[(F.col(f"_s{c}") + F.when(left, F.lit(stump.left_scores[c])).otherwise(F.lit(stump.right_scores[c])))
-                  .alias(f"_s{c}") for c in range(k)],
+            left = f"{_q(stump.feature)} <= {_d(stump.threshold)}"
+
+            def by_class(values: list[float]) -> str:
+                return f"element_at(array({', '.join(_d(v) for v in values)}), _y + 1)"
+
+            updated = state.selectExpr(
+                *[_q(f) for f in feats], "_y", *bin_cols,
+                f"_lw + CASE WHEN {left} THEN {by_class(stump.left_logw)} ELSE {by_class(stump.right_logw)} END AS _lw",
+                *[f"{sc} + CASE WHEN {left} THEN {_d(stump.left_scores[c])} ELSE {_d(stump.right_scores[c])} END AS {sc}"
+                  for c, sc in enumerate(scores)],
             )
-            if rnd % CHECKPOINT_EVERY == 0:
-                state = cut_lineage(updated)
-            else:
-                previous = state if state.is_cached else None
-                state = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            # Narrow projections are cheap to recompute from the last checkpoint.
+            state = cut_lineage(updated) if rnd % CHECKPOINT_EVERY == 0 else updated
             if stump.weighted_error <= 0.0:
                 break
         if stumps:
-            correct = (argmax([F.col(f"_s{c}") for c in range(k)]) == y.cast("double")).cast("int")
-            final = state.agg(F.sum(correct).alias("c"), F.count(F.lit(1)).alias("n")).first()
+            final = state.selectExpr(f"{correct_sql} AS c").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("n")).first()
             history[-1]["train_accuracy"] = final["c"] / final["n"]
-        if state.is_cached:
-            state.unpersist()
         model = BoostedStumpsModel(stumps=stumps, num_classes=k, history=history)
         model._set(inputCols=feats, predictionCol=self.getPredictionCol(), labelCol=label)
         return model
@@ -257,22 +272,22 @@ def ensemble_prediction(stumps: list[Stump], feats: list[str], k: int) -> Column
     """Index of the largest summed class score, the first on ties.
 
     The stumps are one literal array folded with ``aggregate``, so the
-    expression has the same size for 5 rounds or 500.
+    expression has the same size for 5 rounds or 500; it is written as SQL
+    text to build it in one call.
     """
     index = {f: j for j, f in enumerate(feats)}
-    params = F.array(*[
-        F.struct(
-            F.lit(index[st.feature]).alias("j"), F.lit(st.threshold).alias("t"),
-            F.array(*[F.lit(v) for v in st.left_scores]).alias("l"),
-            F.array(*[F.lit(v) for v in st.right_scores]).alias("r"),
-        )
+
+    def arr(values: list[float]) -> str:
+        return f"array({', '.join(_d(v) for v in values)})"
+
+    params = ", ".join(
+        f"named_struct('j', {index[st.feature]}, 't', {_d(st.threshold)}, 'l', {arr(st.left_scores)}, "
+        f"'r', {arr(st.right_scores)})"
         for st in stumps
-    ])
-    xs = F.array(*[F.col(f).cast("double") for f in feats])
-    zero = F.array(*[F.lit(0.0)] * k)
-    scores = F.aggregate(
-        params, zero,
-        lambda acc, st: F.zip_with(acc, F.when(F.element_at(xs, st["j"] + 1) <= st["t"], st["l"]).otherwise(st["r"]),
-                                   lambda a, b: a + b),
     )
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("double")
+    xs = f"array({', '.join(f'CAST({_q(f)} AS DOUBLE)' for f in feats)})"
+    scores = (
+        f"aggregate(array({params}), {arr([0.0] * k)}, (acc, st) -> zip_with(acc, "
+        f"CASE WHEN element_at({xs}, st.j + 1) <= st.t THEN st.l ELSE st.r END, (a, b) -> a + b))"
+    )
+    return F.expr(f"CAST(array_position({scores}, array_max({scores})) - 1 AS DOUBLE)")
