@@ -11,6 +11,7 @@ PAIRS = [
     (voyages.find_voyages_daily, voyages_sql.VOYAGE_POINTS_SQL),
     (voyages.aggregate_voyage_features, voyages_sql.VOYAGE_FEATURES_SQL),
     (voyages.clean_voyage_features, voyages_sql.CLEAN_VOYAGE_FEATURES_SQL),
+    (voyages.circular_voyage_features_query, voyages_sql.CIRCULAR_VOYAGE_FEATURES_SQL),
     (voyages.leg_measures, voyages_sql.LEG_MEASURES_SQL),
     (voyages.leg_distance_wrapped, voyages_sql.LEG_DISTANCE_WRAPPED_SQL),
     (voyages.segment_voyages, voyages_sql.SEGMENT_VOYAGES_SQL),

@@ -187,3 +187,51 @@ SELECT MMSI, BaseDateTime, LAT, LON, SOG, COG, Heading, VesselName, IMO, CallSig
 FROM ranked
 WINDOW w AS (PARTITION BY MMSI, day ORDER BY rn)
 QUALIFY NOT coalesce(lead(LAT) OVER w = LAT AND lead(LON) OVER w = LON, false)"""
+
+
+def _pmod360(x: str) -> str:
+    return f"((({x}) % 360.0) + 360.0) % 360.0"
+
+
+# Headings as angles: 511 and NULL are unknown; turns wrap into (-180, 180].
+CIRCULAR_VOYAGE_FEATURES_SQL = segmented_ctes() + f""",
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY MMSI, day, voyage_seq) AS n_points,
+         min(epoch_ms(BaseDateTime)) OVER (PARTITION BY MMSI, day, voyage_seq) AS first_ms
+  FROM segd
+),
+kept AS (
+  SELECT *, CAST(MMSI AS VARCHAR) || '#' || CAST(first_ms AS VARCHAR) AS voyage_id,
+         CASE WHEN Heading = 511 THEN NULL ELSE Heading END AS h
+  FROM counted WHERE n_points >= 3
+),
+nexts AS (
+  SELECT *, lead(h) OVER w AS next_h, lead(coalesce(SOG, 0.0)) OVER w AS next_sog
+  FROM kept WINDOW w AS (PARTITION BY MMSI, day ORDER BY rn)
+),
+turns AS (
+  SELECT *, {_pmod360("next_h - h + 180.0")} - 180.0 AS turn0 FROM nexts
+),
+pts AS (
+  SELECT *, coalesce(SOG, 0.0) AS sog0,
+         {_div("next_sog - coalesce(SOG, 0.0)", "delta_sec")} AS accel,
+         {_div("CASE WHEN turn0 = -180.0 THEN 180.0 ELSE turn0 END", "delta_sec")} AS brate
+  FROM turns
+),
+agg AS (
+  SELECT voyage_id, VesselName, MMSI, VesselType,
+         avg(LAT) AS LAT, avg(LON) AS LON, avg(sog0) AS SOG,
+         avg(sin(radians(h))) AS s, avg(cos(radians(h))) AS c,
+         avg(accel) AS acceleration, avg(brate) AS bearing_rate
+  FROM pts
+  WHERE voyage_id IS NOT NULL AND VesselName IS NOT NULL AND MMSI IS NOT NULL AND VesselType IS NOT NULL
+  GROUP BY voyage_id, VesselName, MMSI, VesselType, day
+)
+SELECT voyage_id, VesselName, MMSI, VesselType,
+       CASE WHEN isnan(LAT) THEN NULL ELSE LAT END AS LAT,
+       CASE WHEN isnan(LON) THEN NULL ELSE LON END AS LON,
+       CASE WHEN isnan(SOG) THEN NULL ELSE SOG END AS SOG,
+       CASE WHEN s IS NOT NULL AND sqrt(s * s + c * c) >= 1e-9 THEN {_pmod360("degrees(atan2(s, c))")} END AS Heading,
+       CASE WHEN isnan(acceleration) THEN NULL ELSE acceleration END AS acceleration,
+       CASE WHEN isnan(bearing_rate) THEN NULL ELSE bearing_rate END AS bearing_rate
+FROM agg"""
