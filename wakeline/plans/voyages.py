@@ -179,3 +179,20 @@ def voyage_points_within_voyage(spark: SparkSession, data_dir: str) -> DataFrame
                       "acceleration", "bearing_rate")
 
 
+
+
+def track_load(spark: SparkSession, data_dir: str, hot_track_rows: int | None = None) -> DataFrame:
+    """Rows per daily track of the current reports, flagged when segmentation splits it into chunks.
+
+    Shows where the work of segmentation concentrates: a track above the
+    hot-track threshold is segmented in time chunks instead of by one task.
+    """
+    from wakeline.operators.hot_tracks import HOT_TRACK_ROWS
+
+    limit = HOT_TRACK_ROWS if hot_track_rows is None else hot_track_rows
+    reports = current_reports(spark, data_dir).withColumn("day", utc_day(F.col("BaseDateTime")))
+    return reports.groupBy("MMSI", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("reports"),
+        F.min("BaseDateTime").alias("first_time"),
+        F.max("BaseDateTime").alias("last_time"),
+    ).withColumn("chunked", F.col("reports") > F.lit(limit))

@@ -235,3 +235,9 @@ SELECT voyage_id, VesselName, MMSI, VesselType,
        CASE WHEN isnan(acceleration) THEN NULL ELSE acceleration END AS acceleration,
        CASE WHEN isnan(bearing_rate) THEN NULL ELSE bearing_rate END AS bearing_rate
 FROM agg"""
+
+TRACK_LOAD_SQL = f"""WITH {CURRENT_REPORTS}
+SELECT MMSI, DATE '1970-01-01' + CAST(floor(epoch_us(BaseDateTime) / 86400000000) AS INTEGER) AS day,
+       count(*) AS reports, min(BaseDateTime) AS first_time, max(BaseDateTime) AS last_time,
+       count(*) > 5000000 AS chunked
+FROM cur GROUP BY 1, 2"""
