@@ -53,3 +53,20 @@ def test_balanced_routing_equals_plain(spark, sf0001):
     reports = current_reports(spark, sf0001)
     balanced = hot_tracks.voyage_points_balanced(reports, hot_track_rows=20)
     assert _rows(balanced) == _rows(seg.voyage_points(reports))
+
+
+def test_chunked_legs_segmentation_and_repeats_equal_plain(dense_track):
+    legs_cols = ["MMSI", "BaseDateTime", "day", "next_time", "next_LAT", "next_LON", "delta_sec", "dist", "speed_knots"]
+    plain_legs = seg.add_legs(seg.prepare_reports(dense_track))
+    assert sorted(map(tuple, hot_tracks.legs_chunked(dense_track, chunk_seconds=2600).select(*legs_cols).collect()),
+                  key=str) == sorted(map(tuple, plain_legs.select(*legs_cols).collect()), key=str)
+    seg_cols = ["MMSI", "BaseDateTime", "SOG", "delta_sec", "is_stopped", "stopped_secs", "rolling",
+                "increment_voyage", "voyage_seq"]
+    got = hot_tracks.segment_chunked(dense_track, chunk_seconds=2600).select(*seg_cols).collect()
+    want = seg.segment(dense_track).select(*seg_cols).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    cols = dense_track.columns
+    got = hot_tracks.drop_repeated_positions_chunked(dense_track, chunk_seconds=2600).collect()
+    want = seg.drop_repeated_positions(dense_track).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert len(cols) == 18

@@ -39,20 +39,19 @@ def _first_of_chunks(df: DataFrame, chunk_keys: list[str], order_cols: list[str]
     )
 
 
-def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                          chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Voyage points (same rows and columns as the plain plan) computed chunk by chunk."""
-    if chunk_seconds < params.window:
-        raise ValueError("chunks must be at least as wide as the rolling window")
-    if params.rates != "track":
-        raise ValueError("chunked segmentation supports rates along the track only")
+def _chunked(reports: DataFrame, params: seg.SegmentationParams, chunk_seconds: int):
     keys = params.track_keys()
-    ck = keys + ["_c"]
     width = chunk_seconds * 1_000_000
     df = seg.prepare_reports(reports).withColumn("_c", F.floor(F.col("_us") / F.lit(width)).cast("long"))
     order_cols = seg.ORDER_COLUMNS + [c for c in seg.TIE_COLUMNS if c in df.columns]
-    w = Window.partitionBy(*ck).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    return df, keys, keys + ["_c"], width, order_cols
+
 
+def legs_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Next row, ``delta_sec``, ``dist`` and ``speed_knots`` of every report, chunk by chunk."""
+    df, keys, ck, width, order_cols = _chunked(reports, params, chunk_seconds)
+    w = Window.partitionBy(*ck).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     # Legs: next row within the chunk, else the first row of the next chunk.
     df = (
         df.withColumn("_pos", F.row_number().over(w))
@@ -72,6 +71,20 @@ def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = s
         .withColumn("dist", leg_distance(F.col("LAT"), F.col("LON"), F.col("next_LAT"), F.col("next_LON"),
                                          params.wrap_longitude))
         .withColumn("speed_knots", div(F.col("dist"), F.col("delta_sec")) * F.lit(3600.0))
+    )
+    return df
+
+
+def segment_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Segmented rows with working columns (stop flags, rolling time, counter), chunk by chunk."""
+    if chunk_seconds < params.window:
+        raise ValueError("chunks must be at least as wide as the rolling window")
+    keys = params.track_keys()
+    ck = keys + ["_c"]
+    width = chunk_seconds * 1_000_000
+    df = (
+        legs_chunked(reports, params, chunk_seconds)
         .withColumn("is_stopped", F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0))
         .withColumn("stopped_secs", F.col("is_stopped").cast("long") * F.col("delta_sec"))
     )
@@ -116,8 +129,19 @@ def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = s
         rolled.withColumn("_run", F.sum("increment_voyage").over(w_pos.rowsBetween(Window.unboundedPreceding, 0)))
         .join(offsets, ck, "left")
         .withColumn("voyage_seq", (F.col("_run") + F.col("_offset")).cast("long"))
-        .drop("_run", "_offset")
+        .drop("_run", "_offset", "_closes")
     )
+    return segmented
+
+
+def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                          chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Voyage points (same rows and columns as the plain plan) computed chunk by chunk."""
+    if params.rates != "track":
+        raise ValueError("chunked segmentation supports rates along the track only")
+    keys = params.track_keys()
+    ck = keys + ["_c"]
+    segmented = segment_chunked(reports, params, chunk_seconds)
 
     # Pruning and ids: per-voyage aggregates, brought back per (chunk, voyage).
     voyages = segmented.groupBy(*keys, "voyage_seq").agg(
@@ -162,15 +186,21 @@ HOT_TRACK_ROWS = 5_000_000
 MAX_HOT_TRACKS = 100_000
 
 
-def voyage_points_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                           hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
-    """Voyage points with hot tracks segmented in chunks and all others in one pass.
+def drop_repeated_positions_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Reports without those whose next track report has the same position, chunk by chunk."""
+    legs = legs_chunked(reports, params, chunk_seconds)
+    same = (F.col("next_LAT") == F.col("LAT")) & (F.col("next_LON") == F.col("LON"))
+    return legs.withColumn("_repeats", F.coalesce(same, F.lit(False))).where(~F.col("_repeats")).select(*reports.columns)
+
 
-    A partial-then-final count per track finds tracks above ``hot_track_rows``;
-    when there are none this is exactly the plain plan.
+def split_hot_tracks(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                     hot_track_rows: int = HOT_TRACK_ROWS) -> tuple[DataFrame, DataFrame] | None:
+    """(ordinary rows, rows of hot tracks), or None when no track exceeds ``hot_track_rows``.
+
+    A partial-then-final count per track finds the hot ones; their keys are
+    broadcast when few (they number at most rows / ``hot_track_rows``).
     """
-    if params.rates != "track":
-        return seg.voyage_points(reports, params)
     keys = params.track_keys()
     keyed = reports.withColumn("day", seg.utc_day(F.col("BaseDateTime")))
     hot = (
@@ -179,13 +209,49 @@ def voyage_points_balanced(reports: DataFrame, params: seg.SegmentationParams =
     )
     n_hot = hot.count()
     if n_hot == 0:
+        return None
+    hot_side = F.broadcast(hot) if n_hot <= MAX_HOT_TRACKS else hot
+    cold_rows = keyed.join(hot_side, keys, "left_anti").select(*reports.columns)
+    hot_rows = keyed.join(hot_side, keys, "left_semi").select(*reports.columns)
+    return cold_rows, hot_rows
+
+
+def _route(reports, params, hot_track_rows, plain, chunked):
+    parts = split_hot_tracks(reports, params, hot_track_rows)
+    if parts is None:
+        return plain(reports)
+    cold = plain(parts[0])
+    return cold.unionByName(chunked(parts[1]).select(*cold.columns))
+
+
+def legs_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                  hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
+    """Legs of every report, with hot tracks split into chunks."""
+    return _route(reports, params, hot_track_rows,
+                  lambda r: seg.add_legs(seg.prepare_reports(r), params), lambda r: legs_chunked(r, params))
+
+
+def segment_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                     hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
+    """Segmented rows with working columns, with hot tracks split into chunks."""
+    return _route(reports, params, hot_track_rows, lambda r: seg.segment(r, params), lambda r: segment_chunked(r, params))
+
+
+def drop_repeated_positions_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                                     hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
+    """Repeated positions removed, with hot tracks split into chunks."""
+    return _route(reports, params, hot_track_rows, lambda r: seg.drop_repeated_positions(r, params),
+                  lambda r: drop_repeated_positions_chunked(r, params))
+
+
+def voyage_points_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                           hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
+    """Voyage points with hot tracks segmented in chunks and all others in one pass.
+
+    When no track is hot this is exactly the plain plan. Rates within the
+    voyage need the voyage before the next row, so that variant stays plain.
+    """
+    if params.rates != "track":
         return seg.voyage_points(reports, params)
-    if n_hot > MAX_HOT_TRACKS:
-        hot_side = hot
-    else:
-        hot_side = F.broadcast(hot)
-    cold_rows = keyed.join(hot_side, keys, "left_anti").drop("day")
-    hot_rows = keyed.join(hot_side, keys, "left_semi").drop("day")
-    cold = seg.voyage_points(cold_rows, params)
-    warm = voyage_points_chunked(hot_rows, params)
-    return cold.unionByName(warm.select(*cold.columns))
+    return _route(reports, params, hot_track_rows, lambda r: seg.voyage_points(r, params),
+                  lambda r: voyage_points_chunked(r, params))

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
-from wakeline.operators.hot_tracks import voyage_points_balanced
+from wakeline.operators.hot_tracks import (
+    drop_repeated_positions_balanced,
+    legs_balanced,
+    segment_balanced,
+    voyage_points_balanced,
+)
 from wakeline.operators.voyage_features import (
     FEATURE_COLUMNS,
     FEATURE_KEYS,
@@ -68,13 +73,13 @@ def clean_voyage_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circular_voyage_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyage features with headings averaged as angles and turns wrapped at 360 degrees."""
-    kept = seg.prune_and_identify(seg.segment(current_reports(spark, data_dir)))
+    kept = seg.prune_and_identify(segment_balanced(current_reports(spark, data_dir)))
     return circular_voyage_features(kept).drop("day")
 
 
 def leg_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, distance and speed of each report's leg to the next report of its daily track."""
-    legs = seg.add_legs(seg.prepare_reports(current_reports(spark, data_dir)))
+    legs = legs_balanced(current_reports(spark, data_dir))
     return legs.select(
         "MMSI", "BaseDateTime", "day", "LAT", "LON", "next_time", "next_LAT", "next_LON",
         "delta_sec", "dist", "speed_knots",
@@ -84,13 +89,13 @@ def leg_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def leg_distance_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leg distance and speed taking the short way across the 180 degree meridian."""
     params = seg.SegmentationParams(wrap_longitude=True)
-    legs = seg.add_legs(seg.prepare_reports(current_reports(spark, data_dir)), params)
+    legs = legs_balanced(current_reports(spark, data_dir), params)
     return legs.select("MMSI", "BaseDateTime", "day", "delta_sec", "dist", "speed_knots")
 
 
 def segment_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation before pruning, with its working columns."""
-    return seg.segment(current_reports(spark, data_dir)).select(
+    return segment_balanced(current_reports(spark, data_dir)).select(
         "MMSI", "BaseDateTime", "day", "delta_sec", "speed_knots", "is_stopped", "stopped_secs",
         "rolling", "increment_voyage", "voyage_seq",
     )
@@ -98,7 +103,7 @@ def segment_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyages found by segmentation but pruned for holding two reports or fewer."""
-    segmented = seg.segment(current_reports(spark, data_dir))
+    segmented = segment_balanced(current_reports(spark, data_dir))
     return (
         segmented.groupBy("MMSI", "day", "voyage_seq")
         .agg(F.count(F.lit(1)).alias("points"), F.min("BaseDateTime").alias("start_time"),
@@ -123,12 +128,12 @@ def drop_repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     from wakeline.sources.tables import REPORT_COLUMNS
 
     reports = current_reports(spark, data_dir).select(*REPORT_COLUMNS)
-    return seg.drop_repeated_positions(reports)
+    return drop_repeated_positions_balanced(reports)
 
 
 def zero_second_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, legs within one whole second, the ships with them, and infinite speeds."""
-    legs = seg.add_legs(seg.prepare_reports(current_reports(spark, data_dir)))
+    legs = legs_balanced(current_reports(spark, data_dir))
     zero = F.col("delta_sec") == 0
     return legs.groupBy("day").agg(
         F.count(F.when(zero, 1)).alias("zero_legs"),
