@@ -70,3 +70,17 @@ def test_chunked_legs_segmentation_and_repeats_equal_plain(dense_track):
     want = seg.drop_repeated_positions(dense_track).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     assert len(cols) == 18
+
+
+def test_balanced_routing_of_every_stage(spark, sf0001):
+    reports = current_reports(spark, sf0001)
+    pairs = [
+        (hot_tracks.legs_balanced(reports, hot_track_rows=20), seg.add_legs(seg.prepare_reports(reports)),
+         ["MMSI", "BaseDateTime", "next_time", "delta_sec", "dist", "speed_knots"]),
+        (hot_tracks.segment_balanced(reports, hot_track_rows=20), seg.segment(reports),
+         ["MMSI", "BaseDateTime", "SOG", "rolling", "increment_voyage", "voyage_seq"]),
+        (hot_tracks.drop_repeated_positions_balanced(reports, hot_track_rows=20), seg.drop_repeated_positions(reports),
+         reports.columns),
+    ]
+    for got, want, cols in pairs:
+        assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
