@@ -12,8 +12,12 @@ from wakeline.sources.tables import LANDED_SCHEMA, current_reports
 COLS = seg.VOYAGE_POINT_COLUMNS
 
 
-def _rows(df):
-    return sorted((tuple(r) for r in df.select(*COLS).collect()), key=str)
+def _round(v):
+    return float(f"{v:.10g}") if isinstance(v, float) else v
+
+
+def _rows(df, cols=None):
+    return sorted((tuple(_round(v) for v in r) for r in df.select(*(cols or COLS)).collect()), key=str)
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +88,13 @@ def test_balanced_routing_of_every_stage(spark, sf0001):
     ]
     for got, want, cols in pairs:
         assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_chunked_within_voyage_rates_and_circular_points_equal_plain(dense_track):
+    params = seg.SegmentationParams(rates="voyage")
+    assert _rows(hot_tracks.voyage_points_chunked(dense_track, params, 2600)) == _rows(seg.voyage_points(dense_track, params))
+    from wakeline.operators.voyage_features import circular_means, circular_points
+
+    plain = circular_means(circular_points(seg.prune_and_identify(seg.segment(dense_track))))
+    chunked = circular_means(hot_tracks.circular_points_chunked(dense_track, chunk_seconds=2600))
+    assert _rows(chunked, plain.columns) == _rows(plain, plain.columns)

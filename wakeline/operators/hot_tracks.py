@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.arith import div
 from wakeline.functions.geo import leg_distance
 from wakeline.operators import segmentation as seg
+from wakeline.operators.voyage_features import circular_points, circular_rates, known_heading
 
 # Chunk width; it must be at least the rolling window so halos come from one chunk.
 CHUNK_SECONDS = 4 * 3600
@@ -134,49 +135,72 @@ def segment_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEF
     return segmented
 
 
-def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                          chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Voyage points (same rows and columns as the plain plan) computed chunk by chunk."""
-    if params.rates != "track":
-        raise ValueError("chunked segmentation supports rates along the track only")
+def kept_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Segmented rows of voyages with enough points, named, chunk by chunk (values not filled)."""
     keys = params.track_keys()
     ck = keys + ["_c"]
     segmented = segment_chunked(reports, params, chunk_seconds)
-
     # Pruning and ids: per-voyage aggregates, brought back per (chunk, voyage).
     voyages = segmented.groupBy(*keys, "voyage_seq").agg(
         F.count(F.lit(1)).alias("_points"), F.min(F.unix_millis("BaseDateTime")).alias("_first_ms")
     )
     pieces = segmented.select(*ck, "voyage_seq").distinct().join(voyages, keys + ["voyage_seq"])
-    kept = (
+    return (
         segmented.join(pieces, ck + ["voyage_seq"])
         .where(F.col("_points") >= params.min_points)
         .withColumn("voyage_id", F.concat(F.col("MMSI").cast("string"), F.lit("#"), F.col("_first_ms").cast("string")))
         .drop("_points", "_first_ms")
     )
 
-    # Rates: next surviving row within the chunk, else the first surviving row of a later chunk.
-    zero = F.lit(0.0)
-    kept = kept.withColumn("_sog0", F.coalesce(F.col("SOG"), zero)).withColumn("_hdg0", F.coalesce(F.col("Heading"), zero))
+
+def with_next_kept(kept: DataFrame, keys: list[str], values: list[str], same_voyage: bool = False) -> DataFrame:
+    """Add ``_next_<v>``: the value on the next kept row of the track (NULL on the last).
+
+    The next row is the following row in the chunk, else the first kept row of
+    the next chunk that has one. With ``same_voyage`` a next row of another
+    voyage gives NULL: voyages are contiguous in track order.
+    """
+    ck = keys + ["_c"]
+    carry = list(values) + (["voyage_seq"] if same_voyage else [])
     w_kept = Window.partitionBy(*ck).orderBy("_pos")
-    nxt_kept = _first_of_chunks(kept.withColumn("_p", F.col("_pos")), ck, ["_p"], ["_sog0", "_hdg0"], "_k_")
-    in_chunk_next = F.lead("_pos").over(w_kept)
+    nxt = _first_of_chunks(kept.withColumn("_p", F.col("_pos")), ck, ["_p"], carry, "_k_")
+    out = kept.withColumn("_has_next", F.lead("_pos").over(w_kept).isNotNull())
+    for v in carry:
+        out = out.withColumn(f"_in_{v}", F.lead(v).over(w_kept))
+    out = out.join(nxt, ck, "left")
+    for v in carry:
+        out = out.withColumn(f"_next_{v}", F.when(F.col("_has_next"), F.col(f"_in_{v}")).otherwise(F.col(f"_k_{v}")))
+    if same_voyage:
+        other = F.col("_next_voyage_seq").isNull() | (F.col("_next_voyage_seq") != F.col("voyage_seq"))
+        for v in values:
+            out = out.withColumn(f"_next_{v}", F.when(other, F.lit(None)).otherwise(F.col(f"_next_{v}")))
+    drop = ["_has_next"] + [f"_in_{v}" for v in carry] + [f"_k_{v}" for v in carry]
+    if same_voyage:
+        drop.append("_next_voyage_seq")
+    return out.drop(*drop)
+
+
+def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                          chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Voyage points (same rows and columns as the plain plan) computed chunk by chunk."""
+    zero = F.lit(0.0)
+    kept = (
+        kept_chunked(reports, params, chunk_seconds)
+        .withColumn("_sog0", F.coalesce(F.col("SOG"), zero))
+        .withColumn("_hdg0", F.coalesce(F.col("Heading"), zero))
+    )
     out = (
-        kept.withColumn("_has_next", in_chunk_next.isNotNull())
-        .withColumn("_next_sog", F.lead("_sog0").over(w_kept))
-        .withColumn("_next_heading", F.lead("_hdg0").over(w_kept))
-        .join(nxt_kept, ck, "left")
-        .withColumn("_next_sog", F.when(F.col("_has_next"), F.col("_next_sog")).otherwise(F.col("_k__sog0")))
-        .withColumn("_next_heading", F.when(F.col("_has_next"), F.col("_next_heading")).otherwise(F.col("_k__hdg0")))
+        with_next_kept(kept, params.track_keys(), ["_sog0", "_hdg0"], same_voyage=params.rates == "voyage")
         .withColumn("SOG", F.col("_sog0"))
         .withColumn("Heading", F.col("_hdg0"))
-        .withColumn("acceleration", div(F.col("_next_sog") - F.col("SOG"), F.col("delta_sec")))
-        .withColumn("bearing_rate", div(F.col("_next_heading") - F.col("Heading"), F.col("delta_sec")))
+        .withColumn("acceleration", div(F.col("_next__sog0") - F.col("SOG"), F.col("delta_sec")))
+        .withColumn("bearing_rate", div(F.col("_next__hdg0") - F.col("Heading"), F.col("delta_sec")))
     )
     return out.drop(
-        "_sog0", "_hdg0", "_has_next", "_next_sog", "_next_heading", "_k__sog0", "_k__hdg0", "_c", "_us", "_pos",
+        "_sog0", "_hdg0", "_next__sog0", "_next__hdg0", "_c", "_us", "_pos",
         "next_time", "next_LAT", "next_LON", "is_stopped", "stopped_secs", "rolling", "increment_voyage",
-        "voyage_seq", "_closes",
+        "voyage_seq",
     )
 
 
@@ -248,10 +272,31 @@ def voyage_points_balanced(reports: DataFrame, params: seg.SegmentationParams =
                            hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
     """Voyage points with hot tracks segmented in chunks and all others in one pass.
 
-    When no track is hot this is exactly the plain plan. Rates within the
-    voyage need the voyage before the next row, so that variant stays plain.
+    When no track is hot this is exactly the plain plan.
     """
-    if params.rates != "track":
-        return seg.voyage_points(reports, params)
     return _route(reports, params, hot_track_rows, lambda r: seg.voyage_points(r, params),
                   lambda r: voyage_points_chunked(r, params))
+
+
+def circular_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                            chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Circular-heading rates per kept row, chunk by chunk."""
+    kept = (
+        kept_chunked(reports, params, chunk_seconds)
+        .withColumn("_h", known_heading())
+        .withColumn("_sog0", F.coalesce(F.col("SOG"), F.lit(0.0)))
+    )
+    nxt = with_next_kept(kept, params.track_keys(), ["_h", "_sog0"])
+    return circular_rates(
+        nxt.withColumnRenamed("_next__h", "_next_h").withColumnRenamed("_next__sog0", "_next_sog").drop("_sog0")
+    )
+
+
+def circular_points_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                             hot_track_rows: int = HOT_TRACK_ROWS) -> DataFrame:
+    """Circular-heading rates per kept row, with hot tracks split into chunks."""
+    return _route(
+        reports, params, hot_track_rows,
+        lambda r: circular_points(seg.prune_and_identify(seg.segment(r, params), params), params),
+        lambda r: circular_points_chunked(r, params),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.arith import div, is_finite, mean
@@ -50,36 +50,52 @@ def circular_voyage_features(kept: DataFrame, params: SegmentationParams = DEFAU
     unit vector of known headings, in [0, 360); the turn of a leg wraps into
     (-180, 180] before it is divided by the leg time.
     """
+    return circular_means(circular_points(kept, params))
+
+
+def known_heading() -> Column:
+    """Heading, or NULL when it is missing or reads 'not available'."""
+    return F.when(F.col("Heading") != HEADING_NOT_AVAILABLE, F.col("Heading"))
+
+
+def circular_points(kept: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
+    """Per kept row: the next kept row's known heading and filled speed, then the rates."""
     w = Window.partitionBy(*params.track_keys()).orderBy(*_order(kept))
-    heading = F.when(F.col("Heading") != HEADING_NOT_AVAILABLE, F.col("Heading"))
-    zero = F.lit(0.0)
     df = (
-        kept.withColumn("_h", heading)
+        kept.withColumn("_h", known_heading())
         .withColumn("_next_h", F.lead("_h").over(w))
-        .withColumn("_next_sog", F.lead(F.coalesce(F.col("SOG"), zero)).over(w))
-        .withColumn("SOG", F.coalesce(F.col("SOG"), zero))
+        .withColumn("_next_sog", F.lead(F.coalesce(F.col("SOG"), F.lit(0.0))).over(w))
     )
+    return circular_rates(df)
+
+
+def circular_rates(df: DataFrame) -> DataFrame:
+    """Rates from ``_h``, ``_next_h`` and ``_next_sog``: acceleration and the wrapped turn rate."""
     turn = F.pmod(F.col("_next_h") - F.col("_h") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-    df = (
-        df.withColumn("_turn", F.when(turn == -180.0, F.lit(180.0)).otherwise(turn))
+    return (
+        df.withColumn("SOG", F.coalesce(F.col("SOG"), F.lit(0.0)))
+        .withColumn("_turn", F.when(turn == -180.0, F.lit(180.0)).otherwise(turn))
         .withColumn("acceleration", div(F.col("_next_sog") - F.col("SOG"), F.col("delta_sec")))
         .withColumn("bearing_rate", div(F.col("_turn"), F.col("delta_sec")))
         .withColumn("_rad", F.radians("_h"))
     )
-    keyed = df.where(F.col("voyage_id").isNotNull() & F.col("VesselName").isNotNull()
-                     & F.col("MMSI").isNotNull() & F.col("VesselType").isNotNull())
+
+
+def circular_means(points: DataFrame) -> DataFrame:
+    """Per voyage key: plain means, and the heading as the direction of the mean unit vector."""
+    keyed = points.where(F.col("voyage_id").isNotNull() & F.col("VesselName").isNotNull()
+                         & F.col("MMSI").isNotNull() & F.col("VesselType").isNotNull())
     agg = keyed.groupBy("MMSI", "day", "voyage_id", "VesselName", "VesselType").agg(
         mean("LAT").alias("LAT"),
         mean("LON").alias("LON"),
         mean("SOG").alias("SOG"),
-        F.avg(F.sin("_rad")).alias("_s"),
-        F.avg(F.cos("_rad")).alias("_c"),
+        F.avg(F.sin("_rad")).alias("_sin"),
+        F.avg(F.cos("_rad")).alias("_cos"),
         mean("acceleration").alias("acceleration"),
         mean("bearing_rate").alias("bearing_rate"),
     )
-    length = F.sqrt(F.col("_s") * F.col("_s") + F.col("_c") * F.col("_c"))
-    direction = F.pmod(F.degrees(F.atan2(F.col("_s"), F.col("_c"))), F.lit(360.0))
+    length = F.sqrt(F.col("_sin") * F.col("_sin") + F.col("_cos") * F.col("_cos"))
+    direction = F.pmod(F.degrees(F.atan2(F.col("_sin"), F.col("_cos"))), F.lit(360.0))
     return agg.withColumn(
-        "Heading", F.when(F.col("_s").isNotNull() & (length >= F.lit(1e-9)), direction)
+        "Heading", F.when(F.col("_sin").isNotNull() & (length >= F.lit(1e-9)), direction)
     ).select(*FEATURE_KEYS, "day", "LAT", "LON", "SOG", "Heading", "acceleration", "bearing_rate")
-

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
 from wakeline.operators.hot_tracks import (
+    circular_points_balanced,
     drop_repeated_positions_balanced,
     legs_balanced,
     segment_balanced,
@@ -22,7 +23,7 @@ from wakeline.operators.hot_tracks import (
 from wakeline.operators.voyage_features import (
     FEATURE_COLUMNS,
     FEATURE_KEYS,
-    circular_voyage_features,
+    circular_means,
     clean_features,
     voyage_features,
 )
@@ -73,8 +74,7 @@ def clean_voyage_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circular_voyage_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voyage features with headings averaged as angles and turns wrapped at 360 degrees."""
-    kept = seg.prune_and_identify(segment_balanced(current_reports(spark, data_dir)))
-    return circular_voyage_features(kept).drop("day")
+    return circular_means(circular_points_balanced(current_reports(spark, data_dir))).drop("day")
 
 
 def leg_measures(spark: SparkSession, data_dir: str) -> DataFrame:
