@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 from wakeline.operators import segmentation as seg
 from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.day_tables import read_days, rewrite_days
-from wakeline.session import broadcast_if_small, run_dir
+from wakeline.session import run_dir
 from wakeline.sources.tables import (
     DELIVERY_SCHEMA,
     REPORT_COLUMNS,
     attach_current,
+    day_table,
     deliveries,
     landed_reports,
     utc_day,
+    within_days,
 )
 
-# Upper bound on distinct days broadcast as a filter (one row per calendar day).
-MAX_DAYS = 100_000
-
 
 def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     try:
@@ -99,9 +98,8 @@ def refresh_changed_days(spark: SparkSession, data_dir: str, since: dt.datetime
     """
     target = target or run_dir(spark, "refresh")
     reports, sendings = landed_reports(spark, data_dir), deliveries(spark, data_dir)
-    days = broadcast_if_small(touched_days(reports, sendings, since), MAX_DAYS)
-    current = attach_current(reports, sendings)
-    in_days = current.join(days, utc_day(F.col("BaseDateTime")) == days["day"], "left_semi")
+    days = day_table(spark, touched_days(reports, sendings, since))
+    in_days = attach_current(within_days(reports, days), sendings)
     points = voyage_points_balanced(in_days)
     table = os.path.join(target, "points")
     rewrite_days(points, days, table, "day")

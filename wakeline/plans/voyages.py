@@ -22,7 +22,6 @@ from wakeline.operators.hot_tracks import (
 )
 from wakeline.operators.voyage_features import (
     FEATURE_COLUMNS,
-    FEATURE_KEYS,
     circular_means,
     clean_features,
     voyage_features,

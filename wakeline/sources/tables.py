@@ -124,3 +124,34 @@ def with_day(df: DataFrame, ts: str = "BaseDateTime", name: str = "day") -> Data
 
 def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def within_days(reports: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
+    """Reports whose UTC day is one of ``days``.
+
+    The earliest and latest day become a time-range predicate that reaches
+    the Parquet scan (row groups outside it are skipped); a semi-join on the
+    day then keeps exactly the listed days.
+    """
+    from wakeline.session import broadcast_if_small
+
+    bounds = days.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return reports.limit(0)
+    lo = F.timestamp_seconds(F.lit(int(_epoch_day(bounds["lo"]) * 86400)))
+    hi = F.timestamp_seconds(F.lit(int((_epoch_day(bounds["hi"]) + 1) * 86400)))
+    ranged = reports.where((F.col("BaseDateTime") >= lo) & (F.col("BaseDateTime") < hi))
+    picked = broadcast_if_small(days.select(F.col(day_col).alias("_day")).distinct(), 1_000_000)
+    return ranged.join(picked, utc_day(F.col("BaseDateTime")) == F.col("_day"), "left_semi")
+
+
+def _epoch_day(d) -> int:
+    import datetime as _dt
+
+    return (d - _dt.date(1970, 1, 1)).days
+
+
+def day_table(spark: SparkSession, days: DataFrame, day_col: str = "day") -> DataFrame:
+    """A DataFrame of days evaluated once into a literal table (one row per calendar day at most)."""
+    values = sorted({r[0] for r in days.select(day_col).distinct().collect()})
+    return spark.createDataFrame([(d,) for d in values], f"{day_col} date")

@@ -26,11 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.day_tables import read_days, rewrite_days
-from wakeline.session import broadcast_if_small
-from wakeline.sources.tables import DELIVERY_SCHEMA, attach_current, utc_day
-
-# Upper bound on distinct days broadcast as a filter (one row per calendar day).
-MAX_DAYS = 100_000
+from wakeline.sources.tables import DELIVERY_SCHEMA, attach_current, day_table, utc_day, within_days
 
 Recompute = Callable[[DataFrame], DataFrame]
 
@@ -63,11 +59,9 @@ def process_batch(spark: SparkSession, reports: DataFrame, batch: DataFrame, bat
     report_days = reports.join(of_files.select("delivery_id"), "delivery_id", "left_semi").select(
         utc_day(F.col("BaseDateTime")).alias("day")
     )
-    days = broadcast_if_small(
-        report_days.unionByName(of_files.select(F.col("file_day").alias("day"))).distinct(), MAX_DAYS
-    )
-    current = attach_current(reports, applied)
-    in_days = current.join(days, utc_day(F.col("BaseDateTime")) == days["day"], "left_semi")
+    # Touched days number at most the calendar days: evaluate them once.
+    days = day_table(spark, report_days.unionByName(of_files.select(F.col("file_day").alias("day"))))
+    in_days = attach_current(within_days(reports, days), applied)
     rewrite_days(recompute(in_days), days, output, "day")
 
 
