@@ -27,6 +27,8 @@ from wakeline.sources.tables import (
     day_table,
     deliveries,
     landed_reports,
+    latest_deliveries,
+    of_sendings,
     utc_day,
     within_days,
 )
@@ -60,7 +62,7 @@ def apply_deliveries(spark: SparkSession, reports: DataFrame, sendings: DataFram
         applied = _read_ledger(spark, ledger).unionByName(batch)
         days = batch.select("file_day").distinct()
         files = applied.join(days, "file_day", "left_semi")
-        rows = attach_current(reports, files)
+        rows = attach_current(of_sendings(reports, latest_deliveries(files)), files)
         rewrite_days(rows, days, table, "file_day")
         batch.write.mode("overwrite").parquet(os.path.join(ledger, f"batch={ids[0]}"))
     try:

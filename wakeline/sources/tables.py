@@ -155,3 +155,21 @@ def day_table(spark: SparkSession, days: DataFrame, day_col: str = "day") -> Dat
     """A DataFrame of days evaluated once into a literal table (one row per calendar day at most)."""
     values = sorted({r[0] for r in days.select(day_col).distinct().collect()})
     return spark.createDataFrame([(d,) for d in values], f"{day_col} date")
+
+
+# Largest list of sending ids turned into a pushed-down IN filter.
+MAX_ID_FILTER = 10_000
+
+
+def of_sendings(reports: DataFrame, sendings: DataFrame) -> DataFrame:
+    """Reports of the given sendings.
+
+    Sendings are metadata (one row per file sending); when they are few their
+    ids become an ``IN`` filter that reaches the Parquet scan, where rows are
+    grouped by sending and whole row groups are skipped. Otherwise a
+    semi-join does the same work.
+    """
+    ids = [r[0] for r in sendings.select("delivery_id").distinct().limit(MAX_ID_FILTER + 1).collect()]
+    if len(ids) <= MAX_ID_FILTER:
+        return reports.where(F.col("delivery_id").isin(ids))
+    return reports.join(sendings.select("delivery_id").distinct(), "delivery_id", "left_semi")

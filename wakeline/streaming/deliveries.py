@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.day_tables import read_days, rewrite_days
-from wakeline.sources.tables import DELIVERY_SCHEMA, attach_current, day_table, utc_day, within_days
+from wakeline.sources.tables import DELIVERY_SCHEMA, attach_current, day_table, of_sendings, utc_day, within_days
 
 Recompute = Callable[[DataFrame], DataFrame]
 
@@ -56,9 +56,7 @@ def process_batch(spark: SparkSession, reports: DataFrame, batch: DataFrame, bat
     applied = _ledger(spark, ledger)
     files = sendings.select("src_file").distinct()
     of_files = applied.join(files, "src_file", "left_semi")
-    report_days = reports.join(of_files.select("delivery_id"), "delivery_id", "left_semi").select(
-        utc_day(F.col("BaseDateTime")).alias("day")
-    )
+    report_days = of_sendings(reports, of_files).select(utc_day(F.col("BaseDateTime")).alias("day"))
     # Touched days number at most the calendar days: evaluate them once.
     days = day_table(spark, report_days.unionByName(of_files.select(F.col("file_day").alias("day"))))
     in_days = attach_current(within_days(reports, days), applied)
