@@ -222,10 +222,14 @@ def split_hot_tracks(reports: DataFrame, params: seg.SegmentationParams = seg.DE
                      hot_track_rows: int = HOT_TRACK_ROWS) -> tuple[DataFrame, DataFrame] | None:
     """(ordinary rows, rows of hot tracks), or None when no track exceeds ``hot_track_rows``.
 
-    A partial-then-final count per track finds the hot ones; their keys are
+    A total count (no shuffle) rules out small inputs; otherwise a
+    partial-then-final count per track finds the hot ones, whose keys are
     broadcast when few (they number at most rows / ``hot_track_rows``).
     """
     keys = params.track_keys()
+    # No track can be hot when the whole input is not: a count without a shuffle.
+    if reports.count() <= hot_track_rows:
+        return None
     keyed = reports.withColumn("day", seg.utc_day(F.col("BaseDateTime")))
     hot = (
         keyed.where(F.col("MMSI").isNotNull() & F.col("BaseDateTime").isNotNull())
