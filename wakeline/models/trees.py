@@ -5,13 +5,14 @@ struct (id, prediction, impurity, impurityStats, rawCount, gain, children
 and split). Nodes are numbered from 0 (the root) within a tree; a leaf has
 -1 for both children.
 
-Scoring turns each tree into one generated expression returning its leaf,
+Scoring walks all trees one level per projection over literal node arrays,
 built once on the driver from the node rows (a model, bounded by its node
-count), so scoring is a projection with no Python.
+count), so scoring is a few small projections with no Python.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,49 +126,102 @@ def _collect_trees(forest: DataFrame) -> dict[int, dict[int, _Node]]:
     return trees
 
 
-def _leaf_expr(nodes: dict[int, _Node], node_id: int, slots: list[Column]) -> Column:
-    """The id of the leaf a row reaches, as nested ``CASE WHEN`` over the splits."""
+def _sql_double(v: float) -> str:
+    v = float(v)
+    if math.isnan(v):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(v):
+        return "CAST('Infinity' AS DOUBLE)" if v > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"{v!r}D"
+
+
+def _leaf_sql(nodes: dict[int, _Node], node_id: int, slots: list[str]) -> str:
+    """The id of the leaf a row reaches, as nested ``CASE WHEN`` text over the splits."""
     node = nodes[node_id]
     if node.left == -1:
-        return F.lit(node_id)
-    x = slots[node.feature]
-    goes_left = x <= F.lit(node.threshold) if node.num_categories == -1 else x.isin(node.categories)
-    return F.when(goes_left, _leaf_expr(nodes, node.left, slots)).otherwise(_leaf_expr(nodes, node.right, slots))
+        return str(node_id)
+    x = f"`{slots[node.feature]}`"
+    if node.num_categories == -1:
+        cond = f"{x} <= {_sql_double(node.threshold)}"
+    else:
+        cond = f"{x} IN ({', '.join(_sql_double(c) for c in node.categories)})"
+    return f"CASE WHEN {cond} THEN {_leaf_sql(nodes, node.left, slots)} ELSE {_leaf_sql(nodes, node.right, slots)} END"
+
+
+def _depth(nodes: dict[int, _Node], node_id: int = 0) -> int:
+    node = nodes[node_id]
+    if node.left == -1:
+        return 0
+    return 1 + max(_depth(nodes, node.left), _depth(nodes, node.right))
+
 
+def _int_array(values: list[int]) -> str:
+    return f"array({', '.join(str(int(v)) for v in values)})"
 
-def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[Column], num_classes: int = 2,
+
+def _double_array(values: list[float]) -> str:
+    return f"array({', '.join(_sql_double(v) for v in values)})"
+
+
+def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[str], num_classes: int = 2,
                              prefix: str = "prob_") -> DataFrame:
     """Add ``prob_<c>``: the mean over trees of the leaf's class share (impurityStats normalised).
 
-    Each tree is one generated expression returning its leaf id, kept in its
-    own column so every class probability reads it once; the leaf shares are
-    literal arrays indexed by that id.
+    Every tree is walked one level per projection: the current node id of
+    each tree is a column, and one step reads the node's split slot,
+    threshold and children from literal arrays indexed by that id. Each step
+    is a small expression, so generated code stays compact however large the
+    model; leaf shares are literal arrays indexed by the final node id. Models
+    with categorical splits use one nested ``CASE WHEN`` per tree instead.
     """
     trees = _collect_trees(forest)
     tids = sorted(trees)
-    leaf_cols = [f"_leaf{t}" for t in tids]
-    with_leaves = rows.select("*", *[_leaf_expr(trees[t], 0, slots).alias(c) for t, c in zip(tids, leaf_cols)])
+    node_cols = [f"_node{t}" for t in tids]
+    base = [f"`{c}`" for c in rows.columns]
+    categorical = any(n.num_categories > 0 for nodes in trees.values() for n in nodes.values())
+    if categorical:
+        walked = rows.selectExpr(*base, *[f"{_leaf_sql(trees[t], 0, slots)} AS {c}" for t, c in zip(tids, node_cols)])
+    else:
+        walked = rows.selectExpr(*base, *[f"0 AS {c}" for c in node_cols])
+        depth = max(_depth(nodes) for nodes in trees.values())
+        slot_of = "CASE {f} " + " ".join(f"WHEN {i} THEN CAST(`{name}` AS DOUBLE)" for i, name in enumerate(slots)) + " END"
+        steps = []
+        for t, col in zip(tids, node_cols):
+            nodes = trees[t]
+            size = max(nodes) + 1
+            feat, thr, left, right = [0] * size, [0.0] * size, [-1] * size, [-1] * size
+            for nid, n in nodes.items():
+                feat[nid] = max(n.feature, 0)
+                thr[nid] = n.threshold if n.threshold is not None else 0.0
+                left[nid], right[nid] = n.left, n.right
+            at = f"{col} + 1"
+            lft, rgt = f"element_at({_int_array(left)}, {at})", f"element_at({_int_array(right)}, {at})"
+            x = slot_of.format(f=f"element_at({_int_array(feat)}, {at})")
+            steps.append(
+                f"CASE WHEN {lft} = -1 THEN {col} WHEN {x} <= element_at({_double_array(thr)}, {at}) "
+                f"THEN {lft} ELSE {rgt} END AS {col}"
+            )
+        for _ in range(depth):
+            walked = walked.selectExpr(*base, *steps)
     probs = []
     for c in range(num_classes):
-        total: Column | None = None
-        for t, col in zip(tids, leaf_cols):
+        terms = []
+        for t, col in zip(tids, node_cols):
             nodes = trees[t]
-            size = max(nodes) + 1
-            shares = [0.0] * size
+            shares = [0.0] * (max(nodes) + 1)
             for nid, n in nodes.items():
-                s = sum(n.stats)
-                shares[nid] = n.stats[c] / s if s > 0 and c < len(n.stats) else 0.0
-            term = F.element_at(F.array(*[F.lit(float(v)) for v in shares]), F.col(col) + 1)
-            total = term if total is None else total + term
-        probs.append((total / F.lit(float(len(tids)))).alias(f"{prefix}{c}"))
-    return with_leaves.select("*", *probs).drop(*leaf_cols)
+                total = sum(n.stats)
+                shares[nid] = n.stats[c] / total if total > 0 and c < len(n.stats) else 0.0
+            terms.append(f"element_at({_double_array(shares)}, {col} + 1)")
+        probs.append(f"({' + '.join(terms)}) / {_sql_double(len(tids))} AS {prefix}{c}")
+    return walked.selectExpr(*base, *probs)
 
 
 def score_forest(rows: DataFrame, forest: DataFrame, features: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``prob_1``, ``prediction`` (index with the larger mean probability,
     0 on a tie) and ``predicted_label`` to rows holding the named feature columns."""
     slot_names = [r["name"] for r in features.orderBy("featureIndex").select("name").collect()]
-    scored = add_forest_probabilities(rows, forest, [F.col(n) for n in slot_names], 2).withColumn(
+    scored = add_forest_probabilities(rows, forest, slot_names, 2).withColumn(
         "prediction", F.when(F.col("prob_1") > F.col("prob_0"), F.lit(1.0)).otherwise(F.lit(0.0))
     )
     labs = broadcast_if_small(labels.select("prediction", F.col("label").alias("predicted_label")), MAX_LOOKUP_ROWS)
