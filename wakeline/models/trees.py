@@ -5,9 +5,9 @@ struct (id, prediction, impurity, impurityStats, rawCount, gain, children
 and split). Nodes are numbered from 0 (the root) within a tree; a leaf has
 -1 for both children.
 
-Scoring walks all trees one level per projection over literal node arrays,
-built once on the driver from the node rows (a model, bounded by its node
-count), so scoring is a few small projections with no Python.
+Scoring turns each tree into one ``CASE WHEN`` expression returning its
+leaf, built once on the driver from the node rows (a model, bounded by its
+node count), so scoring is a projection with no Python.
 """
 
 from __future__ import annotations
@@ -148,17 +148,6 @@ def _leaf_sql(nodes: dict[int, _Node], node_id: int, slots: list[str]) -> str:
     return f"CASE WHEN {cond} THEN {_leaf_sql(nodes, node.left, slots)} ELSE {_leaf_sql(nodes, node.right, slots)} END"
 
 
-def _depth(nodes: dict[int, _Node], node_id: int = 0) -> int:
-    node = nodes[node_id]
-    if node.left == -1:
-        return 0
-    return 1 + max(_depth(nodes, node.left), _depth(nodes, node.right))
-
-
-def _int_array(values: list[int]) -> str:
-    return f"array({', '.join(str(int(v)) for v in values)})"
-
-
 def _double_array(values: list[float]) -> str:
     return f"array({', '.join(_sql_double(v) for v in values)})"
 
@@ -167,42 +156,16 @@ def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[str
                              prefix: str = "prob_") -> DataFrame:
     """Add ``prob_<c>``: the mean over trees of the leaf's class share (impurityStats normalised).
 
-    Every tree is walked one level per projection: the current node id of
-    each tree is a column, and one step reads the node's split slot,
-    threshold and children from literal arrays indexed by that id. Each step
-    is a small expression, so generated code stays compact however large the
-    model; leaf shares are literal arrays indexed by the final node id. Models
-    with categorical splits use one nested ``CASE WHEN`` per tree instead.
+    Each tree is one ``CASE WHEN`` expression returning its leaf id, kept in
+    its own column so every class probability reads it once; the leaf shares
+    are literal arrays indexed by that id. Expressions are written as SQL
+    text, one call per column however large the model.
     """
     trees = _collect_trees(forest)
     tids = sorted(trees)
     node_cols = [f"_node{t}" for t in tids]
     base = [f"`{c}`" for c in rows.columns]
-    categorical = any(n.num_categories > 0 for nodes in trees.values() for n in nodes.values())
-    if categorical:
-        walked = rows.selectExpr(*base, *[f"{_leaf_sql(trees[t], 0, slots)} AS {c}" for t, c in zip(tids, node_cols)])
-    else:
-        walked = rows.selectExpr(*base, *[f"0 AS {c}" for c in node_cols])
-        depth = max(_depth(nodes) for nodes in trees.values())
-        slot_of = "CASE {f} " + " ".join(f"WHEN {i} THEN CAST(`{name}` AS DOUBLE)" for i, name in enumerate(slots)) + " END"
-        steps = []
-        for t, col in zip(tids, node_cols):
-            nodes = trees[t]
-            size = max(nodes) + 1
-            feat, thr, left, right = [0] * size, [0.0] * size, [-1] * size, [-1] * size
-            for nid, n in nodes.items():
-                feat[nid] = max(n.feature, 0)
-                thr[nid] = n.threshold if n.threshold is not None else 0.0
-                left[nid], right[nid] = n.left, n.right
-            at = f"{col} + 1"
-            lft, rgt = f"element_at({_int_array(left)}, {at})", f"element_at({_int_array(right)}, {at})"
-            x = slot_of.format(f=f"element_at({_int_array(feat)}, {at})")
-            steps.append(
-                f"CASE WHEN {lft} = -1 THEN {col} WHEN {x} <= element_at({_double_array(thr)}, {at}) "
-                f"THEN {lft} ELSE {rgt} END AS {col}"
-            )
-        for _ in range(depth):
-            walked = walked.selectExpr(*base, *steps)
+    walked = rows.selectExpr(*base, *[f"{_leaf_sql(trees[t], 0, slots)} AS {c}" for t, c in zip(tids, node_cols)])
     probs = []
     for c in range(num_classes):
         terms = []
