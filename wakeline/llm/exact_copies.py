@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.stored import stored
+from wakeline.llm.stored import one_of_each, stored
 
 BLOCK = 4096
 
@@ -117,15 +117,7 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
     marked = docs.withColumn("_sha", F.sha2(F.encode(one_space(F.col("text")), "UTF-8"), 256))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("keep_id")) & (F.col("_sha") == F.col("text_sha256"))
     rows = marked.join(kept, same, "left_semi")
-    # Rows that repeat both id and text all match; one of each stays.
-    repeated = stored(
-        docs.groupBy(F.col("doc_id").cast("long").alias("keep_id")).count().where("count > 1").select("keep_id"), "repeated-ids"
-    )
-    if repeated.isEmpty():
-        return rows.drop("_sha")
-    again = F.col("doc_id").cast("long").eqNullSafe(F.col("keep_id"))
-    once = rows.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "_sha"])
-    return rows.join(repeated, again, "left_anti").union(once).drop("_sha")
+    return one_of_each(rows.drop("_sha"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,13 +53,13 @@ def train(labelled: DataFrame) -> tuple[ByteCnn, list[str]] | None:
 
 
 def predict(texts: DataFrame, model: tuple[ByteCnn, list[str]] | None) -> DataFrame:
-    """Adds lang_pred and score to the rows of ``texts``, whose columns are all kept but text.
+    """Replaces ``text`` in ``texts`` by lang_pred and score; other columns stay.
 
     Every window of the whole text votes with its log-probabilities; score is the
     chosen language's mean probability. A text that is null or has no letter, and
     any text if there is no model, gets ``und`` and 0.
     """
-    others = [c for c in texts.columns if c != "text"]
+    others = [c for c in texts.columns if c not in ("text", "lang_pred", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, names = model or (None, [])
@@ -86,6 +86,17 @@ def predict(texts: DataFrame, model: tuple[ByteCnn, list[str]] | None) -> DataFr
     return texts.select(*others, letters).mapInArrow(score, schema)
 
 
+def with_language(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, lang and more columns) with the predicted language as ``lang``.
+
+    Learned from the labelled rows of ``docs`` itself. Rows without an identifiable
+    language go; nothing else is changed.
+    """
+    model = train(docs.select("doc_id", "text", "lang"))
+    told = predict(docs.select(F.struct("*").alias("row"), "text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    return told.select(*[F.col("lang_pred" if c == "lang" else f"row.{c}").alias(c) for c in docs.columns])
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each row of ``documents``, learned from the rows that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

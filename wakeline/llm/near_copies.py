@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.components import connected_components
 from wakeline.llm.word_hashing import hash_shingles, hash_words, mix, slices
-from wakeline.llm.stored import stored
+from wakeline.llm.stored import one_of_each, stored
 
 SKETCH = 64
 MIN_SHARED = 28
@@ -214,6 +214,17 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies; columns stay as they are.
+
+    Texts without words are copies of nothing and stay.
+    """
+    groups = near_copy_groups(docs).where((F.col("text_mark") == F.col("kept_mark")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = groups.select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_mark"))
+    return one_of_each(docs.join(kept, same, "left_semi"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups of the whole ``documents`` table."""
     groups = near_copy_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

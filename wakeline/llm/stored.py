@@ -19,6 +19,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row where several have the same doc_id and text.
+
+    Texts move only if there are such rows, which a table with unique ids never has.
+    """
+    same = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"), F.length("text").alias("length"))
+    repeated = stored(docs.groupBy(same.alias("_same")).count().where("count > 1").select("_same"), "repeated-rows")
+    if repeated.isEmpty():
+        return docs
+    marked = docs.withColumn("_mark", same)
+    again = F.col("_mark").eqNullSafe(F.col("_same"))
+    once = marked.join(repeated, again, "left_semi").dropDuplicates(["_mark"])
+    return marked.join(repeated, again, "left_anti").union(once).drop("_mark")
+
+
 def in_order(df: DataFrame, *order: Column) -> DataFrame:
     """Adds ``place``: 0, 1, 2, ... in the given order over the whole table.
 

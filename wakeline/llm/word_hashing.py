@@ -32,8 +32,10 @@ def _stream(n: int, seed: int) -> np.ndarray:
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space, digits and ASCII punctuation: what lies between words of letters.
+NO_LETTER = np.arange(256) < 128
+NO_LETTER[[*range(65, 91), *range(97, 123)]] = False
 _PLAIN = _stream(256, 7)
-_PLAIN[SPACE] = 0
 _FOLDED = _PLAIN.copy()
 _FOLDED[65:91] = _PLAIN[97:123]
 _PLACE = _stream(SHINGLE_WORDS, 99) | np.uint64(1)
@@ -62,9 +64,12 @@ class Words:
     ends: np.ndarray
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words:
-    """64-bit word hashes; ``fold`` takes A-Z as a-z. ``starts``: byte where each word begins."""
-    inside = ~SPACE[data]
+def hash_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True, gaps: np.ndarray = SPACE) -> Words:
+    """64-bit word hashes; ``fold`` takes A-Z as a-z, ``gaps`` marks the bytes between words.
+
+    ``starts`` is the byte where each word begins.
+    """
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < len(data)]
@@ -76,7 +81,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True) -> Words
     lengths = np.diff(starts, append=len(data))
     offset = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     weights = _stream(int(lengths.max()), 3) | np.uint64(1)
-    letters = (_FOLDED if fold else _PLAIN)[data[starts[0] :]] * weights[offset]
+    letters = np.where(gaps, 0, _FOLDED if fold else _PLAIN)[data[starts[0] :]] * weights[offset]
     return Words(mix(np.add.reduceat(letters, starts - starts[0])), starts, ends)
 
 
