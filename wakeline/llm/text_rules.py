@@ -48,11 +48,13 @@ def _repeat_words(words: Column) -> Column:
 
         return F.sort_array(F.transform(F.filter(windows, same), lambda x: x["at"]))
 
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
-    )
-    return _let(_let(F.sort_array(windows), repeated), covered)
+    def count(hashes: Column) -> Column:
+        windows = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        once = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(once, 0).otherwise(_let(_let(windows, repeated), covered))
+
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return _let(F.transform(starts, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), count)
 
 
 def text_measures(text: Column) -> Column:
@@ -64,28 +66,20 @@ def text_measures(text: Column) -> Column:
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
 
-    def measures(parts: Column) -> Column:
-        n_words, lines = F.size(parts["words"]), parts["lines"]
+    def measures(words: Column) -> Column:
         values = {
-            "n_words": n_words,
-            "word_chars": F.length(parts["spaced"]) - F.greatest(n_words - 1, F.lit(0)),
-            "n_symbols": F.regexp_count(parts["spaced"], F.lit("[#*$%&|<>]")),
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeat_words(parts["words"]),
-            "n_capitals": F.regexp_count(parts["spaced"], F.lit("[A-Z]")),
+            "n_repeat_words": _repeat_words(words),
+            "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
         }
         return F.struct(*[v.cast("long").alias(k) for k, v in values.items()])
 
-    spaced = F.trim(F.regexp_replace(text, SPACES, " "))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    parts = _let(
-        spaced,
-        lambda s: F.struct(
-            s.alias("spaced"), F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, " ")).alias("words"), lines.alias("lines")
-        ),
-    )
-    return _let(parts, measures)
+    return _let(F.array_remove(F.split(text, SPACES), ""), measures)
 
 
 def rule_levels() -> dict[str, Column]:
