@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 MAX_ROUNDS = 4000
+#: The search ends when at most this share of bins could still be saved.
+GAP = 0.001
 
 
 def best_pattern(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -35,14 +37,15 @@ def solve_patterns(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tupl
     The linear program starts from bins of one size each. The dual values of its
     basis price new patterns; the pattern worth most enters until none is worth
     more than the bin it costs. Every basis on the way covers the histogram, so
-    stopping after ``MAX_ROUNDS`` costs bins, never items.
+    stopping early costs bins, never items; a best pattern worth w proves that at
+    most the share 1 - 1 / w of them could be saved.
     """
     basis = np.diag((capacity // sizes).astype(float))
     inverse = np.diag(1.0 / np.diag(basis))
     used = inverse @ counts
     for _ in range(MAX_ROUNDS):
         worth, pattern = best_pattern(inverse.sum(axis=0), sizes, capacity)
-        if worth <= 1 + 1e-6:
+        if worth <= 1 + GAP:
             break
         column = inverse @ pattern
         ratio = np.where(column > 1e-9, used / np.where(column > 1e-9, column, 1), np.inf)

@@ -64,7 +64,11 @@ def packed_documents(docs: DataFrame, definition: str | None = None) -> DataFram
     Null and empty texts are a single end-of-text id. Rows with a repeated doc_id
     are separate documents.
     """
-    return pack_pieces(stored(token_pieces(docs, SEQUENCE, definition or tokenizer_json()), "token-pieces"))
+    pieces = token_pieces(docs, SEQUENCE, definition or tokenizer_json()).withColumn("piece", F.monotonically_increasing_id())
+    pieces = stored(pieces, "token-pieces")
+    # Only places are sorted and packed; the ids follow once, in the last join.
+    placed = pack_pieces(pieces.drop("ids"))
+    return placed.join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

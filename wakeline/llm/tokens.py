@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.word_hashing import hash_words, slices
+from wakeline.llm.word_hashing import NO_LETTER, hash_words, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
@@ -25,10 +27,14 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+ASCII_LETTER = ~NO_LETTER & (np.arange(256) < 128)
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space, so that no token reaches over it.
+    For tokenizers that drop white space and separate words from punctuation after
+    them, so that no token reaches over either place.
     """
 
     def __init__(self, definition: str):
@@ -36,6 +42,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.fold = '"Lowercase"' in definition
         self.forget()
 
     def forget(self) -> None:
@@ -45,7 +52,9 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts, each followed by the end-of-text id, and their boundaries."""
-        words = hash_words(data, bounds, fold=False)
+        after = np.zeros(len(data), bool)
+        after[1:] = ASCII_LETTER[data[:-1]] & NO_LETTER[data[1:]]
+        words = hash_words(data, bounds, fold=self.fold, parts=after)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.place) > KNOWN_WORDS:
             self.forget()
@@ -56,7 +65,7 @@ class WordEncoder:
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
             for k, h in enumerate(distinct[new].tolist(), len(self.place)):
                 self.place[h] = k
-            self.ids = np.concatenate([self.ids, np.concatenate([np.array(i, np.uint32) for i in ids])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])])
         place = np.array([self.place[h] for h in distinct.tolist()], np.int64)[which]
         start, length = self.ends[place], self.ends[place + 1] - self.ends[place]
@@ -66,6 +75,12 @@ class WordEncoder:
         return np.insert(flat, ends[1:], END_OF_TEXT), ends + np.arange(len(ends))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process; tasks that run in it one after the other share its known words."""
+    return WordEncoder(definition)
+
+
 def token_pieces(docs: DataFrame, longest: int, definition: str) -> DataFrame:
     """Each text's ids, with an end-of-text id, in pieces of ``longest`` ids and a shorter rest.
 
@@ -74,7 +89,7 @@ def token_pieces(docs: DataFrame, longest: int, definition: str) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
                 ids, ends = encoder.encode(data, bounds)

@@ -64,14 +64,19 @@ class Words:
     ends: np.ndarray
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, fold: bool = True, gaps: np.ndarray = SPACE) -> Words:
+def hash_words(
+    data: np.ndarray, bounds: np.ndarray, fold: bool = True, gaps: np.ndarray = SPACE, parts: np.ndarray | None = None
+) -> Words:
     """64-bit word hashes; ``fold`` takes A-Z as a-z, ``gaps`` marks the bytes between words.
 
-    ``starts`` is the byte where each word begins.
+    ``starts`` is the byte where each word begins; ``parts`` marks places in ``data``
+    where a new one begins without a gap.
     """
     inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if parts is not None:
+        first |= parts & inside
     edges = bounds[:-1][bounds[:-1] < len(data)]
     first[edges] = inside[edges]
     starts = np.flatnonzero(first)
