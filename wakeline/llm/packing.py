@@ -75,4 +75,4 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of the whole ``documents`` table lies, with a checksum for its ids."""
     pieces = token_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), SEQUENCE, tokenizer_json())
     marked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(marked)
+    return pack_pieces(stored(marked, "token-marks"))
