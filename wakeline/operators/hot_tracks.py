@@ -98,11 +98,10 @@ def segment_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEF
         .select(*keys, (F.col("_c") + 1).alias("_c"), "_us", "stopped_secs")
         .withColumn("_halo", F.lit(True))
     )
-    rolling_w = Window.partitionBy(*ck).orderBy("_us").rangeBetween(-(reach - 1), 0)
     rolled = (
         df.withColumn("_halo", F.lit(False))
         .unionByName(halo, allowMissingColumns=True)
-        .withColumn("rolling", F.sum("stopped_secs").over(rolling_w))
+        .withColumn("rolling", seg.rolling_stopped(ck, params.window))
         .where(~F.col("_halo"))
         .drop("_halo")
         .withColumn("_closes", ((F.col("is_stopped") == 1) & (F.col("rolling") >= params.window)).cast("int"))

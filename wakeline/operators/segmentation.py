@@ -103,21 +103,28 @@ def add_legs(df: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
     )
 
 
-def add_voyage_sequence(df: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
-    """Stop flags, rolling stopped time, boundary flags and the voyage counter.
+def rolling_stopped(keys: list[str], window: int) -> Column:
+    """Stopped seconds of the last ``window`` seconds, ``(t - window, t]``, rows at the same instant included.
 
-    The rolling sum is a range frame over microseconds shortened by one so the
-    left edge is open: ``(t - window, t]``. Later rows at the same instant are
-    peers and fall inside the frame, as the rule asks.
+    The difference of two running sums: each row enters both once, however many
+    rows a window holds. NULL if the window has no stopped seconds at all.
     """
+    order = Window.partitionBy(*keys).orderBy("_us")
+    until = order.rangeBetween(Window.unboundedPreceding, 0)
+    before = order.rangeBetween(Window.unboundedPreceding, -window * 1_000_000)
+    total = F.sum("stopped_secs").over(until) - F.coalesce(F.sum("stopped_secs").over(before), F.lit(0))
+    return F.when(F.count("stopped_secs").over(until) > F.count("stopped_secs").over(before), total)
+
+
+def add_voyage_sequence(df: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
+    """Stop flags, rolling stopped time, boundary flags and the voyage counter."""
     keys = params.track_keys()
     w = Window.partitionBy(*keys).orderBy(*_order(df.drop("_pos")))
-    rolling_w = Window.partitionBy(*keys).orderBy("_us").rangeBetween(-(params.window * 1_000_000 - 1), 0)
     closes = (F.col("is_stopped") == 1) & (F.col("rolling") >= params.window)
     return (
         df.withColumn("is_stopped", F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0))
         .withColumn("stopped_secs", F.col("is_stopped").cast("long") * F.col("delta_sec"))
-        .withColumn("rolling", F.sum("stopped_secs").over(rolling_w))
+        .withColumn("rolling", rolling_stopped(keys, params.window))
         .withColumn("_closes", closes.cast("int"))
         .withColumn("increment_voyage", F.coalesce(F.lag("_closes", 1).over(w), F.lit(0)))
         .withColumn(

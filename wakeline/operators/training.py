@@ -19,6 +19,7 @@ VOYAGE_FEATURES = FEATURES
 
 FIRST_DAY = dt.date(2019, 1, 1)
 FIFTH_DAY = dt.date(2019, 1, 5)
+LAST_OF_MONTH = dt.date(2019, 1, 31)
 
 
 def label_column(type_col: str = "VesselType"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import profiles as prof
 from wakeline.operators import quality as qual
-from wakeline.operators.training import FOREST_TYPES, STUDIED_TYPES, report_training_set
+from wakeline.operators.training import FIFTH_DAY, FIRST_DAY, FOREST_TYPES, STUDIED_TYPES, report_training_set
 from wakeline.session import run_dir
 from wakeline.sources import sinks
 from wakeline.sources.tables import (
@@ -58,7 +58,7 @@ def type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_reports(spark: SparkSession, data_dir: str, keep_key: bool = False) -> DataFrame:
     """The five-day report-level training set as a lazy plan."""
-    return report_training_set(current_reports(spark, data_dir), keep_key=keep_key)
+    return report_training_set(current_reports(spark, data_dir, FIRST_DAY, FIFTH_DAY), keep_key=keep_key)
 
 
 def speed_histogram_five_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,33 @@
 """Streaming jobs kept current as file sendings arrive.
 
-The delivery manifests stream from the folder of landed tables (the
-``file_deliveries`` table file); report rows come from ``ais_reports``.
+Sendings that ``file_deliveries`` lists and a job has not seen are put into the
+job's inbox, a folder that it streams from; report rows come from ``ais_reports``.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
 from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.voyage_features import FEATURE_COLUMNS, voyage_features
-from wakeline.session import run_dir
-from wakeline.sources.tables import landed_reports, utc_day
+from wakeline.session import cut_lineage, run_dir
+from wakeline.sources.tables import DELIVERY_SCHEMA, deliveries, landed_reports, utc_day
 from wakeline.streaming.deliveries import manifest_stream, run_delivery_stream
 
-MANIFEST_GLOB = "file_deliveries.parquet"
+def fill_inbox(sendings: DataFrame, inbox: str) -> None:
+    """Add the sendings that ``inbox`` lacks, oldest first, one file for each week of arrival."""
+    spark = sendings.sparkSession
+    # Spark's own reader finds out whether there is an inbox, as it may lie in any store.
+    sendings.limit(0).write.mode("append").parquet(inbox)
+    seen = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox).select("delivery_id")
+    new = cut_lineage(sendings.join(seen, "delivery_id", "left_anti").withColumn("week", F.date_trunc("week", "delivered_at")))
+    for (week,) in new.select("week").distinct().orderBy("week").collect():
+        of_week = new.where(F.col("week") == F.lit(week)).select(sendings.columns)
+        of_week.coalesce(1).write.mode("append").parquet(inbox)
 
 
 def voyage_points_of_days(current: DataFrame) -> DataFrame:
@@ -39,7 +50,9 @@ def daily_traffic_of_days(current: DataFrame) -> DataFrame:
 
 def _run(spark: SparkSession, data_dir: str, name: str, recompute, columns, work_dir: str | None) -> DataFrame:
     work_dir = work_dir or run_dir(spark, name)
-    manifests = manifest_stream(spark, data_dir, MANIFEST_GLOB)
+    inbox = os.path.join(work_dir, "inbox")
+    fill_inbox(deliveries(spark, data_dir), inbox)
+    manifests = manifest_stream(spark, inbox)
     return run_delivery_stream(spark, manifests, landed_reports(spark, data_dir), work_dir, recompute, columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.hashing import is_test_row, split_hash
-from wakeline.operators.training import FIFTH_DAY, FIRST_DAY, report_training_set, voyage_training_set
+from wakeline.operators.training import FIFTH_DAY, FIRST_DAY, LAST_OF_MONTH, report_training_set, voyage_training_set
 from wakeline.operators.voyage_features import FEATURE_KEYS, FEATURES
 from wakeline.plans.voyages import features_frame
 from wakeline.session import run_dir
@@ -22,20 +22,21 @@ def scan_days(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY
 
     A late row counts under the file that brought it, whatever its time.
     """
-    cur = current_reports(spark, data_dir)
-    return cur.where(F.col("file_day").between(F.lit(first_day), F.lit(last_day))).select(*REPORT_COLUMNS, "file_day")
+    return current_reports(spark, data_dir, first_day, last_day).select(*REPORT_COLUMNS, "file_day")
 
 
 def consolidate_report_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The five-day report-level training set, written once as one table."""
     output = output or os.path.join(run_dir(spark, "report_training"), "training")
-    sinks.write_table(report_training_set(current_reports(spark, data_dir)), output)
+    sinks.write_table(report_training_set(current_reports(spark, data_dir, FIRST_DAY, FIFTH_DAY)), output)
     return sinks.read_back(spark, output, ["VesselType", "label", "LAT", "LON", "SOG", "Heading"])
 
 
-def voyage_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def voyage_month(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAY, last_day: dt.date = LAST_OF_MONTH
+) -> DataFrame:
     """The month's voyage training set as a lazy plan (clean features of the studied types)."""
-    return voyage_training_set(features_frame(spark, data_dir))
+    return voyage_training_set(features_frame(spark, data_dir, first_day, last_day))
 
 
 def consolidate_voyage_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

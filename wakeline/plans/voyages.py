@@ -7,6 +7,7 @@ session's checkpoint folder (``spark.checkpoint.dir``) unless told where.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from wakeline.operators.voyage_features import (
 )
 from wakeline.session import run_dir
 from wakeline.sources import sinks
-from wakeline.sources.tables import current_reports, utc_day
+from wakeline.sources.tables import current_reports, day_start, utc_day
 
 POINT_COLUMNS = seg.VOYAGE_POINT_COLUMNS
 
@@ -42,12 +43,15 @@ def find_voyages_daily(spark: SparkSession, data_dir: str, output: str | None =
 
     Reads the current reports (latest sending of each file), segments each
     (MMSI, UTC day) track, and writes the voyage points with every input
-    column, partitioned by day; only the days present are replaced. Returns
-    the written points.
+    column, partitioned by day. The table is replaced as a whole, so days without
+    points any more go. What segmentation lost and found per day is written next to
+    it, under the same name with ``_audit``. Returns the written points.
     """
     output = output or os.path.join(run_dir(spark, "voyage_points"), "points")
-    sinks.write_partitions(_points(spark, data_dir), output, "day")
-    return sinks.read_back(spark, output).withColumn("day", F.col("day").cast("date")).select(*POINT_COLUMNS)
+    sinks.write_partitions(_points(spark, data_dir), output, "day", whole=True)
+    points = sinks.read_back(spark, output).withColumn("day", F.col("day").cast("date"))
+    sinks.write_table(_audit(current_reports(spark, data_dir), points), output.rstrip("/") + "_audit")
+    return points.select(*POINT_COLUMNS)
 
 
 def aggregate_voyage_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,13 +61,18 @@ def aggregate_voyage_features(spark: SparkSession, data_dir: str, output: str |
     exchange on the track key. Written partitioned by day.
     """
     output = output or os.path.join(run_dir(spark, "voyage_features"), "features")
-    sinks.write_partitions(voyage_features(_points(spark, data_dir)), output, "day")
+    sinks.write_partitions(voyage_features(_points(spark, data_dir)), output, "day", whole=True)
     return sinks.read_back(spark, output).withColumn("day", F.col("day").cast("date")).select(*FEATURE_COLUMNS)
 
 
-def features_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Voyage features as a lazy plan, without writing."""
-    return voyage_features(_points(spark, data_dir))
+def features_frame(spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+    """Voyage features as a lazy plan, without writing; optionally only of days in a range, both ends included."""
+    reports = current_reports(spark, data_dir)
+    if first_day:
+        reports = reports.where(F.col("BaseDateTime") >= day_start(first_day))
+    if last_day:
+        reports = reports.where(F.col("BaseDateTime") < day_start(last_day + dt.timedelta(1)))
+    return voyage_features(voyage_points_balanced(reports))
 
 
 def clean_voyage_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +164,14 @@ def segmentation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both sides aggregate by day first; only the per-day rows are joined.
     """
-    reports = current_reports(spark, data_dir).withColumn("day", utc_day(F.col("BaseDateTime")))
+    reports = current_reports(spark, data_dir)
+    return _audit(reports, voyage_points_balanced(reports))
+
+
+def _audit(reports: DataFrame, points: DataFrame) -> DataFrame:
+    reports = reports.withColumn("day", utc_day(F.col("BaseDateTime")))
     before = reports.groupBy("day").agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("MMSI").alias("ships"))
-    after = voyage_points_balanced(reports.drop("day")).groupBy("day").agg(
+    after = points.groupBy("day").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct("MMSI").alias("kept_ships"),
         F.count_distinct("voyage_id").alias("voyages"),

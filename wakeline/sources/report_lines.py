@@ -24,16 +24,17 @@ from wakeline.sources.tables import REPORT_SCHEMA
 HEADER = ("MMSI,BaseDateTime,LAT,LON,SOG,COG,Heading,VesselName,IMO,CallSign,VesselType,Status,"
           "Length,Width,Draft,Cargo,TransceiverClass")
 FIELDS = HEADER.split(",")
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-QUOTED = r'"([^"]|"")*"'
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Possessive, so that a long quoted field takes no stack.
+QUOTED = r'"(?:[^"]++|"")*+"'
 
 PARSED_COLUMNS = ["line_id", "src_file"] + FIELDS
 _RAW_SCHEMA = ", ".join(f"`{f}` STRING" for f in FIELDS)
 
 
 def _clean(line: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^\ufeff", "")
+    return F.regexp_replace(F.regexp_replace(line, "\r\\z", ""), "^\ufeff", "")
 
 
 def _field_count(text: Column) -> Column:
@@ -57,8 +58,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.select("line_id", "src_file", "line_no", text.alias("_text"))
         .where((F.col("_text") != "") & (F.col("_text") != HEADER))
         .withColumn("_nfields", _field_count(F.col("_text")))
-        .withColumn("_raw", F.from_csv(F.col("_text"), _RAW_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}))
     )
+    # A generator, as Spark would otherwise parse the line again for each field.
+    fields = F.from_csv(F.col("_text"), _RAW_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    staged = staged.select("*", F.explode(F.array(fields)).alias("_raw"))
     raw = {f: F.col(f"_raw.{f}") for f in FIELDS}
     lat, lon = _number(raw["LAT"]), _number(raw["LON"])
     reason = (
@@ -89,14 +92,22 @@ def _typed(raw: dict[str, Column]) -> list[Column]:
     return out
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """All lines parsed once: ids, the 17 typed report columns, and the reason for rejecting a line or NULL."""
+    classified = classify_lines(lines)
+    return classified.select("line_id", "src_file", "line_no", *_typed({f: F.col(f"_raw.{f}") for f in FIELDS}), "reason")
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed reports, quarantine) from raw lines.
 
     Parsed rows carry ``line_id, src_file`` and the 17 typed report columns;
     the quarantine holds ``line_id, src_file, line_no, reason``.
     """
-    classified = classify_lines(lines)
-    raw = {f: F.col(f"_raw.{f}") for f in FIELDS}
-    good = classified.where(F.col("reason").isNull()).select("line_id", "src_file", *_typed(raw))
-    bad = classified.where(F.col("reason").isNotNull()).select("line_id", "src_file", "line_no", "reason")
+    return split_lines(typed_lines(lines))
+
+
+def split_lines(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    good = typed.where("reason is null").select(*PARSED_COLUMNS)
+    bad = typed.where("reason is not null").select("line_id", "src_file", "line_no", "reason")
     return good, bad

@@ -6,9 +6,10 @@ only what the plan needs (Parquet column pruning) and never infers types.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,20 +113,30 @@ def attach_current(reports: DataFrame, deliveries_df: DataFrame, max_broadcast:
     )
 
 
-def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows of each src_file's latest sending, with src_file and file_day."""
-    return attach_current(landed_reports(spark, data_dir), deliveries(spark, data_dir))
+def current_reports(
+    spark: SparkSession, data_dir: str, first_file_day: dt.date | None = None, last_file_day: dt.date | None = None
+) -> DataFrame:
+    """Report rows of each src_file's latest sending, with src_file and file_day.
 
-
-def with_day(df: DataFrame, ts: str = "BaseDateTime", name: str = "day") -> DataFrame:
-    """Add the UTC calendar day of ``ts``, independent of the session time zone."""
-    return df.withColumn(name, utc_day(F.col(ts)))
+    With both days given, only of files named for a day in that range. Their sendings
+    are picked first and become a filter of the scan.
+    """
+    reports, sendings = landed_reports(spark, data_dir), deliveries(spark, data_dir)
+    if first_file_day and last_file_day:
+        sendings = latest_deliveries(sendings).where(F.col("file_day").between(F.lit(first_file_day), F.lit(last_file_day)))
+        reports = of_sendings(reports, sendings)
+    return attach_current(reports, sendings)
 
 
 def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def day_start(day: dt.date) -> Column:
+    """The first instant of a UTC day, as a literal that filters can push to the scan."""
+    return F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400))
+
+
 def within_days(reports: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
     """Reports whose UTC day is one of ``days``.
 
@@ -138,19 +149,12 @@ def within_days(reports: DataFrame, days: DataFrame, day_col: str = "day") -> Da
     bounds = days.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
     if bounds["lo"] is None:
         return reports.limit(0)
-    lo = F.timestamp_seconds(F.lit(int(_epoch_day(bounds["lo"]) * 86400)))
-    hi = F.timestamp_seconds(F.lit(int((_epoch_day(bounds["hi"]) + 1) * 86400)))
+    lo, hi = day_start(bounds["lo"]), day_start(bounds["hi"] + dt.timedelta(1))
     ranged = reports.where((F.col("BaseDateTime") >= lo) & (F.col("BaseDateTime") < hi))
     picked = broadcast_if_small(days.select(F.col(day_col).alias("_day")).distinct(), 1_000_000)
     return ranged.join(picked, utc_day(F.col("BaseDateTime")) == F.col("_day"), "left_semi")
 
 
-def _epoch_day(d) -> int:
-    import datetime as _dt
-
-    return (d - _dt.date(1970, 1, 1)).days
-
-
 def day_table(spark: SparkSession, days: DataFrame, day_col: str = "day") -> DataFrame:
     """A DataFrame of days evaluated once into a literal table (one row per calendar day at most)."""
     values = sorted({r[0] for r in days.select(day_col).distinct().collect()})
