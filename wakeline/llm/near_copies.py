@@ -104,7 +104,7 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataF
 
 
 def _listed(classes: DataFrame) -> DataFrame:
-    """Inverted lists: (value, node, own), where own counts a class's unshared values."""
+    """Inverted lists: (value, node, own, n_shingles), where own counts a class's unshared values."""
     entries = classes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     held = F.least(F.col("n_shingles"), F.lit(SKETCH))
@@ -116,8 +116,8 @@ def _listed(classes: DataFrame) -> DataFrame:
         .withColumn("own", held - F.size("shared"))
         .withColumn("take", held - least + 1 - F.col("own"))
         .where("take > 0")
-        .select("node", "own", F.explode(F.slice("shared", 1, F.col("take").cast("int"))).alias("s"))
-        .select("s.value", "node", "own")
+        .select("node", "own", "n_shingles", F.explode(F.slice("shared", 1, F.col("take").cast("int"))).alias("s"))
+        .select("s.value", "node", "own", "n_shingles")
     )
 
 
@@ -150,16 +150,19 @@ def _links(lists: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         left = stored(_remaining(lists, links, allowed), "near-copy-lists")
         if left.isEmpty():
             return links
-        roots = left.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), "value")
-        by_pivot = left.where("not whole").join(roots, ["value", "pivot"]).where("root <> pivot_root")
-        few = left.where("whole").select("value", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        crossed = few.join(left.where("whole").select("value", "node", "root"), "value").where("a < node and root_a <> root")
+        # Sets of too different sizes cannot be alike, whatever they share.
+        alike = 100 * F.least("size_a", "n_shingles") >= SIMILARITY * F.greatest("size_a", "n_shingles")
+        roots = left.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("size_a"), "value")
+        by_pivot = left.where("not whole").join(roots, ["value", "pivot"]).where((F.col("root") != F.col("pivot_root")) & alike)
+        few = left.where("whole").select("value", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("size_a"))
+        crossed = few.join(left.where("whole").select("value", "node", "root", "n_shingles"), "value")
+        crossed = crossed.where((F.col("a") < F.col("node")) & (F.col("root_a") != F.col("root")) & alike)
         pairs = by_pivot.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).union(
             crossed.select("a", F.col("node").alias("b"))
         )
         found = _confirmed(pairs.distinct(), sketches, texts)
         links = stored(found if links is None else links.union(found), "near-copy-links")
-        lists = left.where("not whole and node <> pivot").select("value", "node", "own")
+        lists = left.where("not whole and node <> pivot").select("value", "node", "own", "n_shingles")
         allowed *= 4
 
 
