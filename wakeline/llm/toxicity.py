@@ -13,8 +13,8 @@ from wakeline.llm.instance_learning import fit, sentence_scores, text_scores, to
 from wakeline.llm.languages import held_out
 from wakeline.llm.word_hashing import slices
 
-#: About so many texts of each label are learned from, fewer if there are fewer.
-TEXTS_PER_LABEL = 4000
+#: About so many toxic and other texts are learned from, fewer if there are fewer.
+TOXIC_TEXTS, OTHER_TEXTS = 1000, 3000
 #: Longer texts (in characters) are scored, but not learned from.
 LONGEST_LEARNED = 20_000
 
@@ -31,7 +31,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
     counts = {r["_toxic"]: r["n"] for r in labels.groupBy("_toxic").agg(F.count("*").alias("n")).collect()}
     if not counts.get(1):
         return None
-    share = F.when(F.col("_toxic") == 1, TEXTS_PER_LABEL / counts[1]).otherwise(TEXTS_PER_LABEL / counts.get(0, 1))
+    share = F.when(F.col("_toxic") == 1, TOXIC_TEXTS / counts[1]).otherwise(OTHER_TEXTS / counts.get(0, 1))
     drawn = F.broadcast(labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000))
     short = docs.where(F.length("text") <= LONGEST_LEARNED).select(F.col("doc_id").cast("long"), "text")
     texts = short.join(drawn, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic").toPandas()
