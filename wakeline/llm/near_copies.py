@@ -6,20 +6,23 @@ connected component of links. The steps:
 
 1. Each set keeps the ``SKETCH`` smallest of its shingle hashes. Equal sets
    become one *class*, so copies are never compared with each other.
-2. Inverted lists of retained values find classes that overlap. Linked sketches
-   share at least ``MIN_SHARED`` of 64 values, so by pigeonhole they already
-   meet in the rarest ``64 - MIN_SHARED + 1`` values of each; only those are
-   listed, which keeps common passages out.
+2. Inverted lists of retained values find classes that overlap. Two linked
+   sketches share a least number of values that follows from the set sizes
+   (``_least_shared``), so by pigeonhole they already meet in the rarest values
+   of each; only those are listed, which keeps common passages out.
 3. In each list one pivot, the class with the fewest values of its own, is held
-   against the others: as many pairs as list entries. The sketch of the union
-   filters them and exact Jaccard similarity on whole texts decides.
+   against the others: as many pairs as list entries. A pair is made at the rarest
+   value that both have; if either sketch has too many still rarer ones, the pair
+   cannot be linked and is left out. The sketch of the union filters the rest and
+   exact Jaccard similarity on whole texts decides.
 4. A list whose classes are all connected by then is done. In the others only
    pairs from different components remain; they are taken pivot by pivot, and
    all at once as soon as they are few against the lists.
 
-Every pair that shares a listed value is thus either compared or already
-connected. A link is missed only if fewer than ``MIN_SHARED`` of the 64
-smallest union values are shared, below one in 10 million at similarity 0.75.
+Every pair that shares a listed value is thus either compared, ruled out or already
+connected. Sets that fit into their sketches miss no link; for larger ones the
+least number allows for chance so that about one in 5 million links at
+similarity 0.75 is missed, and fewer above it.
 """
 
 from __future__ import annotations
@@ -28,20 +31,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.components import connected_components
 from wakeline.llm.word_hashing import hash_shingles, hash_words, mix, slices
 from wakeline.llm.stored import one_of_each, stored
 
-SKETCH = 64
-MIN_SHARED = 28
+SKETCH = 128
 SIMILARITY = 75  # per cent
-#: Sets up to this size have linked partners that fit into a sketch whole.
-WHOLE = SKETCH * SIMILARITY // 100
-#: An estimate of 64 union values is this far below 0.75 once in 10 million links.
-LEAST_ESTIMATE = MIN_SHARED / SKETCH
+#: Standard deviations that a count of shared values may fall short by chance.
+DEVIATIONS = 5.5
 #: Remaining pairs are taken at once when there are at most so many per list entry.
 PAIRS_PER_ENTRY = 2
 
@@ -89,26 +89,59 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
+def _shortfall(size: Column, share: Column | float = SIMILARITY / 100) -> Column:
+    """How far the sketch of a set of ``size`` may fall short of the expected ``share`` of common values."""
+    spread = SKETCH * share * (1 - share) * (1 - (SKETCH - 1) / size)
+    return F.when(size <= SKETCH, 0.0).otherwise(DEVIATIONS * F.sqrt(spread))
+
+
+def _least_shared(size_a: Column, size_b: Column) -> Column:
+    """Values that the sketches of two linked sets share at least.
+
+    Of the two sketches, take the one that ends at the smaller hash: its values
+    that lie in both sets are also in the other sketch.
+    """
+    both = SIMILARITY / (100 + SIMILARITY) * (size_a + size_b)
+    return F.least(*(F.least(F.lit(SKETCH), n) * both / n - _shortfall(n, F.least(both / n, F.lit(1.0))) for n in (size_a, size_b)))
+
+
+def _may_link(size_a: Column, rarer_a: Column, size_b: Column, rarer_b: Column) -> Column:
+    """False for classes that differ too much in size or cannot share enough values.
+
+    ``rarer`` counts the values of a sketch that come before the first shared one.
+    """
+    alike = 100 * F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b)
+    open_to_others = F.least(*(F.least(F.lit(SKETCH), n) - rarer for n, rarer in ((size_a, rarer_a), (size_b, rarer_b))))
+    return alike & (open_to_others >= _least_shared(size_a, size_b) - 1e-6)
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are linked: first by union sketch, then exactly."""
 
     def with_side(frame: DataFrame, side: str, table: DataFrame, value: str) -> DataFrame:
         return frame.join(table.select(F.col("node").alias(side), F.col(value).alias(f"{value}_{side}")), side)
 
-    both = with_side(with_side(pairs, "a", sketches, "sketch"), "b", sketches, "sketch")
+    # The upper half of each value keeps the order and is enough to compare two sketches.
+    short = sketches.select("node", F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int")).alias("sketch"))
+    both = with_side(with_side(pairs, "a", short, "sketch"), "b", short, "sketch")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    likely = both.where(shared >= LEAST_ESTIMATE * F.size(union)).select("a", "b")
+    cut = F.when(F.size(union) < SKETCH, 0.0).otherwise(_shortfall(F.lit(float("inf"))))
+    likely = both.where(shared >= F.size(union) * SIMILARITY / 100 - cut).select("a", "b")
     full = with_side(with_side(likely, "a", texts, "text"), "b", texts, "text")
     return full.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long")
 
 
 def _listed(classes: DataFrame) -> DataFrame:
-    """Inverted lists: (value, node, own, n_shingles), where own counts a class's unshared values."""
+    """Inverted lists: (value, node, own, rarer, n_shingles).
+
+    ``own`` counts the values of a class that no other has, ``rarer`` those that fewer classes have than this one.
+    """
     entries = classes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     held = F.least(F.col("n_shingles"), F.lit(SKETCH))
-    least = F.when(F.col("n_shingles") <= WHOLE, F.ceil(held * SIMILARITY / 100)).otherwise(MIN_SHARED)
+    # The least over all sizes that a linked set can have.
+    least = F.ceil(held * SIMILARITY / 100 - _shortfall(F.col("n_shingles") * 100 / SIMILARITY) - 1e-6)
     return (
         entries.join(common, "value")
         .groupBy("node", "n_shingles")
@@ -116,13 +149,13 @@ def _listed(classes: DataFrame) -> DataFrame:
         .withColumn("own", held - F.size("shared"))
         .withColumn("take", held - least + 1 - F.col("own"))
         .where("take > 0")
-        .select("node", "own", "n_shingles", F.explode(F.slice("shared", 1, F.col("take").cast("int"))).alias("s"))
-        .select("s.value", "node", "own", "n_shingles")
+        .select("node", "own", "n_shingles", F.posexplode(F.slice("shared", 1, F.col("take").cast("int"))).alias("at", "s"))
+        .select("s.value", "node", "own", (F.col("own") + F.col("at")).alias("rarer"), "n_shingles")
     )
 
 
 def _remaining(lists: DataFrame, links: DataFrame | None, allowed: int) -> DataFrame:
-    """Entries of the lists that still join several components, with the list's pivot.
+    """Entries of the lists that still join several components, with the list's pivot and its largest component, ``main``.
 
     ``whole`` marks lists whose open pairs number at most ``allowed`` per entry.
     """
@@ -136,9 +169,9 @@ def _remaining(lists: DataFrame, links: DataFrame | None, allowed: int) -> DataF
     )
     open_lists = (
         per_root.groupBy("value")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("sq"), F.count("*").alias("roots"), F.min("first").alias("pivot"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("sq"), F.count("*").alias("roots"), F.min("first").alias("pivot"), F.max(F.struct("n", "root")).alias("main"))
         .where("roots > 1")
-        .select("value", F.col("pivot.node").alias("pivot"), (F.col("n") * F.col("n") - F.col("sq") <= 2 * allowed * F.col("n")).alias("whole"))
+        .select("value", F.col("pivot.node").alias("pivot"), F.col("main.root").alias("main"), (F.col("n") * F.col("n") - F.col("sq") <= 2 * allowed * F.col("n")).alias("whole"))
     )
     return rooted.join(open_lists, "value")
 
@@ -150,19 +183,19 @@ def _links(lists: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         left = stored(_remaining(lists, links, allowed), "near-copy-lists")
         if left.isEmpty():
             return links
-        # Sets of too different sizes cannot be alike, whatever they share.
-        alike = 100 * F.least("size_a", "n_shingles") >= SIMILARITY * F.greatest("size_a", "n_shingles")
-        roots = left.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("size_a"), "value")
+        alike = _may_link(F.col("size_a"), F.col("rarer_a"), F.col("n_shingles"), F.col("rarer"))
+        roots = left.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("n_shingles").alias("size_a"), F.col("rarer").alias("rarer_a"), "value")
         by_pivot = left.where("not whole").join(roots, ["value", "pivot"]).where((F.col("root") != F.col("pivot_root")) & alike)
-        few = left.where("whole").select("value", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("size_a"))
-        crossed = few.join(left.where("whole").select("value", "node", "root", "n_shingles"), "value")
-        crossed = crossed.where((F.col("a") < F.col("node")) & (F.col("root_a") != F.col("root")) & alike)
+        # One side of each open pair lies outside the largest component; pairs inside it are never made.
+        few = left.where("whole and root <> main").select("value", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("size_a"), F.col("rarer").alias("rarer_a"))
+        crossed = few.join(left.where("whole").select("value", "node", "root", "n_shingles", "rarer", "main"), "value")
+        crossed = crossed.where((F.col("root_a") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("node"))) & alike)
         pairs = by_pivot.select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).union(
-            crossed.select("a", F.col("node").alias("b"))
+            crossed.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         )
         found = _confirmed(pairs.distinct(), sketches, texts)
         links = stored(found if links is None else links.union(found), "near-copy-links")
-        lists = left.where("not whole and node <> pivot").select("value", "node", "own", "n_shingles")
+        lists = left.where("not whole and node <> pivot").select("value", "node", "own", "rarer", "n_shingles")
         allowed *= 4
 
 
