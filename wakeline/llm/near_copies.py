@@ -196,7 +196,7 @@ def _links(lists: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame
         found = _confirmed(pairs.distinct(), sketches, texts)
         links = stored(found if links is None else links.union(found), "near-copy-links")
         lists = left.where("not whole and node <> pivot").select("value", "node", "own", "rarer", "n_shingles")
-        allowed *= 4
+        allowed *= 64
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
