@@ -39,6 +39,7 @@ PAIRS = [
     (profiles.delivery_row_check, profiles_sql.DELIVERY_ROW_CHECK_SQL),
     (profiles.sentinel_value_counts, profiles_sql.SENTINEL_VALUE_COUNTS_SQL),
     (profiles.ships_changing_identity, profiles_sql.SHIPS_CHANGING_IDENTITY_SQL),
+    (profiles.voyage_gap_profile, profiles_sql.VOYAGE_GAP_PROFILE_SQL),
     (training.scan_days, training_sql.SCAN_DAYS_SQL),
     (training.consolidate_report_days, profiles_sql.CONSOLIDATE_REPORT_DAYS_SQL),
     (training.consolidate_voyage_month, training_sql.CONSOLIDATE_VOYAGE_MONTH_SQL),

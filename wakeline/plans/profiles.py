@@ -182,3 +182,28 @@ def _write(df: DataFrame, output: str, name: str) -> str:
     path = os.path.join(output, name)
     sinks.write_table(df, path)
     return path
+
+
+def voyage_gap_profile(spark: SparkSession, data_dir: str, window: int = 2600) -> DataFrame:
+    """How long ships of each type stay silent within a day, in seconds, to tune the stop window.
+
+    Reports are first reduced to the distinct seconds of a track, so a track has at most
+    86,400 rows to order, and silences to a count per type and length; quantiles are exact.
+    """
+    reports = current_reports(spark, data_dir).where("MMSI is not null and BaseDateTime is not null")
+    seconds = reports.groupBy("MMSI", F.unix_seconds("BaseDateTime").alias("sec")).agg(F.min("VesselType").alias("VesselType"))
+    track = Window.partitionBy("MMSI", F.floor(F.col("sec") / 86_400)).orderBy("sec")
+    gaps = seconds.select("VesselType", (F.lead("sec").over(track) - F.col("sec")).alias("gap")).where("gap is not null")
+    lengths = gaps.groupBy("VesselType", "gap").agg(F.count("*").alias("n"))
+    of_type = Window.partitionBy("VesselType")
+    ranked = lengths.withColumn("upto", F.sum("n").over(of_type.orderBy("gap"))).withColumn("total", F.sum("n").over(of_type))
+    profile = ranked.groupBy("VesselType").agg(
+        F.sum("n").alias("silences"),
+        *(F.min(F.when(100 * F.col("upto") >= q * F.col("total"), F.col("gap"))).alias(f"p{q}") for q in (50, 90, 99)),
+        F.max("gap").alias("longest"),
+        F.sum(F.when(F.col("gap") >= window, F.col("n")).otherwise(0)).alias("over_window"),
+    )
+    types = read_table(spark, data_dir, "vessel_types").select(F.col("type_code").alias("VesselType"), "type_name")
+    return profile.join(types, "VesselType", "left").select(
+        "VesselType", "type_name", "silences", "p50", "p90", "p99", "longest", "over_window"
+    )

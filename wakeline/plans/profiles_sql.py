@@ -119,3 +119,20 @@ SHIPS_CHANGING_IDENTITY_SQL = f"""WITH {CURRENT_REPORTS}
 SELECT MMSI, count(DISTINCT VesselName) AS names, count(DISTINCT VesselType) AS types,
        min(BaseDateTime) AS first_time, max(BaseDateTime) AS last_time
 FROM cur GROUP BY MMSI HAVING count(DISTINCT VesselName) >= 2 OR count(DISTINCT VesselType) >= 2"""
+
+VOYAGE_GAP_PROFILE_SQL = f"""WITH {CURRENT_REPORTS},
+seconds AS (
+  SELECT MMSI, CAST(floor(epoch(BaseDateTime)) AS BIGINT) AS sec, min(VesselType) AS VesselType
+  FROM cur WHERE MMSI IS NOT NULL AND BaseDateTime IS NOT NULL GROUP BY 1, 2),
+gaps AS (
+  SELECT VesselType, lead(sec) OVER (PARTITION BY MMSI, sec // 86400 ORDER BY sec) - sec AS gap FROM seconds),
+ranked AS (
+  SELECT VesselType, gap, row_number() OVER (PARTITION BY VesselType ORDER BY gap) AS place,
+         count(*) OVER (PARTITION BY VesselType) AS total
+  FROM gaps WHERE gap IS NOT NULL)
+SELECT r.VesselType, t.type_name, count(*) AS silences,
+       min(CASE WHEN 100 * place >= 50 * total THEN gap END) AS p50,
+       min(CASE WHEN 100 * place >= 90 * total THEN gap END) AS p90,
+       min(CASE WHEN 100 * place >= 99 * total THEN gap END) AS p99,
+       max(gap) AS longest, count(CASE WHEN gap >= 2600 THEN 1 END) AS over_window
+FROM ranked r LEFT JOIN vessel_types t ON t.type_code = r.VesselType GROUP BY 1, 2"""
