@@ -13,6 +13,7 @@ PAIRS = [
     (voyages.clean_voyage_features, voyages_sql.CLEAN_VOYAGE_FEATURES_SQL),
     (voyages.circular_voyage_features_query, voyages_sql.CIRCULAR_VOYAGE_FEATURES_SQL),
     (voyages.leg_measures, voyages_sql.LEG_MEASURES_SQL),
+    (voyages.long_stops, voyages_sql.LONG_STOPS_SQL),
     (voyages.leg_distance_wrapped, voyages_sql.LEG_DISTANCE_WRAPPED_SQL),
     (voyages.segment_voyages, voyages_sql.SEGMENT_VOYAGES_SQL),
     (voyages.short_voyages, voyages_sql.SHORT_VOYAGES_SQL),

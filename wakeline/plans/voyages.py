@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
@@ -94,6 +94,26 @@ def leg_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def long_stops(spark: SparkSession, data_dir: str, least_sec: int = 2600) -> DataFrame:
+    """Where and when ships lay still for at least ``least_sec`` seconds, for maps of berths and anchorages.
+
+    A stop is a longest unbroken run of legs at 1 knot or less. Legs without duration are
+    ignored, which leaves a daily track at most one leg per second to order.
+    """
+    legs = leg_measures(spark, data_dir).where("delta_sec > 0")
+    still = F.coalesce(F.col("speed_knots") <= 1, F.lit(False))
+    moves = F.sum((~still).cast("int")).over(Window.partitionBy("MMSI", "day").orderBy("BaseDateTime"))
+    runs = legs.withColumn("still", still).withColumn("moves_before", moves).where("still")
+    stops = runs.groupBy("MMSI", "day", "moves_before").agg(
+        F.min("BaseDateTime").alias("start_time"),
+        F.max("next_time").alias("end_time"),
+        F.sum("delta_sec").alias("stopped_sec"),
+        F.avg("LAT").alias("LAT"),
+        F.avg("LON").alias("LON"),
+    )
+    return stops.where(F.col("stopped_sec") >= least_sec).drop("moves_before")
+
+
 def leg_distance_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leg distance and speed taking the short way across the 180 degree meridian."""
     params = seg.SegmentationParams(wrap_longitude=True)

@@ -147,6 +147,15 @@ WHERE isfinite(LAT) AND isfinite(LON) AND isfinite(SOG) AND isfinite(Heading)
 LEG_MEASURES_SQL = segmented_ctes() + """
 SELECT MMSI, BaseDateTime, day, LAT, LON, next_time, next_LAT, next_LON, delta_sec, dist, speed_knots FROM legs"""
 
+LONG_STOPS_SQL = segmented_ctes() + """,
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY MMSI, day ORDER BY BaseDateTime)
+          - row_number() OVER (PARTITION BY MMSI, day, coalesce(speed_knots <= 1, FALSE) ORDER BY BaseDateTime) AS run
+  FROM legs WHERE delta_sec > 0)
+SELECT MMSI, day, min(BaseDateTime) AS start_time, max(next_time) AS end_time,
+       CAST(sum(delta_sec) AS BIGINT) AS stopped_sec, avg(LAT) AS LAT, avg(LON) AS LON
+FROM runs WHERE speed_knots <= 1 GROUP BY MMSI, day, run HAVING sum(delta_sec) >= 2600"""
+
 LEG_DISTANCE_WRAPPED_SQL = segmented_ctes(wrap=True) + """
 SELECT MMSI, BaseDateTime, day, delta_sec, dist, speed_knots FROM legs"""
 
