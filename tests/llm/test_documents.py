@@ -135,6 +135,17 @@ def test_cutoffs_reject_bad_texts_only(spark):
     assert kept[False, True] == 0 and kept[True, False] <= 0.02 * 4800
 
 
+def test_cutoffs_are_found_with_few_labels(spark):
+    """Two kinds of bad texts, made up for the test, in a language with 300 good labels and in texts without one."""
+    rng = random.Random(2)
+    bad = [lambda text: text.replace(" ", "### "), lambda text: " ".join(w * 6 for w in text.split())]
+    texts = [(i, "de" if i % 2 else None, _prose(rng, 60)) for i in range(660)]
+    docs = spark.createDataFrame([(i, lang, bad[i // 22 % 2](t) if i % 22 < 2 else t) for i, lang, t in texts], "doc_id long, lang string, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 22 > 1).cast("int").alias("quality"))
+    kept = Counter((r.doc_id % 22 > 1, r.kept) for r in apply_rules(docs, labels).collect())
+    assert kept[False, True] == 0 and kept[True, False] <= 0.02 * 600
+
+
 def test_binomial_tail(spark):
     from math import comb
 

@@ -1,12 +1,11 @@
 """Quality rules whose cutoffs are chosen so that few good documents are rejected.
 
-Each rule rejects texts with too much of something. Its cutoff comes from
-labelled documents of the same language: of all levels, only those are allowed at
-which an exact binomial test shows that at most a stated share of good documents
-would go. The allowed share is divided among the rules, the error probability
-among rules and languages. Within a rule higher levels reject subsets of what
-lower ones reject, so all levels above a proven one are proven as well and no
-further correction is needed.
+Each rule rejects texts with too much of something. For each language the cutoffs
+of all rules are lowered together along one path, from mild to strict. An exact
+binomial test on labelled documents shows how far along it at most a stated share
+of good documents goes. Stricter sets of cutoffs reject all that milder ones do, and
+the path is laid out without the documents it is tested on, so the whole share
+serves all rules at once and only the error probability is divided, among languages.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 FALSE_REJECTIONS = 0.02
 ERROR = 0.05
 LEVELS = 50
+#: One in so many good documents helps to lay out the path instead of testing it.
+GUIDES = 10
 #: Terms of a binomial tail that are added up one by one; the rest is bounded from above.
 TERMS = 1000
 
@@ -124,34 +125,67 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(added["sum"] + rest)
 
 
+def _path(profiles: DataFrame) -> DataFrame:
+    """(stratum, path): when each cutoff comes into force, as structs of rule, level and step.
+
+    A cutoff comes early if it catches a large share of the bad documents and a small
+    one of the guides, and a little earlier the milder it is.
+    """
+    levels = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("level")) for name in rule_levels()]))
+    counts = profiles.select("stratum", "guides", "bad", levels.alias("at")).groupBy("stratum", "at.rule", "at.level")
+    rule = Window.partitionBy("stratum", "rule")
+
+    def share(part: str) -> Column:
+        return F.sum(part).over(rule.orderBy(F.desc("level"))) / F.greatest(F.sum(part).over(rule), F.lit(1))
+
+    shares = counts.agg(F.sum("guides").alias("guides"), F.sum("bad").alias("bad"))
+    shares = shares.select("stratum", "rule", "level", share("guides").alias("guides"), share("bad").alias("caught"))
+    step = F.col("guides") / F.col("caught") + (LEVELS - F.col("level")) / 1000
+    useful = shares.where("level > 0 and caught > 0").select("stratum", F.struct("rule", "level", step.alias("step")).alias("cutoff"))
+    return useful.groupBy("stratum").agg(F.collect_list("cutoff").alias("path"))
+
+
 def proven_cutoffs(measured: DataFrame, labels: DataFrame, allowed: float = FALSE_REJECTIONS, error: float = ERROR) -> DataFrame:
     """(stratum, rule, cutoff): levels from which texts of a stratum are rejected.
 
     ``measured`` has doc_id, stratum and the columns of ``text_measures``, ``labels``
-    has doc_id and quality (1 good, 0 bad). Of the levels that keep the promise, the
-    one that rejects most bad documents is taken, the highest such. A rule without a
-    useful level has no row.
+    has doc_id and quality (1 good, 0 bad). Of the steps of the path that keep the
+    promise, the one that rejects most bad documents is taken, the mildest such. A rule
+    without a useful level has no row. Guides are unlabelled documents and a part of
+    the good ones.
     """
     rules = rule_levels()
     held = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), F.col("quality").alias("_quality"))
-    levels = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), level.alias("level")) for name, level in rules.items()]))
-    counts = (
-        measured.join(held, F.col("doc_id") == F.col("_id"))
-        .select("stratum", "_quality", levels.alias("at"))
-        .groupBy("stratum", "at.rule", "at.level")
-        .agg(F.count_if(F.col("_quality") == 1).alias("good"), F.count_if(F.col("_quality") == 0).alias("bad"))
+    good = F.col("_quality") == 1
+    guide = F.col("_quality").isNull() | (good & (F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)) == 0))
+    # The stratum is held in a struct, so that null meets null in the joins.
+    profiles = (
+        measured.join(held, F.col("doc_id") == F.col("_id"), "left")
+        .groupBy(F.struct("stratum").alias("stratum"), *[level.alias(name) for name, level in rules.items()])
+        .agg(F.count_if(guide).alias("guides"), F.count_if(good & ~guide).alias("good"), F.count_if(F.col("_quality") == 0).alias("bad"))
     )
-    counts = stored(counts, "rule-levels")
-    tests = max(1, counts.select("stratum").distinct().count()) * len(rules)
-    rule = Window.partitionBy("stratum", "rule")
-    upwards = rule.orderBy(F.desc("level"))
-    summed = counts.select(
-        "stratum", "rule", "level",
-        F.sum("good").over(rule).alias("all_good"), F.sum("good").over(upwards).alias("lost"), F.sum("bad").over(upwards).alias("caught"),
+    profiles = stored(profiles, "rule-levels")
+    tests = max(1, profiles.where("good > 0").select("stratum").distinct().count())
+    paths = stored(_path(profiles), "rule-paths")
+
+    def reached(cutoff: Column) -> Column:
+        """Whether a document has the cutoff's level on its rule."""
+        return F.create_map(*[x for name in rules for x in (F.lit(name), F.col(name))])[cutoff["rule"]] >= cutoff["level"]
+
+    # The step at which a document goes is the first at which one of its levels is cut.
+    goes = F.array_min(F.transform(F.filter("path", reached), lambda cutoff: cutoff["step"]))
+    steps = profiles.where("good + bad > 0").join(paths, "stratum").groupBy("stratum", goes.alias("step"))
+    steps = steps.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    upto = Window.partitionBy("stratum").orderBy(F.asc_nulls_last("step"))
+    summed = steps.select(
+        "stratum", "step", F.sum("good").over(Window.partitionBy("stratum")).alias("all_good"),
+        F.sum("good").over(upto).alias("lost"), F.sum("bad").over(upto).alias("caught"),
     )
-    chance = binomial_tail(F.col("lost"), F.col("all_good"), F.lit(allowed / len(rules)))
-    proven = summed.where((F.col("all_good") > 0) & (F.col("caught") > 0) & (F.col("level") > 0) & (chance <= error / tests))
-    return proven.groupBy("stratum", "rule").agg(F.max_by("level", F.struct("caught", "level")).alias("cutoff"))
+    chance = binomial_tail(F.col("lost"), F.col("all_good"), F.lit(allowed))
+    proven = summed.where((F.col("all_good") > 0) & (F.col("caught") > 0) & F.col("step").isNotNull() & (chance <= error / tests))
+    last = proven.groupBy("stratum").agg(F.max_by("step", F.struct("caught", -F.col("step"))).alias("last"))
+    cutoffs = paths.join(last, "stratum").select("stratum", "last", F.explode("path").alias("at")).where("at.step <= last")
+    return cutoffs.groupBy("stratum.stratum", "at.rule").agg(F.min("at.level").alias("cutoff"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
