@@ -195,3 +195,23 @@ def test_perplexity_tells_bad_texts(corpus):
     judged = judge_quality(docs, labels.where("quality = 1")).join(labels, "doc_id")
     share = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert share[1] > 0.98 and share[0] < 0.2
+
+
+def test_perplexity_knows_word_order_and_capitals(spark):
+    """Texts of a made-up language in which each word has few successors, and the same words in any order or in capitals."""
+    rng = random.Random(4)
+    words = sorted({_prose(rng, 1).strip(".") for _ in range(300)})
+    follow = {w: rng.sample(words, 2) for w in words}
+    texts = []
+    for i in range(300):
+        text = [rng.choice(words)]
+        while len(text) < 150:
+            text.append(rng.choice(follow[text[-1]]))
+        if i % 10 == 0:
+            rng.shuffle(text)
+        texts.append((i, "xx", " ".join(w.upper() if i % 10 == 1 and k % 3 == 0 else w for k, w in enumerate(text))))
+    docs = spark.createDataFrame(texts, "doc_id long, lang string, text string")
+    found = defaultdict(list)
+    for r in judge_quality(docs, docs.where("doc_id % 10 > 1 and doc_id < 200")).collect():
+        found[min(r.doc_id % 10, 2)].append(r.perplexity)
+    assert min(found[0] + found[1]) > 1.3 * max(found[2])
