@@ -18,6 +18,7 @@ from wakeline.llm.near_copies import near_copy_groups, without_near_copies
 from wakeline.llm.packing import packed_documents
 from wakeline.llm.perplexity import judge_quality
 from wakeline.llm.text_rules import apply_rules, binomial_tail
+from wakeline.llm.tokens import WordEncoder, tokenizer_json
 from wakeline.llm.toxicity import score_texts, toxic_sentences, train as train_toxicity
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -113,6 +114,19 @@ def test_packing_round_trip(docs, rows):
         assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 2048
 
 
+def test_added_tokens_in_texts():
+    """Texts made up for the test that hold the tokenizer's own marks."""
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_json()
+    marks = ["<|endoftext|>", "<|startoftext|>"]
+    texts = [f.format(m) for m in [*marks, *map(str.upper, marks)] for f in ("{}", "one {} two", "One{}two, Three", "a.{}{{b\nc", "{0}{0}", "x")]
+    data = [t.encode() for t in texts]
+    ids, ends = WordEncoder(definition).encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    want = [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == want
+
+
 def test_text_rules(spark, docs, rows):
     got = {r.doc_id: r for r in apply_rules(docs, spark.createDataFrame([], "doc_id long, quality int")).collect()}
     for i, text, *_ in rows:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -12,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.word_hashing import NO_LETTER, hash_words, slices
+from wakeline.llm.word_hashing import NO_LETTER, SPACE, hash_words, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
@@ -34,7 +36,10 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that drop white space and separate words from punctuation after
-    them, so that no token reaches over either place.
+    them, so that no token reaches over either place. Added tokens, such as the one
+    for the end of a text, are the exception: they may mix letters and signs, and
+    capitals count in them. What holds one is encoded whole, from white space to
+    white space.
     """
 
     def __init__(self, definition: str):
@@ -43,6 +48,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.fold = '"Lowercase"' in definition
+        added = [re.escape(token["content"].encode()) for token in json.loads(definition).get("added_tokens") or []]
+        self.added = re.compile(b"|".join(added), re.IGNORECASE) if added else None
         self.forget()
 
     def forget(self) -> None:
@@ -50,11 +57,23 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _whole(self, data: np.ndarray) -> np.ndarray:
+        """Marks the bytes between white space that hold an added token, in any case."""
+        found = [match.start() for match in self.added.finditer(data)] if self.added else []
+        if not found:
+            return np.zeros(len(data), bool)
+        run = np.cumsum(SPACE[data])
+        return np.isin(run, run[found])
+
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of consecutive texts, each followed by the end-of-text id, and their boundaries."""
         after = np.zeros(len(data), bool)
         after[1:] = ASCII_LETTER[data[:-1]] & NO_LETTER[data[1:]]
+        whole = self._whole(data)
+        after &= ~whole
         words = hash_words(data, bounds, fold=self.fold, parts=after)
+        if whole.any():
+            words.hashes = np.where(whole[words.starts], hash_words(data, bounds, fold=False, parts=after).hashes, words.hashes)
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.place) > KNOWN_WORDS:
             self.forget()
