@@ -23,7 +23,7 @@ from wakeline.llm.stored import stored
 from wakeline.llm.word_hashing import hash_words, mix, slices
 
 #: Text that a task takes at once, and that one route holds on average.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 LEAST = 30
 #: A longer phrase takes the place of a part of it if it makes up this share of the part's occurrences.
 COVERED_PERCENT = 80
