@@ -23,7 +23,7 @@ from wakeline.llm.tokens import tokenizer_json
 from wakeline.llm.word_hashing import slices
 
 #: Distinct words whose ids a task keeps at hand; it starts afresh beyond.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 #: From this character on, Unicode versions differ in what counts as a letter or its lower case.
 UNSETTLED = "԰"
 
@@ -35,6 +35,11 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+def vocabulary(content: dict) -> dict[str, int]:
+    """Ids by token, added tokens included."""
+    return content["model"]["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
+
+
 class BytePairs:
     """Encodes words by the vocabulary, merges and split pattern of a tokenizer file.
 
@@ -48,8 +53,7 @@ class BytePairs:
         self.rules = Tokenizer.from_str(definition)
         content = json.loads(definition)
         model, suffix = content["model"], content["model"]["end_of_word_suffix"]
-        ids = model["vocab"] | {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.tokens = pa.array(sorted(ids, key=ids.get), pa.large_string())
+        ids = vocabulary(content)
         added = sorted((t["content"] for t in content["added_tokens"]), key=len, reverse=True)
         self.added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.ids = ids
@@ -124,6 +128,12 @@ def byte_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
+@lru_cache(maxsize=1)
+def tokens_by_id(definition: str) -> pa.Array:
+    ids = vocabulary(json.loads(definition))
+    return pa.array(sorted(ids, key=ids.get), pa.large_string())
+
+
 def token_ids(text: Column, definition: str) -> Column:
     """The ids of each text as an array, special tokens in it included and none added."""
 
@@ -145,7 +155,7 @@ def decoded(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = byte_pairs(definition).tokens
+        tokens = tokens_by_id(definition)
         for lists in batches:
             lists = pc.fill_null(lists, pa.scalar([], lists.type))
             flat = tokens.take(lists.flatten())
