@@ -24,6 +24,9 @@ from wakeline.llm.word_hashing import slices
 
 #: Distinct words whose ids a task keeps at hand; it starts afresh beyond.
 KNOWN_WORDS = 300_000
+#: New words that are encoded together, and ids that are decoded together.
+WORDS_AT_ONCE = 50_000
+IDS_AT_ONCE = 500_000
 #: From this character on, Unicode versions differ in what counts as a letter or its lower case.
 UNSETTLED = "԰"
 
@@ -108,8 +111,9 @@ class BytePairs:
         names = words.dictionary.to_pylist()
         if len(self.place) > KNOWN_WORDS:
             self.forget()
-        if new := [name for name in names if name not in self.place]:
-            self.learn(new)
+        new = [name for name in names if name not in self.place]
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[i : i + WORDS_AT_ONCE])
         place = np.array([self.place[name] for name in names], np.int64)[words.indices.to_numpy()]
         flat, ends = gathered(self.flat, self.ends, place)
         return flat, ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
@@ -158,9 +162,15 @@ def decoded(ids: Column, definition: str) -> Column:
         tokens = tokens_by_id(definition)
         for lists in batches:
             lists = pc.fill_null(lists, pa.scalar([], lists.type))
-            flat = tokens.take(lists.flatten())
             ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            yield pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), pa.scalar(" ", flat.type)).cast(pa.string())
+            texts, row = [pa.array([], pa.string())], 0
+            while row < len(lists):
+                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS_AT_ONCE, "right")) - 1)
+                named = tokens.take(lists.slice(row, stop - row).flatten())
+                own = pa.ListArray.from_arrays(pa.array(ends[row : stop + 1] - ends[row], pa.int32()), named)
+                texts.append(pc.binary_join(own, pa.scalar(" ", named.type)).cast(pa.string()))
+                row = stop
+            yield pa.concat_arrays(texts)
 
     return decode(ids)
 
