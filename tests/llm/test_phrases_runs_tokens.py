@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wakeline.llm.byte_pairs import decoded, token_ids
+from wakeline.llm.byte_pairs import decoded, tokenized
 from wakeline.llm.phrase_sort import counts_by_depth
 from wakeline.llm.phrases import collocations
 from wakeline.llm.tokens import tokenizer_json
@@ -122,9 +122,9 @@ def test_ids_and_texts_equal_those_of_the_tokenizer(spark):
     for _ in range(1500):
         texts.append("".join(rng.choice(odd) if rng.random() < 0.4 else chr(rng.choice([rng.randint(32, 126), rng.randint(160, 0xD7FF)])) for _ in range(rng.randint(1, 12))))
     docs = _docs(spark, [(text, "en") for text in texts + texts[:9]])
-    coded = docs.select("text", token_ids(F.col("text"), definition).alias("ids"))
-    for row in coded.withColumn("back", decoded(F.col("ids"), definition)).collect():
+    coded = tokenized(docs, definition)
+    for row in coded.withColumn("back", decoded(F.col("ids"), definition)).join(docs, "doc_id").collect():
         ids = whole.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == ids
-        assert row["back"] == whole.decode(ids, skip_special_tokens=False)
-    assert coded.limit(0).count() == 0
+        assert row["back"] == row["decoded"] == whole.decode(ids, skip_special_tokens=False)
+    assert tokenized(_docs(spark, []), definition).count() == 0

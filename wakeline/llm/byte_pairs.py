@@ -1,7 +1,7 @@
 """Byte pair encoding of whole texts with a saved tokenizer, and decoding.
 
-``token_ids`` and ``decoded`` make columns from columns, so other columns of a table do
-not matter. Null counts as an empty text, which has no ids. Equal texts get equal ids.
+Null counts as an empty text, which has no ids. Equal texts get equal ids, repeated rows
+one result each, and only doc_id and text are read. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from wakeline.llm.word_hashing import slices
 
 #: Distinct words whose ids a task keeps at hand; it starts afresh beyond.
 KNOWN_WORDS = 300_000
-#: New words that are encoded together, and ids that are decoded together.
+#: New words that are encoded together.
 WORDS_AT_ONCE = 50_000
-IDS_AT_ONCE = 500_000
 #: From this character on, Unicode versions differ in what counts as a letter or its lower case.
 UNSETTLED = "԰"
 
@@ -138,51 +137,51 @@ def tokens_by_id(definition: str) -> pa.Array:
     return pa.array(sorted(ids, key=ids.get), pa.large_string())
 
 
-def token_ids(text: Column, definition: str) -> Column:
-    """The ids of each text as an array, special tokens in it included and none added."""
+def joined_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The tokens of each list of ids as one text, joined by spaces."""
+    lists = pc.fill_null(lists, pa.scalar([], lists.type))
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+    named = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(lists.flatten()))
+    return pc.binary_join(named, pa.scalar(" ", tokens.type)).cast(pa.string())
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = []
-            texts = pc.fill_null(texts.cast(pa.large_string()), "")
-            for start, _, bounds in slices(texts):
-                flat, ends = byte_pairs(definition).encode(texts.slice(start, len(bounds) - 1))
-                found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32())))
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
 
-    return encode(text)
+def tokenized(docs: DataFrame, definition: str) -> DataFrame:
+    """doc_id, the ids of its text as an array, and the text that they decode to.
+
+    Special tokens in a text count and none are added. Decoding gives the tokens joined
+    by spaces, as a tokenizer without a decoder of its own does.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = tokens_by_id(definition)
+        for batch in batches:
+            texts = batch.column(1)
+            for row, _, bounds in slices(texts):
+                some = pc.fill_null(texts.slice(row, len(bounds) - 1).cast(pa.large_string()), "")
+                flat, ends = byte_pairs(definition).encode(some)
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(some)), ids, joined_tokens(ids, tokens)], ["doc_id", "ids", "decoded"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
 def decoded(ids: Column, definition: str) -> Column:
-    """The tokens of each array of ids as one text, joined by spaces, as a tokenizer without a decoder gives them."""
+    """Texts from arrays of ids, such as stored ones; null counts as no ids."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = tokens_by_id(definition)
         for lists in batches:
-            lists = pc.fill_null(lists, pa.scalar([], lists.type))
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            texts, row = [pa.array([], pa.string())], 0
-            while row < len(lists):
-                stop = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS_AT_ONCE, "right")) - 1)
-                named = tokens.take(lists.slice(row, stop - row).flatten())
-                own = pa.ListArray.from_arrays(pa.array(ends[row : stop + 1] - ends[row], pa.int32()), named)
-                texts.append(pc.binary_join(own, pa.scalar(" ", named.type)).cast(pa.string()))
-                row = stop
-            yield pa.concat_arrays(texts)
+            yield joined_tokens(lists, tokens_by_id(definition))
 
     return decode(ids)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    definition = tokenizer_json()
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    coded = docs.select("doc_id", token_ids(F.col("text"), definition).alias("ids"))
-    return coded.select(
+    return tokenized(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_json()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
