@@ -1,20 +1,18 @@
-"""Voyage segmentation for very large tracks, split into time chunks.
-
-The plain plan (:mod:`wakeline.operators.segmentation`) gives every track to
-one task. A track that holds a large share of all rows (a default ship id
-shared by many devices, a busy day of a fast reporter) would then be sorted
-and windowed by a single task. Here such a track is cut into fixed time
-chunks that are windowed independently, and the few facts that cross a
-chunk boundary travel through small per-chunk tables:
-
-* the first row of the next non-empty chunk (for the leg and rate "next" row),
-* halo copies of the rows of the previous chunk inside the rolling window,
-* the boundary flag of the previous chunk's last row,
-* the voyage-counter offset: increments of all earlier chunks (a prefix sum
-  over one row per chunk),
-* per-voyage point counts and start times, which are plain aggregates.
-
-Results are identical to the plain plan; only the work is spread out.
+"""Voyage segmentation that divides one track among many tasks.
+
+The plain plan (:mod:`wakeline.operators.segmentation`) gives every track to one task. A
+track that holds a large share of all rows (a default ship id shared by many devices, a
+busy day of a fast reporter) would then be sorted and windowed by a single task.
+
+Legs count whole seconds, so a leg within one second has no duration and is never
+stopped. All reports of a second therefore belong to one voyage, and one row per track
+and second tells where voyages begin and end: its first and last report and their number.
+That table has at most 86,400 rows a day for a ship, however often it reports. It is
+scanned in time order for stops, voyages and the next kept report, and each of its rows
+is then handed to the reports of its second. These are dealt out by time spans, so the
+reports themselves are never gathered by track. Both steps read the input once.
+
+Results are identical to the plain plan.
 """
 
 from __future__ import annotations
@@ -27,183 +25,162 @@ from wakeline.functions.geo import leg_distance
 from wakeline.operators import segmentation as seg
 from wakeline.operators.voyage_features import circular_points, circular_rates, known_heading
 
-# Chunk width; it must be at least the rolling window so halos come from one chunk.
-CHUNK_SECONDS = 4 * 3600
+# Time span whose reports one task takes together.
+CHUNK_SECONDS = 60
 
 
-def _first_of_chunks(df: DataFrame, chunk_keys: list[str], order_cols: list[str], values: list[str], prefix: str) -> DataFrame:
-    """For each chunk, the values of the first row of the next non-empty chunk of the track."""
-    firsts = df.groupBy(*chunk_keys).agg(F.min(F.struct(*order_cols, *[F.col(v).alias(f"_v_{v}") for v in values])).alias("_f"))
-    track = Window.partitionBy(*chunk_keys[:-1]).orderBy("_c")
-    return firsts.select(
-        *chunk_keys, *[F.lead(F.col(f"_f._v_{v}")).over(track).alias(f"{prefix}{v}") for v in values]
-    )
-
-
-def _chunked(reports: DataFrame, params: seg.SegmentationParams, chunk_seconds: int):
-    keys = params.track_keys()
-    width = chunk_seconds * 1_000_000
-    df = seg.prepare_reports(reports).withColumn("_c", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-    order_cols = seg.ORDER_COLUMNS + [c for c in seg.TIE_COLUMNS if c in df.columns]
-    return df, keys, keys + ["_c"], width, order_cols
+def _timed(reports: DataFrame, chunk_seconds: int) -> DataFrame:
+    df = seg.prepare_reports(reports).withColumn("_sec", F.unix_seconds("BaseDateTime"))
+    return df.withColumn("_c", F.floor(F.col("_sec") / F.lit(chunk_seconds)).cast("long"))
 
 
-def legs_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Next row, ``delta_sec``, ``dist`` and ``speed_knots`` of every report, chunk by chunk."""
-    df, keys, ck, width, order_cols = _chunked(reports, params, chunk_seconds)
-    w = Window.partitionBy(*ck).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    # Legs: next row within the chunk, else the first row of the next chunk.
-    df = (
-        df.withColumn("_pos", F.row_number().over(w))
-        .withColumn("next_time", F.lead("BaseDateTime").over(w))
-        .withColumn("next_LAT", F.lead("LAT").over(w))
-        .withColumn("next_LON", F.lead("LON").over(w))
-    )
-    nxt = _first_of_chunks(df, ck, order_cols, ["BaseDateTime", "LAT", "LON"], "_n_")
-    last = F.col("next_time").isNull()
-    df = (
-        df.join(nxt, ck, "left")
-        .withColumn("next_LAT", F.when(last, F.col("_n_LAT")).otherwise(F.col("next_LAT")))
-        .withColumn("next_LON", F.when(last, F.col("_n_LON")).otherwise(F.col("next_LON")))
-        .withColumn("next_time", F.when(last, F.col("_n_BaseDateTime")).otherwise(F.col("next_time")))
-        .drop("_n_BaseDateTime", "_n_LAT", "_n_LON")
-        .withColumn("delta_sec", F.unix_seconds("next_time") - F.unix_seconds("BaseDateTime"))
-        .withColumn("dist", leg_distance(F.col("LAT"), F.col("LON"), F.col("next_LAT"), F.col("next_LON"),
-                                         params.wrap_longitude))
+def _measured(df: DataFrame, params: seg.SegmentationParams) -> DataFrame:
+    """Leg length, speed and stop flag from a row's position and the next one's."""
+    return (
+        df.withColumn("dist", leg_distance(F.col("LAT"), F.col("LON"), F.col("next_LAT"), F.col("next_LON"), params.wrap_longitude))
         .withColumn("speed_knots", div(F.col("dist"), F.col("delta_sec")) * F.lit(3600.0))
+        .withColumn("is_stopped", F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0))
+        .withColumn("stopped_secs", F.col("is_stopped").cast("long") * F.col("delta_sec"))
     )
-    return df
 
 
-def segment_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Segmented rows with working columns (stop flags, rolling time, counter), chunk by chunk."""
-    if chunk_seconds < params.window:
-        raise ValueError("chunks must be at least as wide as the rolling window")
+def seconds_table(df: DataFrame, params: seg.SegmentationParams) -> DataFrame:
+    """One row per track and second with reports: its leg to the next one, stopped time and voyage.
+
+    ``stopped_before`` sums the stopped seconds of all earlier rows and ``stopped_gone`` of
+    those that the rolling window has left when the second begins; ``edge`` has the row
+    that it leaves within the second.
+    """
     keys = params.track_keys()
-    ck = keys + ["_c"]
-    width = chunk_seconds * 1_000_000
-    df = (
-        legs_chunked(reports, params, chunk_seconds)
-        .withColumn("is_stopped", F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0))
-        .withColumn("stopped_secs", F.col("is_stopped").cast("long") * F.col("delta_sec"))
+    end = F.struct(*seg.ORDER_COLUMNS)
+    steps = df.groupBy(*keys, "_c", "_sec").agg(F.count(F.lit(1)).alias("n"), F.min(end).alias("first"), F.max(end).alias("last"))
+    order = Window.partitionBy(*keys).orderBy("_sec")
+    steps = (
+        steps.withColumn("next", F.lead("first").over(order))
+        .withColumn("before", F.lag("last._us").over(order))
+        .withColumn("delta_sec", F.lead("_sec").over(order) - F.col("_sec"))
+        .select("*", "last.LAT", "last.LON", F.col("next.LAT").alias("next_LAT"), F.col("next.LON").alias("next_LON"))
     )
-
-    # Rolling stopped time: each chunk also sees halo copies of the previous
-    # chunk's rows that fall inside the window of its earliest rows.
-    reach = params.window * 1_000_000
-    halo = (
-        df.where(F.col("_us") >= (F.col("_c") + 1) * F.lit(width) - F.lit(reach))
-        .select(*keys, (F.col("_c") + 1).alias("_c"), "_us", "stopped_secs")
-        .withColumn("_halo", F.lit(True))
+    steps = _measured(steps, params)
+    past = lambda seconds: order.rangeBetween(Window.unboundedPreceding, -seconds)
+    at_edge = order.rangeBetween(-params.window, -params.window)
+    steps = (
+        steps.withColumn("stopped_before", F.coalesce(F.sum("stopped_secs").over(past(1)), F.lit(0)))
+        .withColumn("stopped_gone", F.coalesce(F.sum("stopped_secs").over(past(params.window + 1)), F.lit(0)))
+        .withColumn("edge", F.first(F.struct("last._us", "stopped_secs")).over(at_edge))
     )
-    rolled = (
-        df.withColumn("_halo", F.lit(False))
-        .unionByName(halo, allowMissingColumns=True)
-        .withColumn("rolling", seg.rolling_stopped(ck, params.window))
-        .where(~F.col("_halo"))
-        .drop("_halo")
-        .withColumn("_closes", ((F.col("is_stopped") == 1) & (F.col("rolling") >= params.window)).cast("int"))
+    rolling = _rolling(F.col("last._us"), steps, params.window)
+    closes = ((F.col("is_stopped") == 1) & (rolling >= params.window)).cast("int")
+    return (
+        steps.withColumn("_closes", closes)
+        .withColumn("increment_voyage", F.coalesce(F.lag("_closes").over(order), F.lit(0)))
+        .withColumn("voyage_seq", F.sum("increment_voyage").over(order).cast("long"))
+        .drop("_closes", "LAT", "LON", "next_LAT", "next_LON", "dist", "speed_knots", "is_stopped")
     )
 
-    # Boundary flag of the previous row: within the chunk, else the previous chunk's last row.
-    w_pos = Window.partitionBy(*ck).orderBy("_pos")
-    track = Window.partitionBy(*keys).orderBy("_c")
-    chunk_facts = rolled.groupBy(*ck).agg(
-        F.max(F.struct("_pos", "_closes")).alias("_last"),
-    ).select(*ck, F.lag(F.col("_last._closes")).over(track).alias("_prev_closes"))
-    rolled = (
-        rolled.withColumn("_lag_closes", F.lag("_closes").over(w_pos))
-        .join(chunk_facts, ck, "left")
-        .withColumn("increment_voyage", F.coalesce(
-            F.when(F.col("_pos") == 1, F.col("_prev_closes")).otherwise(F.col("_lag_closes")), F.lit(0)))
-        .drop("_lag_closes", "_prev_closes")
+
+def _rolling(us, step, window: int):
+    """Stopped seconds of legs that start in the ``window`` seconds up to time ``us`` of the second ``step``."""
+    own = F.when(us >= step["last"]["_us"], F.coalesce(step["stopped_secs"], F.lit(0))).otherwise(0)
+    left = F.when(step["edge"]["_us"] <= us - window * 1_000_000, step["edge"]["stopped_secs"]).otherwise(0)
+    return step["stopped_before"] + own - step["stopped_gone"] - left
+
+
+def kept_seconds(steps: DataFrame, params: seg.SegmentationParams) -> DataFrame:
+    """The seconds of voyages with enough points, with the voyage's id and the next kept report (``following``)."""
+    keys = params.track_keys()
+    voyage = Window.partitionBy(*keys, "voyage_seq")
+    first_ms = F.floor(F.min("first._us").over(voyage) / F.lit(1000)).cast("string")
+    kept = (
+        steps.withColumn("_points", F.sum("n").over(voyage))
+        .withColumn("voyage_id", F.concat(F.col("MMSI").cast("string"), F.lit("#"), first_ms))
+        .where(F.col("_points") >= params.min_points)
+        .drop("_points")
     )
+    reach = keys + (["voyage_seq"] if params.rates == "voyage" else [])
+    return kept.withColumn("following", F.lead("first").over(Window.partitionBy(*reach).orderBy("_sec")))
+
+
+def _handed_out(df: DataFrame, steps: DataFrame, params: seg.SegmentationParams) -> DataFrame:
+    """Reports of the seconds in ``steps``, each with its second as ``_step`` and the next report as ``_next``.
 
-    # Voyage counter: running sum within the chunk plus the increments of earlier chunks.
-    offsets = rolled.groupBy(*ck).agg(F.sum("increment_voyage").alias("_inc")).select(
-        *ck, F.coalesce(F.sum("_inc").over(track.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    Seconds travel as one more row each, before their reports. ``_next`` is null on a second's last report.
+    """
+    place = ["_c", "_sec"] + params.track_keys()
+    marks = steps.select(*place, F.struct(*[c for c in steps.columns if c not in place]).alias("_step"))
+    order = seg.ORDER_COLUMNS + [c for c in seg.TIE_COLUMNS if c in df.columns]
+    second = Window.partitionBy(*params.track_keys(), "_c", "_sec").orderBy(
+        F.col("_step").isNull(), *[F.col(c).asc_nulls_first() for c in order]
     )
-    segmented = (
-        rolled.withColumn("_run", F.sum("increment_voyage").over(w_pos.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(offsets, ck, "left")
-        .withColumn("voyage_seq", (F.col("_run") + F.col("_offset")).cast("long"))
-        .drop("_run", "_offset", "_closes")
+    both = df.unionByName(marks, allowMissingColumns=True).repartition(*params.track_keys(), "_c")
+    return (
+        both.withColumn("_pos", F.row_number().over(second) - 1)
+        .withColumn("_next", F.lead(F.struct("BaseDateTime", "LAT", "LON", "SOG", "Heading")).over(second))
+        .withColumn("_mark", F.first("_step").over(second))
+        .where(F.col("_step").isNull() & F.col("_mark").isNotNull())
+        .drop("_step")
+        .withColumnRenamed("_mark", "_step")
     )
-    return segmented
 
 
-def kept_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
-                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Segmented rows of voyages with enough points, named, chunk by chunk (values not filled)."""
-    keys = params.track_keys()
-    ck = keys + ["_c"]
-    segmented = segment_chunked(reports, params, chunk_seconds)
-    # Pruning and ids: per-voyage aggregates, brought back per (chunk, voyage).
-    voyages = segmented.groupBy(*keys, "voyage_seq").agg(
-        F.count(F.lit(1)).alias("_points"), F.min(F.unix_millis("BaseDateTime")).alias("_first_ms")
+def _segmented(rows: DataFrame, params: seg.SegmentationParams) -> DataFrame:
+    """Legs, stops and voyages of reports that know their second; if kept, also ``voyage_id``."""
+    ends, step = F.col("_next").isNull(), F.col("_step")
+    rows = (
+        rows.withColumn("next_time", F.when(ends, F.timestamp_micros(step["next"]["_us"])).otherwise(F.col("_next.BaseDateTime")))
+        .withColumn("next_LAT", F.when(ends, step["next"]["LAT"]).otherwise(F.col("_next.LAT")))
+        .withColumn("next_LON", F.when(ends, step["next"]["LON"]).otherwise(F.col("_next.LON")))
+        .withColumn("delta_sec", F.unix_seconds("next_time") - F.col("_sec"))
     )
-    pieces = segmented.select(*ck, "voyage_seq").distinct().join(voyages, keys + ["voyage_seq"])
+    alone = F.col("next_time").isNull() & (F.col("_pos") == 1)
+    reach = F.coalesce(step["before"] > F.col("_us") - params.window * 1_000_000, F.lit(False))
     return (
-        segmented.join(pieces, ck + ["voyage_seq"])
-        .where(F.col("_points") >= params.min_points)
-        .withColumn("voyage_id", F.concat(F.col("MMSI").cast("string"), F.lit("#"), F.col("_first_ms").cast("string")))
-        .drop("_points", "_first_ms")
+        _measured(rows, params)
+        .withColumn("rolling", F.when(~alone | reach, _rolling(F.col("_us"), step, params.window)))
+        .withColumn("increment_voyage", F.when(F.col("_pos") == 1, step["increment_voyage"]).otherwise(0))
+        .withColumn("voyage_seq", step["voyage_seq"])
     )
 
 
-def with_next_kept(kept: DataFrame, keys: list[str], values: list[str], same_voyage: bool = False) -> DataFrame:
-    """Add ``_next_<v>``: the value on the next kept row of the track (NULL on the last).
+def legs_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Next row, ``delta_sec``, ``dist`` and ``speed_knots`` of every report."""
+    return segment_chunked(reports, params, chunk_seconds)
 
-    The next row is the following row in the chunk, else the first kept row of
-    the next chunk that has one. With ``same_voyage`` a next row of another
-    voyage gives NULL: voyages are contiguous in track order.
-    """
-    ck = keys + ["_c"]
-    carry = list(values) + (["voyage_seq"] if same_voyage else [])
-    w_kept = Window.partitionBy(*ck).orderBy("_pos")
-    nxt = _first_of_chunks(kept.withColumn("_p", F.col("_pos")), ck, ["_p"], carry, "_k_")
-    out = kept.withColumn("_has_next", F.lead("_pos").over(w_kept).isNotNull())
-    for v in carry:
-        out = out.withColumn(f"_in_{v}", F.lead(v).over(w_kept))
-    out = out.join(nxt, ck, "left")
-    for v in carry:
-        out = out.withColumn(f"_next_{v}", F.when(F.col("_has_next"), F.col(f"_in_{v}")).otherwise(F.col(f"_k_{v}")))
-    if same_voyage:
-        other = F.col("_next_voyage_seq").isNull() | (F.col("_next_voyage_seq") != F.col("voyage_seq"))
-        for v in values:
-            out = out.withColumn(f"_next_{v}", F.when(other, F.lit(None)).otherwise(F.col(f"_next_{v}")))
-    drop = ["_has_next"] + [f"_in_{v}" for v in carry] + [f"_k_{v}" for v in carry]
-    if same_voyage:
-        drop.append("_next_voyage_seq")
-    return out.drop(*drop)
+
+def segment_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Segmented rows with working columns (stop flags, rolling time, counter)."""
+    df = _timed(reports, chunk_seconds)
+    return _segmented(_handed_out(df, seconds_table(df, params), params), params).drop("_next", "_step")
+
+
+def kept_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Segmented rows of voyages with enough points, named; ``_after`` is the next kept report (values not filled)."""
+    df = _timed(reports, chunk_seconds)
+    rows = _handed_out(df, kept_seconds(seconds_table(df, params), params), params)
+    after = lambda c: F.when(F.col("_next").isNull(), F.col("_step.following")[c]).otherwise(F.col("_next")[c]).alias(c)
+    there = F.col("_next").isNotNull() | F.col("_step.following").isNotNull()
+    rows = rows.withColumn("_after", F.when(there, F.struct(after("SOG"), after("Heading"))))
+    return _segmented(rows, params).withColumn("voyage_id", F.col("_step.voyage_id")).drop("_next", "_step")
 
 
 def voyage_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
                           chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Voyage points (same rows and columns as the plain plan) computed chunk by chunk."""
-    zero = F.lit(0.0)
-    kept = (
-        kept_chunked(reports, params, chunk_seconds)
-        .withColumn("_sog0", F.coalesce(F.col("SOG"), zero))
-        .withColumn("_hdg0", F.coalesce(F.col("Heading"), zero))
-    )
-    out = (
-        with_next_kept(kept, params.track_keys(), ["_sog0", "_hdg0"], same_voyage=params.rates == "voyage")
-        .withColumn("SOG", F.col("_sog0"))
-        .withColumn("Heading", F.col("_hdg0"))
-        .withColumn("acceleration", div(F.col("_next__sog0") - F.col("SOG"), F.col("delta_sec")))
-        .withColumn("bearing_rate", div(F.col("_next__hdg0") - F.col("Heading"), F.col("delta_sec")))
-    )
+    """Voyage points: same rows and columns as the plain plan."""
+    out = kept_chunked(reports, params, chunk_seconds)
+    for value, rate in (("SOG", "acceleration"), ("Heading", "bearing_rate")):
+        following = F.when(F.col("_after").isNotNull(), F.coalesce(F.col("_after")[value], F.lit(0.0)))
+        out = out.withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
+        out = out.withColumn(rate, div(following - F.col(value), F.col("delta_sec")))
     return out.drop(
-        "_sog0", "_hdg0", "_next__sog0", "_next__hdg0", "_c", "_us", "_pos",
-        "next_time", "next_LAT", "next_LON", "is_stopped", "stopped_secs", "rolling", "increment_voyage",
-        "voyage_seq",
+        "_after", "_c", "_sec", "_us", "_pos", "next_time", "next_LAT", "next_LON", "is_stopped", "stopped_secs",
+        "rolling", "increment_voyage", "voyage_seq",
     )
 
 
-# Tracks with more rows than this are segmented in chunks (about a gigabyte of reports).
+# Tracks with more rows than this are divided among tasks (about a gigabyte of reports).
 HOT_TRACK_ROWS = 5_000_000
 # Upper bound on hot track keys broadcast to split the input.
 MAX_HOT_TRACKS = 100_000
@@ -283,16 +260,15 @@ def voyage_points_balanced(reports: DataFrame, params: seg.SegmentationParams =
 
 def circular_points_chunked(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,
                             chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Circular-heading rates per kept row, chunk by chunk."""
+    """Circular-heading rates per kept row."""
+    there = F.col("_after").isNotNull()
     kept = (
         kept_chunked(reports, params, chunk_seconds)
         .withColumn("_h", known_heading())
-        .withColumn("_sog0", F.coalesce(F.col("SOG"), F.lit(0.0)))
-    )
-    nxt = with_next_kept(kept, params.track_keys(), ["_h", "_sog0"])
-    return circular_rates(
-        nxt.withColumnRenamed("_next__h", "_next_h").withColumnRenamed("_next__sog0", "_next_sog").drop("_sog0")
+        .withColumn("_next_h", F.when(there, known_heading(F.col("_after.Heading"))))
+        .withColumn("_next_sog", F.when(there, F.coalesce(F.col("_after.SOG"), F.lit(0.0))))
     )
+    return circular_rates(kept.drop("_after"))
 
 
 def circular_points_balanced(reports: DataFrame, params: seg.SegmentationParams = seg.DEFAULT,

@@ -53,9 +53,10 @@ def circular_voyage_features(kept: DataFrame, params: SegmentationParams = DEFAU
     return circular_means(circular_points(kept, params))
 
 
-def known_heading() -> Column:
-    """Heading, or NULL when it is missing or reads 'not available'."""
-    return F.when(F.col("Heading") != HEADING_NOT_AVAILABLE, F.col("Heading"))
+def known_heading(heading: Column | None = None) -> Column:
+    """A heading (by default column ``Heading``), or NULL when it is missing or reads 'not available'."""
+    heading = F.col("Heading") if heading is None else heading
+    return F.when(heading != HEADING_NOT_AVAILABLE, heading)
 
 
 def circular_points(kept: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
