@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ais_reports", "file_deliveries", "report_lines", "vessel_types", "forest_nodes",
-          "forest_features", "forest_labels"]
+          "forest_features", "forest_labels", "skewed_reports"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

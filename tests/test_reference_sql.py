@@ -24,6 +24,7 @@ PAIRS = [
     (voyages.segmentation_audit, voyages_sql.SEGMENTATION_AUDIT_SQL),
     (voyages.voyage_points_track_scope, voyages_sql.VOYAGE_POINTS_TRACK_SCOPE_SQL),
     (voyages.voyage_points_within_voyage, voyages_sql.VOYAGE_POINTS_WITHIN_VOYAGE_SQL),
+    (voyages.hot_ship_segmentation, voyages_sql.HOT_SHIP_SEGMENTATION_SQL),
     (voyages.track_load, voyages_sql.TRACK_LOAD_SQL),
     (profiles.report_shape, profiles_sql.REPORT_SHAPE_SQL),
     (profiles.distinct_names, profiles_sql.DISTINCT_NAMES_SQL),

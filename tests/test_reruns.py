@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
@@ -65,13 +66,26 @@ def test_stream_follows_new_sendings(spark, sf0001, folder):
     assert resumed == sorted(streams.stream_daily_traffic(spark, sf0001).collect())
 
 
-def test_rerun_drops_days_without_points_and_writes_the_audit(spark, sf0001, folder):
+def test_rerun_replaces_the_days_of_its_input_only(spark, sf0001, folder):
     _copy(spark, sf0001, f"{folder}/part", "file_day < '2019-01-10'")
-    voyages.find_voyages_daily(spark, sf0001, f"{folder}/points").count()
-    points = voyages.find_voyages_daily(spark, f"{folder}/part", f"{folder}/points")
-    assert points.count() == voyages.voyage_extents(spark, f"{folder}/part").agg(F.sum("points")).first()[0]
-    audit = spark.read.parquet(f"{folder}/points_audit")
-    assert sorted(audit.collect()) == sorted(voyages.segmentation_audit(spark, f"{folder}/part").collect())
+    part = spark.read.parquet(f"{folder}/part/ais_reports.parquet")
+    lonely = part.withColumn("_rank", F.row_number().over(Window.partitionBy("MMSI", F.to_date("BaseDateTime")).orderBy("BaseDateTime")))
+    on_5th = F.to_date("BaseDateTime") == "2019-01-05"
+    lonely.where(~on_5th | (F.col("_rank") == 1)).drop("_rank").write.mode("overwrite").parquet(f"{folder}/less/ais_reports.parquet")
+    spark.read.parquet(f"{folder}/part/file_deliveries.parquet").write.parquet(f"{folder}/less/file_deliveries.parquet")
+
+    days = lambda table: {r["day"]: r["count"] for r in table.groupBy("day").count().collect()}
+    first = days(voyages.find_voyages_daily(spark, sf0001, f"{folder}/points"))
+    voyages.aggregate_voyage_features(spark, sf0001, f"{folder}/features")
+    again = days(voyages.find_voyages_daily(spark, f"{folder}/less", f"{folder}/points"))
+    features = days(voyages.aggregate_voyage_features(spark, f"{folder}/less", f"{folder}/features"))
+    own = days(voyages.voyage_points_within_voyage(spark, f"{folder}/less"))
+    inputs = {r["day"] for r in voyages.track_load(spark, f"{folder}/less").select("day").collect()}
+    assert dt.date(2019, 1, 5) in inputs - set(own) and dt.date(2019, 1, 5) in first
+    assert again == {day: n for day, n in first.items() if day not in inputs} | own
+    assert set(features) <= set(again)
+    audit = {r["day"]: r["voyages"] for r in spark.read.parquet(f"{folder}/points_audit").collect()}
+    assert audit[dt.date(2019, 1, 5)] == 0 and set(first) <= set(audit)
 
 
 def test_month_study_leaves_out_other_months(spark, sf0001, folder):

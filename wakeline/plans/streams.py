@@ -18,16 +18,19 @@ from wakeline.session import cut_lineage, run_dir
 from wakeline.sources.tables import DELIVERY_SCHEMA, deliveries, landed_reports, utc_day
 from wakeline.streaming.deliveries import manifest_stream, run_delivery_stream
 
+
 def fill_inbox(sendings: DataFrame, inbox: str) -> None:
-    """Add the sendings that ``inbox`` lacks, oldest first, one file for each week of arrival."""
+    """Add the sendings that ``inbox`` lacks as one file, so that a backlog is taken at once.
+
+    A day that many sendings touch is then recomputed once; the result is the same for any batches.
+    """
     spark = sendings.sparkSession
     # Spark's own reader finds out whether there is an inbox, as it may lie in any store.
     sendings.limit(0).write.mode("append").parquet(inbox)
     seen = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox).select("delivery_id")
-    new = cut_lineage(sendings.join(seen, "delivery_id", "left_anti").withColumn("week", F.date_trunc("week", "delivered_at")))
-    for (week,) in new.select("week").distinct().orderBy("week").collect():
-        of_week = new.where(F.col("week") == F.lit(week)).select(sendings.columns)
-        of_week.coalesce(1).write.mode("append").parquet(inbox)
+    new = cut_lineage(sendings.join(seen, "delivery_id", "left_anti"))
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(inbox)
 
 
 def voyage_points_of_days(current: DataFrame) -> DataFrame:

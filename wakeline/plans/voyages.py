@@ -20,6 +20,7 @@ from wakeline.operators.hot_tracks import (
     legs_balanced,
     segment_balanced,
     voyage_points_balanced,
+    voyage_points_chunked,
 )
 from wakeline.operators.voyage_features import (
     FEATURE_COLUMNS,
@@ -27,9 +28,11 @@ from wakeline.operators.voyage_features import (
     clean_features,
     voyage_features,
 )
-from wakeline.session import run_dir
+from wakeline.session import cut_lineage, run_dir
+from wakeline.operators.day_tables import read_days, rewrite_days
 from wakeline.sources import sinks
-from wakeline.sources.tables import current_reports, day_start, utc_day
+from wakeline.sources.csv_reports import read_daily_csv, write_daily_csv
+from wakeline.sources.tables import current_reports, day_start, read_table, utc_day
 
 POINT_COLUMNS = seg.VOYAGE_POINT_COLUMNS
 
@@ -43,26 +46,47 @@ def find_voyages_daily(spark: SparkSession, data_dir: str, output: str | None =
 
     Reads the current reports (latest sending of each file), segments each
     (MMSI, UTC day) track, and writes the voyage points with every input
-    column, partitioned by day. The table is replaced as a whole, so days without
-    points any more go. What segmentation lost and found per day is written next to
-    it, under the same name with ``_audit``. Returns the written points.
+    column, partitioned by day. Only the days of the input are replaced, also those
+    that have no points any more. What segmentation lost and found on each of them is
+    written next to the points, under the same name with ``_audit``. Returns all points written.
     """
     output = output or os.path.join(run_dir(spark, "voyage_points"), "points")
-    sinks.write_partitions(_points(spark, data_dir), output, "day", whole=True)
-    points = sinks.read_back(spark, output).withColumn("day", F.col("day").cast("date"))
-    sinks.write_table(_audit(current_reports(spark, data_dir), points), output.rstrip("/") + "_audit")
+    reports = current_reports(spark, data_dir)
+    before = cut_lineage(_traffic(reports))
+    rewrite_days(voyage_points_balanced(reports), before, output)
+    points = read_days(spark, output)
+    sinks.write_partitions(_audit(before, points), output.rstrip("/") + "_audit")
     return points.select(*POINT_COLUMNS)
 
 
 def aggregate_voyage_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mean position, speed, heading, acceleration and turn rate per voyage.
 
-    Segmentation and the aggregate plan as one pipeline with a single
-    exchange on the track key. Written partitioned by day.
+    Segmentation and the aggregate plan as one pipeline with a single exchange on the
+    track key. Written partitioned by day, replacing only the days of the input.
     """
     output = output or os.path.join(run_dir(spark, "voyage_features"), "features")
-    sinks.write_partitions(voyage_features(_points(spark, data_dir)), output, "day", whole=True)
-    return sinks.read_back(spark, output).withColumn("day", F.col("day").cast("date")).select(*FEATURE_COLUMNS)
+    reports = current_reports(spark, data_dir)
+    days = reports.select(utc_day(F.col("BaseDateTime")).alias("day"))
+    rewrite_days(voyage_features(voyage_points_balanced(reports)), days, output)
+    return read_days(spark, output).select(*FEATURE_COLUMNS)
+
+
+def hot_ship_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voyage points of ``skewed_reports``, where one ship-day holds a third of all rows.
+
+    Every ship-day is divided among tasks by time, the crowded one like any other.
+    """
+    points = voyage_points_chunked(read_table(spark, data_dir, "skewed_reports"))
+    return points.select(*[c for c in POINT_COLUMNS if c in points.columns])
+
+
+def export_voyage_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Voyage points as CSV files for each day, newest report first; returns the files' rows with their place."""
+    output = output or os.path.join(run_dir(spark, "voyage_files"), "days")
+    points = _points(spark, data_dir).select(*POINT_COLUMNS)
+    write_daily_csv(points, output)
+    return read_daily_csv(spark, output, points.schema).select("day", "position", *[c for c in POINT_COLUMNS if c != "day"])
 
 
 def features_frame(spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
@@ -185,12 +209,15 @@ def segmentation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides aggregate by day first; only the per-day rows are joined.
     """
     reports = current_reports(spark, data_dir)
-    return _audit(reports, voyage_points_balanced(reports))
+    return _audit(_traffic(reports), voyage_points_balanced(reports))
+
+
+def _traffic(reports: DataFrame) -> DataFrame:
+    days = reports.withColumn("day", utc_day(F.col("BaseDateTime"))).groupBy("day")
+    return days.agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("MMSI").alias("ships"))
 
 
-def _audit(reports: DataFrame, points: DataFrame) -> DataFrame:
-    reports = reports.withColumn("day", utc_day(F.col("BaseDateTime")))
-    before = reports.groupBy("day").agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("MMSI").alias("ships"))
+def _audit(before: DataFrame, points: DataFrame) -> DataFrame:
     after = points.groupBy("day").agg(
         F.count(F.lit(1)).alias("points"),
         F.count_distinct("MMSI").alias("kept_ships"),

@@ -118,6 +118,13 @@ POINT_COLUMNS = (
 
 VOYAGE_POINTS_SQL = voyage_point_ctes() + f"\nSELECT {POINT_COLUMNS} FROM points"
 
+HOT_SHIP_SEGMENTATION_SQL = (
+    voyage_point_ctes()
+    .replace(CURRENT_REPORTS, "cur AS (SELECT * FROM skewed_reports)")
+    .replace(TRACK_ORDER, "us, LAT NULLS FIRST, LON NULLS FIRST, SOG NULLS FIRST, Heading NULLS FIRST")
+    + f"\nSELECT {POINT_COLUMNS.replace('VesselName, VesselType, ', '')} FROM points"
+)
+
 VOYAGE_POINTS_TRACK_SCOPE_SQL = voyage_point_ctes("MMSI") + f"\nSELECT {POINT_COLUMNS} FROM points"
 
 VOYAGE_POINTS_WITHIN_VOYAGE_SQL = (
