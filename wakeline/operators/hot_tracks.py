@@ -108,7 +108,8 @@ def _handed_out(df: DataFrame, steps: DataFrame, params: seg.SegmentationParams)
     """
     place = ["_c", "_sec"] + params.track_keys()
     marks = steps.select(*place, F.struct(*[c for c in steps.columns if c not in place]).alias("_step"))
-    order = seg.ORDER_COLUMNS + [c for c in seg.TIE_COLUMNS if c in df.columns]
+    there = df.columns
+    order = seg.ORDER_COLUMNS + [c for c in seg.TIE_COLUMNS if c in there]
     second = Window.partitionBy(*params.track_keys(), "_c", "_sec").orderBy(
         F.col("_step").isNull(), *[F.col(c).asc_nulls_first() for c in order]
     )

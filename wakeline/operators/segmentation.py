@@ -71,8 +71,9 @@ DEFAULT = SegmentationParams()
 def _order(df: DataFrame) -> list[Column]:
     """Track order. Once the position ``_pos`` exists it breaks the last ties,
     so repeated identical rows keep the same order in every later window."""
-    cols = ORDER_COLUMNS + [c for c in TIE_COLUMNS if c in df.columns]
-    if "_pos" in df.columns:
+    there = df.columns  # asked for once, as the session answers it anew each time
+    cols = ORDER_COLUMNS + [c for c in TIE_COLUMNS if c in there]
+    if "_pos" in there:
         cols.append("_pos")
     return [F.col(c).asc_nulls_first() for c in cols]
 
@@ -89,16 +90,14 @@ def prepare_reports(reports: DataFrame) -> DataFrame:
 def add_legs(df: DataFrame, params: SegmentationParams = DEFAULT) -> DataFrame:
     """Next time and position of the track, ``delta_sec``, ``dist`` and ``speed_knots``."""
     w = Window.partitionBy(*params.track_keys()).orderBy(*_order(df))
+    following = {"next_time": "BaseDateTime", "next_LAT": "LAT", "next_LON": "LON"}
+    # Columns are added together where they can be: each step costs planning time.
     return (
-        df.withColumn("_pos", F.row_number().over(w))
-        .withColumn("next_time", F.lead("BaseDateTime").over(w))
-        .withColumn("next_LAT", F.lead("LAT").over(w))
-        .withColumn("next_LON", F.lead("LON").over(w))
-        .withColumn("delta_sec", F.unix_seconds("next_time") - F.unix_seconds("BaseDateTime"))
-        .withColumn(
-            "dist",
-            leg_distance(F.col("LAT"), F.col("LON"), F.col("next_LAT"), F.col("next_LON"), params.wrap_longitude),
-        )
+        df.withColumns({"_pos": F.row_number().over(w)} | {new: F.lead(c).over(w) for new, c in following.items()})
+        .withColumns({
+            "delta_sec": F.unix_seconds("next_time") - F.unix_seconds("BaseDateTime"),
+            "dist": leg_distance(F.col("LAT"), F.col("LON"), F.col("next_LAT"), F.col("next_LON"), params.wrap_longitude),
+        })
         .withColumn("speed_knots", div(F.col("dist"), F.col("delta_sec")) * F.lit(3600.0))
     )
 
@@ -120,18 +119,14 @@ def add_voyage_sequence(df: DataFrame, params: SegmentationParams = DEFAULT) ->
     """Stop flags, rolling stopped time, boundary flags and the voyage counter."""
     keys = params.track_keys()
     w = Window.partitionBy(*keys).orderBy(*_order(df.drop("_pos")))
-    closes = (F.col("is_stopped") == 1) & (F.col("rolling") >= params.window)
+    stopped = F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0)
+    closes = ((F.col("is_stopped") == 1) & (F.col("rolling") >= params.window)).cast("int")
+    until = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        df.withColumn("is_stopped", F.when(F.col("speed_knots") <= params.stopped_speed, 1).otherwise(0))
-        .withColumn("stopped_secs", F.col("is_stopped").cast("long") * F.col("delta_sec"))
+        df.withColumns({"is_stopped": stopped, "stopped_secs": stopped.cast("long") * F.col("delta_sec")})
         .withColumn("rolling", rolling_stopped(keys, params.window))
-        .withColumn("_closes", closes.cast("int"))
-        .withColumn("increment_voyage", F.coalesce(F.lag("_closes", 1).over(w), F.lit(0)))
-        .withColumn(
-            "voyage_seq",
-            F.sum("increment_voyage").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
-        )
-        .drop("_closes")
+        .withColumn("increment_voyage", F.coalesce(F.lag(closes, 1).over(w), F.lit(0)))
+        .withColumn("voyage_seq", F.sum("increment_voyage").over(until).cast("long"))
     )
 
 
@@ -147,13 +142,13 @@ def prune_and_identify(segmented: DataFrame, params: SegmentationParams = DEFAUL
     partitioning, so they need a sort but no second exchange.
     """
     wv = Window.partitionBy(*params.track_keys(), "voyage_seq")
+    first_ms = F.min(F.unix_millis("BaseDateTime")).over(wv).cast("string")
     return (
-        segmented.withColumn("_points", F.count(F.lit(1)).over(wv))
+        segmented.withColumns({
+            "_points": F.count(F.lit(1)).over(wv),
+            "voyage_id": F.concat(F.col("MMSI").cast("string"), F.lit("#"), first_ms),
+        })
         .where(F.col("_points") >= params.min_points)
-        .withColumn(
-            "voyage_id",
-            F.concat(F.col("MMSI").cast("string"), F.lit("#"), F.min(F.unix_millis("BaseDateTime")).over(wv).cast("string")),
-        )
         .drop("_points")
     )
 
@@ -166,15 +161,16 @@ def add_rates(kept: DataFrame, params: SegmentationParams = DEFAULT) -> DataFram
     """
     keys = params.track_keys() + (["voyage_seq"] if params.rates == "voyage" else [])
     w = Window.partitionBy(*keys).orderBy(*_order(kept))
-    zero = F.lit(0.0)
     # Leads are taken in the original track order, then the gaps are filled.
+    sog, heading = F.coalesce("SOG", F.lit(0.0)), F.coalesce("Heading", F.lit(0.0))
     return (
-        kept.withColumn("_next_sog", F.lead(F.coalesce(F.col("SOG"), zero)).over(w))
-        .withColumn("_next_heading", F.lead(F.coalesce(F.col("Heading"), zero)).over(w))
-        .withColumn("SOG", F.coalesce(F.col("SOG"), zero))
-        .withColumn("Heading", F.coalesce(F.col("Heading"), zero))
-        .withColumn("acceleration", div(F.col("_next_sog") - F.col("SOG"), F.col("delta_sec")))
-        .withColumn("bearing_rate", div(F.col("_next_heading") - F.col("Heading"), F.col("delta_sec")))
+        kept.withColumns({"_next_sog": F.lead(sog).over(w), "_next_heading": F.lead(heading).over(w)})
+        .withColumns({
+            "SOG": sog,
+            "Heading": heading,
+            "acceleration": div(F.col("_next_sog") - sog, F.col("delta_sec")),
+            "bearing_rate": div(F.col("_next_heading") - heading, F.col("delta_sec")),
+        })
         .drop("_next_sog", "_next_heading")
     )
 

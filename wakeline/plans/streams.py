@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ def fill_inbox(sendings: DataFrame, inbox: str) -> None:
     A day that many sendings touch is then recomputed once; the result is the same for any batches.
     """
     spark = sendings.sparkSession
-    # Spark's own reader finds out whether there is an inbox, as it may lie in any store.
-    sendings.limit(0).write.mode("append").parquet(inbox)
-    seen = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox).select("delivery_id")
+    try:  # Spark's own reader finds out whether there is an inbox, as it may lie in any store.
+        seen = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox).select("delivery_id")
+    except AnalysisException:
+        seen = sendings.select("delivery_id").limit(0)
     new = cut_lineage(sendings.join(seen, "delivery_id", "left_anti"))
     if not new.isEmpty():
         new.coalesce(1).write.mode("append").parquet(inbox)
