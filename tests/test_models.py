@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.hashing import split_hash
 from wakeline.models import evaluation as ev
-from wakeline.models import trees
+from wakeline.models import boosting, trees
 from wakeline.models.boosting import EPS, BoostedStumpsClassifier
 from wakeline.sources.tables import read_table
 
@@ -117,6 +117,24 @@ def _numpy_boosting(X, y, k, rounds):
     return out
 
 
+@pytest.mark.parametrize("few_rows", [50_000, 10])
+def test_boosted_stumps_split_between_any_two_values(spark, monkeypatch, few_rows):
+    """Thousands of distinct values against 16 intervals, also where intervals are narrowed in several steps."""
+    monkeypatch.setattr(boosting, "FEW_ROWS", few_rows)
+    rng = np.random.default_rng(9)
+    y = rng.integers(0, 4, 3000)
+    X = np.stack([rng.normal(y, 2.0), np.exp(rng.normal(-y, 3.0))], axis=1)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(X, y)], "a double, b double, label double")
+    model = BoostedStumpsClassifier(inputCols=["a", "b"], labelCol="label", numRounds=4, maxBins=16).fit(df)
+    want = _numpy_boosting(X, y, 4, 4)
+    for h, (j, v, err, acc) in zip(model.history, want):
+        assert (h["feature"], h["threshold"]) == (["a", "b"][j], v)
+        assert h["weighted_error"] == pytest.approx(err) and h["train_accuracy"] == pytest.approx(acc)
+    by_round = df.select("label", F.posexplode(boosting.predictions_by_round(model.stumps, ["a", "b"], 4)))
+    right = {r["pos"]: r["right"] for r in by_round.groupBy("pos").agg(F.avg((F.col("col") == F.col("label")).cast("int")).alias("right")).collect()}
+    assert [right[i] for i in range(4)] == pytest.approx([acc for *_, acc in want])
+
+
 def test_boosting_matches_numpy(spark):
     rng = np.random.default_rng(5)
     n, k = 600, 3

@@ -7,11 +7,12 @@ each row's weight by ``exp(-(k-1)/k * sum_c y_c ln p_c)`` with ``y_c`` 1 for
 the row's class and ``-1/(k-1)`` otherwise (Zhu, Zou, Rosset and Hastie,
 "Multi-class AdaBoost", 2009).
 
-On Spark the rows are binned once against approximate-quantile split
-candidates. Each row carries its log weight and class scores as columns; a
-round is one small aggregation job returning, per class, feature and bin,
-the weighted mass (all the driver needs to pick the next stump) and the
-training accuracy of the ensemble so far. The stump then updates the state
+On Spark the rows are binned once by approximate quantiles. Each row carries
+its log weight and class scores as columns. A round first sums the weights per
+class, feature and bin, with the training accuracy of the ensemble so far, and
+then looks more closely into the few bins that may hold a better split than
+their edges (:mod:`wakeline.models.best_split`), so the stump is the best of all
+splits between distinct values. The stump then updates the state
 columns as narrow projections, and the state is reliably checkpointed every
 few rounds, so lineage stays short and a lost executor costs little.
 """
@@ -27,11 +28,15 @@ from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.models.best_split import Interval, best_split
 from wakeline.session import cut_lineage
 
 EPS = float(np.finfo(np.float64).eps)
 # The per-row state is reliably checkpointed every this many rounds.
 CHECKPOINT_EVERY = 10
+# Rows whose distinct values are gathered as they are; more are first counted in this many parts.
+FEW_ROWS = 50_000
+PARTS = 1024
 
 
 @dataclass
@@ -98,10 +103,45 @@ def argmax(scores: list[Column]) -> Column:
     return out
 
 
+def _intervals(rows: list, k: int, total: float, key, feature) -> list[Interval]:
+    """Sums by class put together to intervals, in order of ``key``."""
+    found: dict = {}
+    for r in rows:
+        one = found.setdefault(key(r), Interval(feature(r), r["low"], r["high"], np.zeros(k), 0))
+        one.low, one.high = min(one.low, r["low"]), max(one.high, r["high"])
+        one.mass[r["_y"]] += r["w"] / total
+        one.rows += r["n"]
+    return [found[place] for place in sorted(found)]
+
+
+def _finer(weighted: DataFrame, feats: list[str], left: list[Interval], k: int) -> list[list[Interval]]:
+    """Counts the rows of some intervals by value or, if they are many, by parts of each interval."""
+    few = sum(i.rows for i in left) <= FEW_ROWS
+    entries = []
+    for j in sorted({i.feature for i in left}):
+        x = _q(feats[j])
+        part = lambda i: x if few else f"floor(({x} - {_d(i.low)}) / {_d((i.high - i.low) / PARTS)})"
+        cases = " ".join(
+            f"WHEN {x} BETWEEN {_d(i.low)} AND {_d(i.high)} THEN named_struct('i', {at}, 'part', CAST({part(i)} AS DOUBLE), 'x', {x})"
+            for at, i in enumerate(left) if i.feature == j
+        )
+        entries.append(f"CASE {cases} END")
+    rows = (
+        weighted.selectExpr("_y", "_w", f"explode(array({', '.join(entries)})) AS _e").where("_e IS NOT NULL")
+        .groupBy("_y", "_e.i", "_e.part")
+        .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("_e.x").alias("low"), F.max("_e.x").alias("high"))
+        .collect()
+    )
+    parts: list[list] = [[] for _ in left]
+    for r in rows:
+        parts[r["i"]].append(r)
+    return [_intervals(own, k, 1.0, lambda r: r["part"], lambda r: i.feature) for own, i in zip(parts, left)]
+
+
 class _BoostParams(HasInputCols, HasLabelCol, HasPredictionCol):
     numRounds = Param(Params._dummy(), "numRounds", "boosting rounds", typeConverter=TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "shrinkage of each round", typeConverter=TypeConverters.toFloat)
-    maxBins = Param(Params._dummy(), "maxBins", "split candidates per feature", typeConverter=TypeConverters.toInt)
+    maxBins = Param(Params._dummy(), "maxBins", "intervals per feature that a round counts first", typeConverter=TypeConverters.toInt)
     numClasses = Param(Params._dummy(), "numClasses", "number of classes (0: from the labels)", typeConverter=TypeConverters.toInt)
 
 
@@ -145,8 +185,8 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
                        if k > 1 else "1")
         entries_sql = (
             "explode(array("
-            + ", ".join(f"named_struct('j', {j}, 'b', _b{j})" for j in range(len(feats)))
-            + f", named_struct('j', -1, 'b', {correct_sql}))) AS _e"
+            + ", ".join(f"named_struct('j', {j}, 'b', _b{j}, 'x', {_q(f)})" for j, f in enumerate(feats))
+            + f", named_struct('j', -1, 'b', {correct_sql}, 'x', 0D))) AS _e"
         )
         stumps: list[Stump] = []
         history: list[dict] = []
@@ -157,18 +197,18 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
             rows = (
                 state.selectExpr("_y", f"exp(_lw - {_d(shift)}) AS _w", entries_sql)
                 .groupBy("_y", "_e.j", "_e.b")
-                .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"))
+                .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("_e.x").alias("low"), F.max("_e.x").alias("high"))
                 .collect()
             )
             n_rows = sum(r["n"] for r in rows if r["j"] == -1)
             if stumps:
                 history[-1]["train_accuracy"] = sum(r["n"] for r in rows if r["j"] == -1 and r["b"] == 1) / n_rows
-            mass = np.zeros((len(feats), max(len(cands[f]) for f in feats) + 1, k))
-            for r in rows:
-                if r["j"] >= 0:
-                    mass[r["j"], r["b"], r["_y"]] += r["w"]
             total = float(sum(r["w"] for r in rows if r["j"] == -1))
-            stump = self._best_stump(mass / total, feats, cands, k, rate)
+            classes = np.bincount([r["_y"] for r in rows if r["j"] == -1], [r["w"] / total for r in rows if r["j"] == -1], k)
+            weighted = state.withColumn("_w", F.expr(f"exp(_lw - {_d(shift + math.log(total))})"))
+            first = _intervals([r for r in rows if r["j"] >= 0], k, total, lambda r: (r["j"], r["b"]), lambda r: r["j"])
+            split = best_split(first, classes, lambda left: _finer(weighted, feats, left, k))
+            stump = self._stump(split, classes, feats, k, rate)
             if stump is None:
                 break
             stumps.append(stump)
@@ -205,27 +245,12 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         return {f: sorted(set(q)) for f, q in zip(feats, qs)}
 
     @staticmethod
-    def _best_stump(mass: np.ndarray, feats, cands, k: int, rate: float) -> Stump | None:
-        """Stump with the least weighted Gini impurity from normalised masses [feature, bin, class]."""
-        best = None
-        for j, f in enumerate(feats):
-            nb = len(cands[f]) + 1
-            cum = np.cumsum(mass[j, :nb, :], axis=0)
-            tot = cum[-1]
-            for t in range(nb - 1):
-                left, right = cum[t], tot - cum[t]
-                wl, wr = left.sum(), right.sum()
-                if wl <= 0 or wr <= 0:
-                    continue
-                imp = wl * (1 - ((left / wl) ** 2).sum()) + wr * (1 - ((right / wr) ** 2).sum())
-                if best is None or imp < best[0] - 1e-15:
-                    best = (imp, f, cands[f][t], left, right)
-        if best is None:
-            tot = mass[0].sum(axis=0)
-            if tot.sum() <= 0:
-                return None
-            best = (0.0, feats[0], float("inf"), tot, np.zeros(k))
-        _, f, thr, left, right = best
+    def _stump(split, total: np.ndarray, feats: list[str], k: int, rate: float) -> Stump | None:
+        """The stump of a split; without one, a stump that treats all rows alike."""
+        if total.sum() <= 0:
+            return None
+        j, thr, left = split or (0, float("inf"), total)
+        f, right = feats[j], np.clip(total - left, 0.0, None)
 
         def leaf(m):
             s = m.sum()
@@ -268,6 +293,22 @@ class BoostedStumpsModel(Model, _BoostParams):
         return dataset.withColumn(self.getPredictionCol(), ensemble_prediction(self.stumps, feats, self.num_classes))
 
 
+def _arr(values: list[float]) -> str:
+    return f"array({', '.join(_d(v) for v in values)})"
+
+
+def _stumps_sql(stumps: list[Stump], feats: list[str]) -> tuple[str, str]:
+    """The stumps as one literal array, and the scores that stump ``st`` adds for a row."""
+    index = {f: j for j, f in enumerate(feats)}
+    params = ", ".join(
+        f"named_struct('j', {index[st.feature]}, 't', {_d(st.threshold)}, 'l', {_arr(st.left_scores)}, "
+        f"'r', {_arr(st.right_scores)})"
+        for st in stumps
+    )
+    xs = f"array({', '.join(f'CAST({_q(f)} AS DOUBLE)' for f in feats)})"
+    return f"array({params})", f"CASE WHEN element_at({xs}, st.j + 1) <= st.t THEN st.l ELSE st.r END"
+
+
 def ensemble_prediction(stumps: list[Stump], feats: list[str], k: int) -> Column:
     """Index of the largest summed class score, the first on ties.
 
@@ -275,19 +316,19 @@ def ensemble_prediction(stumps: list[Stump], feats: list[str], k: int) -> Column
     expression has the same size for 5 rounds or 500; it is written as SQL
     text to build it in one call.
     """
-    index = {f: j for j, f in enumerate(feats)}
+    params, added = _stumps_sql(stumps, feats)
+    scores = f"aggregate({params}, {_arr([0.0] * k)}, (acc, st) -> zip_with(acc, {added}, (a, b) -> a + b))"
+    return F.expr(f"CAST(array_position({scores}, array_max({scores})) - 1 AS DOUBLE)")
 
-    def arr(values: list[float]) -> str:
-        return f"array({', '.join(_d(v) for v in values)})"
 
-    params = ", ".join(
-        f"named_struct('j', {index[st.feature]}, 't', {_d(st.threshold)}, 'l', {arr(st.left_scores)}, "
-        f"'r', {arr(st.right_scores)})"
-        for st in stumps
+def predictions_by_round(stumps: list[Stump], feats: list[str], k: int) -> Column:
+    """What the stumps up to each round predict, as an array over the rounds; each stump is scored once."""
+    params, added = _stumps_sql(stumps, feats)
+    start = f"named_struct('s', {_arr([0.0] * k)}, 'p', CAST(array() AS array<double>))"
+    summed = f"zip_with(acc.s, {added}, (a, b) -> a + b)"
+    # A one-element array names the new scores, so that they are summed once.
+    step = (
+        f"transform(array({summed}), s -> named_struct('s', s, 'p', "
+        "array_append(acc.p, CAST(array_position(s, array_max(s)) - 1 AS DOUBLE))))[0]"
     )
-    xs = f"array({', '.join(f'CAST({_q(f)} AS DOUBLE)' for f in feats)})"
-    scores = (
-        f"aggregate(array({params}), {arr([0.0] * k)}, (acc, st) -> zip_with(acc, "
-        f"CASE WHEN element_at({xs}, st.j + 1) <= st.t THEN st.l ELSE st.r END, (a, b) -> a + b))"
-    )
-    return F.expr(f"CAST(array_position({scores}, array_max({scores})) - 1 AS DOUBLE)")
+    return F.expr(f"aggregate({params}, {start}, (acc, st) -> {step}, acc -> acc.p)")

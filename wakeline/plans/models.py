@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.models import experiments as xp
 from wakeline.models import trees
-from wakeline.models.boosting import BoostedStumpsClassifier
+from wakeline.models.boosting import BoostedStumpsClassifier, predictions_by_round
 from wakeline.operators.training import FIFTH_DAY, FIRST_DAY, FOREST_TYPES, MOTION_FEATURES, POINT_FEATURES, VOYAGE_FEATURES
 from wakeline.operators.voyage_features import FEATURE_KEYS
 from wakeline.plans.profiles import consolidated_reports
@@ -125,6 +125,21 @@ def adaboost_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boosting_test_accuracy_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the month study's boosted stumps after each round, and the first best round."""
+    rows = _persisted(voyage_month_rows(spark, data_dir))
+    train, test = xp.hash_split(rows, "row_key")
+    fitted = xp.build_pipeline(VOYAGE_FEATURES, "adaboost", train.count()).fit(train)
+    model, labels = fitted.stages[-1], fitted.stages[0].labelsArray[0]
+    rounds = F.posexplode(predictions_by_round(model.stumps, VOYAGE_FEATURES, model.num_classes)).alias("at", "prediction")
+    right = F.get(F.array(*map(F.lit, labels)), F.col("prediction").cast("int")) == F.col("label")
+    scored = test.select("label", rounds).groupBy((F.col("at") + 1).alias("round")).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg(right.cast("int")).alias("test_accuracy")
+    )
+    best = scored.agg(F.min_by("round", F.struct(-F.col("test_accuracy"), "round")).alias("best"))
+    return scored.join(F.broadcast(best)).withColumn("is_best", F.col("round") == F.col("best")).drop("best")
+
+
 def forest_pleasure_vs_rescue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Random forest telling pleasure craft (37) from search and rescue (51) by position and motion.
 
