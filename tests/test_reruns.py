@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wakeline.operators import segmentation as seg
+from wakeline.operators.day_tables import read_parts
 from wakeline.plans import ingest, streams, training, voyages
 from wakeline.sources.report_lines import HEADER, parse_lines
 
@@ -33,6 +34,11 @@ def test_later_file_keeps_earlier_rows_of_its_day(spark, folder):
     assert ingest.land_lines(spark, first, folder).count() == 1
     assert ingest.land_lines(spark, late, folder).count() == 3
     assert ingest.land_lines(spark, late, folder).count() == 3
+    assert [r["reason"] for r in read_parts(spark, f"{folder}/quarantine").collect()] == ["fields"]
+    assert {d for d in os.listdir(f"{folder}/reports") if d[0] not in "._"} == {"day=2019-01-02", "day=2019-01-03"}
+    moved = _lines(spark, [("a.csv", HEADER), ("a.csv", _line(1, "2019-01-04T10:00:00"))])
+    days = {r["MMSI"]: r["BaseDateTime"].day for r in ingest.land_lines(spark, moved, folder).where("src_file = 'a.csv'").collect()}
+    assert days == {1: 4} and read_parts(spark, f"{folder}/quarantine").count() == 0
 
 
 def test_long_quoted_fields_and_one_carriage_return(spark):

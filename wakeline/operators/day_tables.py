@@ -17,17 +17,22 @@ from wakeline.sources import sinks
 PLACEHOLDER = "_placeholder"
 
 
+def rewrite_parts(rows: DataFrame, parts: DataFrame, path: str, cols: list[str]) -> None:
+    """Replace the partitions by ``cols`` that ``parts`` lists with ``rows``."""
+    data = rows.withColumn(PLACEHOLDER, F.lit(False))
+    empty = {f.name: F.lit(None).cast(f.dataType) for f in data.schema.fields if f.name not in cols}
+    marks = parts.select(*cols).distinct().withColumns(empty | {PLACEHOLDER: F.lit(True)}).select(*data.columns)
+    sinks.write_partitions(data.unionByName(marks), path, cols)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+
+
 def rewrite_days(rows: DataFrame, days: DataFrame, path: str, day_col: str = "day") -> None:
     """Replace the partitions of ``days`` (one column ``day_col``) with ``rows``."""
-    data = rows.withColumn(PLACEHOLDER, F.lit(False))
-    marks = days.select(day_col).distinct()
-    for f in data.schema.fields:
-        if f.name not in (day_col, PLACEHOLDER):
-            marks = marks.withColumn(f.name, F.lit(None).cast(f.dataType))
-    marks = marks.withColumn(PLACEHOLDER, F.lit(True)).select(*data.columns)
-    sinks.write_partitions(data.unionByName(marks), path, day_col)
+    rewrite_parts(rows, days, path, [day_col])
 
 
 def read_days(spark: SparkSession, path: str, day_col: str = "day") -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER).withColumn(day_col, F.col(day_col).cast("date"))
+    return read_parts(spark, path).withColumn(day_col, F.col(day_col).cast("date"))
