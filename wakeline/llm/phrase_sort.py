@@ -45,7 +45,7 @@ def coded_words(data: np.ndarray, bounds: np.ndarray) -> Coded:
     ends[edges] = True  # counted at a text's first byte, before any of its words is placed
     piece = np.cumsum(ends, dtype=np.int32)[starts]
     letters = _LOWER[data[inside]]
-    offsets = np.append(np.cumsum(inside)[starts] - 1, len(letters)).astype(np.int64)
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, len(letters)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
     named = words.dictionary_encode()
     return Coded(named.dictionary, named.indices.to_numpy(), piece)

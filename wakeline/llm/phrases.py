@@ -23,7 +23,8 @@ from wakeline.llm.stored import stored
 from wakeline.llm.word_hashing import hash_words, mix, slices
 
 #: Text that a task takes at once, and that one route holds on average.
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 5_000_000
+ROUTE_BYTES = 10_000_000
 LEAST = 30
 #: A longer phrase takes the place of a part of it if it makes up this share of the part's occurrences.
 COVERED_PERCENT = 80
@@ -99,15 +100,15 @@ def _frequent(lang: str, blocks: list[tuple[pa.Table, pa.Table]], least: int) ->
     """Phrases of one route and language with at least ``least`` occurrences, and its number of words."""
     words = pa.chunked_array([chunk for names, _ in blocks for chunk in names["word"].chunks], pa.large_binary())
     named = words.combine_chunks().dictionary_encode()
-    place = named.indices.to_numpy()
+    place = named.indices.to_numpy()  # 32 bits, as all columns of places
     before = np.cumsum([0] + [len(names) for names, _ in blocks])
     columns = np.concatenate(
         [
-            np.stack([np.where(w < 0, -1, place[w + start]) for w in (table[f"w{d}"].to_numpy() for d in range(DEPTH))])
+            np.stack([np.where(w < 0, np.int32(-1), place[w + start]) for w in (table[f"w{d}"].to_numpy() for d in range(DEPTH))])
             for (_, table), start in zip(blocks, before)
         ],
         axis=1,
-    ).astype(np.int32)
+    )
     weight, kind = (np.concatenate([table[c].to_numpy() for _, table in blocks]) for c in ("n", "kind"))
     names = named.dictionary.cast(pa.large_string())
     total = int(weight[kind == 1].sum())
@@ -130,7 +131,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    routes = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
+    routes = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // ROUTE_BYTES + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
@@ -148,7 +149,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
             for lang in batch.column("lang").unique().to_pylist():
                 own = batch.filter(pc.equal(batch.column("lang"), lang))
                 for _, data, bounds in slices(own.column("text")):
-                    held[lang].append((data, bounds))
+                    held[lang].append((data.copy(), bounds.copy()))  # else they keep the whole batch
                     room -= len(data)
                     if room < 0:
                         yield from flush()
