@@ -4,11 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wakeline.functions.hashing import split_hash
 from wakeline.models import evaluation as ev
-from wakeline.models import boosting, trees
+from wakeline.models import boosting, experiments, trees
 from wakeline.models.boosting import EPS, BoostedStumpsClassifier
 from wakeline.sources.tables import read_table
 
@@ -151,3 +152,15 @@ def test_boosting_matches_numpy(spark):
         assert h["train_accuracy"] == pytest.approx(acc)
         assert h["weighted_error"] < 1 - 1 / k
     assert not any(math.isnan(h["weighted_error"]) for h in model.history)
+
+
+def test_saved_boosted_pipeline_scores_the_same(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    rows = [(float(a), float(a * b), str(30 + int(a + b > 1))) for a, b in rng.normal(size=(300, 2))]
+    df = spark.createDataFrame(rows, "a double, b double, label string")
+    fitted = experiments.build_pipeline(["a", "b"], "adaboost", 300).fit(df)
+    for _ in range(2):
+        fitted.write().overwrite().save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert reloaded.stages[-1].stumps == fitted.stages[-1].stumps and len(fitted.stages[-1].stumps) > 1
+    assert reloaded.transform(df).collect() == fitted.transform(df).collect()

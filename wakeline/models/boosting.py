@@ -19,12 +19,14 @@ few rounds, so lineage stays short and a lost executor costs little.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -277,20 +279,33 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         return Stump(f, float(thr), scores(pl), scores(pr), logw(pl), logw(pr), err)
 
 
-class BoostedStumpsModel(Model, _BoostParams):
-    """Fitted boosted stumps; scoring is one projection of ``CASE WHEN`` terms."""
+class BoostedStumpsModel(Model, _BoostParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted boosted stumps; scoring is one projection of ``CASE WHEN`` terms.
+
+    The stumps are a parameter written as JSON, so the model is saved and read like any
+    other stage, also inside a pipeline. The history of the fit is not saved.
+    """
+
+    ensemble = Param(Params._dummy(), "ensemble", "stumps as JSON", typeConverter=TypeConverters.toString)
 
     def __init__(self, stumps=None, num_classes=2, history=None):
         super().__init__()
-        self.stumps: list[Stump] = stumps or []
-        self.num_classes = num_classes
+        self._set(ensemble=json.dumps([asdict(stump) for stump in stumps or []]), numClasses=num_classes)
         self.history: list[dict] = history or []
 
+    @property
+    def stumps(self) -> list[Stump]:
+        return [Stump(**values) for values in json.loads(self.getOrDefault("ensemble"))]
+
+    @property
+    def num_classes(self) -> int:
+        return self.getOrDefault("numClasses")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = self.getInputCols()
-        if not self.stumps:
-            return dataset.withColumn(self.getPredictionCol(), F.lit(0.0))
-        return dataset.withColumn(self.getPredictionCol(), ensemble_prediction(self.stumps, feats, self.num_classes))
+        stumps = self.stumps
+        predicted = ensemble_prediction(stumps, feats, self.num_classes) if stumps else F.lit(0.0)
+        return dataset.withColumn(self.getPredictionCol(), predicted)
 
 
 def _arr(values: list[float]) -> str:

@@ -233,3 +233,21 @@ def predict_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_voyage_features(spark, data_dir).withColumn("label", F.lit(result.labels[0]))
     scored = xp.decode(result.fitted, result.fitted.transform(clean))
     return scored.select(*FEATURE_KEYS, "prediction", "predicted_label")
+
+
+def score_with_saved_month_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every clean voyage labelled by the month study's tree, logistic and boosted models, saved and read back."""
+    output = output or run_dir(spark, "month_models")
+    rows = _persisted(voyage_month_rows(spark, data_dir))
+    train, _ = xp.hash_split(rows, "row_key")
+    n_train = train.count()
+    scored = clean_voyage_features(spark, data_dir)
+    for kind in ("tree", "logistic", "adaboost"):
+        path = os.path.join(output, kind)
+        xp.build_pipeline(VOYAGE_FEATURES, kind, n_train).fit(train).write().overwrite().save(path)
+        model = PipelineModel.load(path)
+        # The label indexer needs some label that it knows; no model looks at it.
+        known = scored.withColumn("label", F.lit(model.stages[0].labelsArray[0][0]))
+        labels = xp.decode(model, model.transform(known)).withColumnRenamed("predicted_label", f"{kind}_label")
+        scored = labels.select(*scored.columns, f"{kind}_label")
+    return scored.select(*FEATURE_KEYS, "tree_label", "logistic_label", "adaboost_label")
