@@ -54,6 +54,17 @@ def weighted_f1_table(confusion: DataFrame) -> DataFrame:
     )
 
 
+def weighted_f1_by(counts: DataFrame, group: str, true_col: str, pred_col: str) -> DataFrame:
+    """:func:`weighted_f1_table` within each ``group``, from non-zero counts ``rows`` per group and label pair."""
+    hit = F.when(F.col(true_col) == F.col(pred_col), F.col("rows")).otherwise(0)
+    side = lambda c, true, pred, tp: F.struct(F.col(c).alias("c"), true.alias("n_true"), pred.alias("n_pred"), tp.alias("tp"))
+    none, n = F.lit(0).cast("long"), F.col("rows")
+    sides = F.inline(F.array(side(true_col, n, none, hit), side(pred_col, none, n, none)))
+    per = counts.select(group, sides).groupBy(group, "c").agg(*[F.sum(c).alias(c) for c in ("n_true", "n_pred", "tp")])
+    f1 = F.lit(2.0) * F.col("tp") / (F.col("n_true") + F.col("n_pred"))
+    return per.groupBy(group).agg((F.sum(f1 * F.col("n_true")) / F.sum("n_true")).alias("weighted_f1"))
+
+
 def weighted_f1(scored: DataFrame, true_col: str, pred_col: str) -> float | None:
     labels = sorted(
         {r[0] for r in scored.select(F.col(true_col).cast("string")).distinct().collect()}

@@ -124,18 +124,25 @@ def long_stops(spark: SparkSession, data_dir: str, least_sec: int = 2600) -> Dat
     A stop is a longest unbroken run of legs at 1 knot or less. Legs without duration are
     ignored, which leaves a daily track at most one leg per second to order.
     """
-    legs = leg_measures(spark, data_dir).where("delta_sec > 0")
+    return stops(leg_measures(spark, data_dir), least_sec).drop("start_LAT", "start_LON")
+
+
+def stops(legs: DataFrame, least_sec: int = 2600) -> DataFrame:
+    """Stops found in leg measures, with their mean position and the one where they start."""
+    legs = legs.where("delta_sec > 0")
     still = F.coalesce(F.col("speed_knots") <= 1, F.lit(False))
     moves = F.sum((~still).cast("int")).over(Window.partitionBy("MMSI", "day").orderBy("BaseDateTime"))
     runs = legs.withColumn("still", still).withColumn("moves_before", moves).where("still")
-    stops = runs.groupBy("MMSI", "day", "moves_before").agg(
+    found = runs.groupBy("MMSI", "day", "moves_before").agg(
         F.min("BaseDateTime").alias("start_time"),
         F.max("next_time").alias("end_time"),
         F.sum("delta_sec").alias("stopped_sec"),
         F.avg("LAT").alias("LAT"),
         F.avg("LON").alias("LON"),
+        F.min_by("LAT", "BaseDateTime").alias("start_LAT"),
+        F.min_by("LON", "BaseDateTime").alias("start_LON"),
     )
-    return stops.where(F.col("stopped_sec") >= least_sec).drop("moves_before")
+    return found.where(F.col("stopped_sec") >= least_sec).drop("moves_before")
 
 
 def leg_distance_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
