@@ -77,6 +77,30 @@ def test_forest_scoring_matches_a_tree_walk(spark, sf0001):
         assert r.prediction == (1.0 if want > 1 - want else 0.0)
 
 
+def test_forest_of_any_size_is_scored(spark, sf0001, monkeypatch):
+    """Two made-up full trees with 262,142 nodes, and a small forest scored both ways."""
+    inner = 2**16 - 1
+    nodes = spark.range(2 * (2 * inner + 1)).selectExpr(
+        f"int(id % {2 * inner + 1}) as id", f"int(id div {2 * inner + 1}) as treeID"
+    ).selectExpr("treeID", f"""struct(id, 0D as prediction, 0D as impurity, array(1D, double(pmod(hash(id, treeID), 7))) as impurityStats,
+        1L as rawCount, 0D as gain, if(id < {inner}, 2 * id + 1, -1) as leftChild, if(id < {inner}, 2 * id + 2, -1) as rightChild,
+        struct(id % 2 as featureIndex, array(pmod(hash(id), 100) / 100D) as leftCategoriesOrThreshold, -1 as numCategories) as split) as nodeData""")
+    assert nodes.count() > trees.MAX_MODEL_NODES
+    rows = [(i / 20, (i * 7 % 20) / 20) for i in range(20)] * 2
+    got = trees.add_forest_probabilities(spark.createDataFrame(rows, "a double, b double"), nodes, ["a", "b"]).collect()
+    by_tree = [{r.nodeData.id: r.nodeData for r in nodes.where(F.col("treeID") == t).collect()} for t in (0, 1)]
+    want = sorted((a, b, sum(_walk(n, [a, b]) for n in by_tree) / 2) for a, b in rows)
+    assert sorted((r.a, r.b, r.prob_1) for r in got) == [pytest.approx(w) for w in want]
+
+    forest, slots = read_table(spark, sf0001, "forest_nodes"), ["LAT", "LON", "SOG", "Heading"]
+    reports = read_table(spark, sf0001, "ais_reports").select(*slots)
+    score = lambda: trees.add_forest_probabilities(reports, forest, slots).selectExpr(*slots, "round(prob_0, 9)", "round(prob_1, 9)")
+    plain = score()
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 10)
+    joined = score()
+    assert plain.exceptAll(joined).count() == joined.exceptAll(plain).count() == 0
+
+
 def test_tree_rule_text(spark):
     df = spark.createDataFrame([(-1, 21.4835, []), (-1, 5.0, []), (-1, -0.0004, []), (2, None, [1.0, 3.0])],
                                "n int, t double, c array<double>")

@@ -6,8 +6,9 @@ and split). Nodes are numbered from 0 (the root) within a tree; a leaf has
 -1 for both children.
 
 Scoring turns each tree into one ``CASE WHEN`` expression returning its
-leaf, built once on the driver from the node rows (a model, bounded by its
-node count), so scoring is a projection with no Python.
+leaf, built once on the driver from the node rows, so scoring is a projection
+with no Python. A model with too many nodes for that stays a table: rows go down
+its trees level by level, one join each.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import broadcast_if_small
+from wakeline.session import broadcast_if_small, cut_lineage
 
-# Largest model collected to the driver to build a scoring expression.
+# Largest model collected to the driver to build a scoring expression; larger ones are joined.
 MAX_MODEL_NODES = 200_000
 # Lookup tables (slot names, class labels) are broadcast up to this size.
 MAX_LOOKUP_ROWS = 100_000
@@ -111,9 +112,6 @@ class _Node:
 
 def _collect_trees(forest: DataFrame) -> dict[int, dict[int, _Node]]:
     nodes = flatten_nodes(forest)
-    n = nodes.count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model has {n} nodes, more than {MAX_MODEL_NODES} to build a scoring expression")
     trees: dict[int, dict[int, _Node]] = {}
     for r in nodes.select("treeID", "id", "leftChild", "rightChild", "impurityStats", "split").collect():
         s = r["split"]
@@ -152,6 +150,42 @@ def _double_array(values: list[float]) -> str:
     return f"array({', '.join(_sql_double(v) for v in values)})"
 
 
+def _probabilities_by_level(rows: DataFrame, forest: DataFrame, slots: list[str], num_classes: int, prefix: str) -> DataFrame:
+    """The probabilities of :func:`add_forest_probabilities` for models of any size.
+
+    Every row starts at the root of every tree. A level's join finds the nodes that rows
+    have reached; rows at a leaf are done, the others step to a child.
+    """
+    rule = F.col("split.leftCategoriesOrThreshold")
+    nodes = flatten_nodes(forest).select(
+        "treeID", F.col("id").alias("_node"), "leftChild", "rightChild", "impurityStats",
+        F.col("split.featureIndex").alias("_slot"), F.col("split.numCategories").alias("_categories"), rule.alias("_rule"),
+    )
+    nodes = cut_lineage(nodes)
+    rows = cut_lineage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    roots = nodes.where("_node = 0").select("treeID", "_node")
+    trees = roots.count()
+    values = F.array(*[F.col(f"`{c}`").cast("double") for c in slots]).alias("_x")
+    walk = rows.select("_row", values).crossJoin(broadcast_if_small(roots, MAX_LOOKUP_ROWS))
+    x = F.get("_x", F.col("_slot"))
+    goes_left = F.when(F.col("_categories") == -1, x <= F.get("_rule", F.lit(0))).otherwise(F.array_contains("_rule", x))
+    child = F.when(goes_left, F.col("leftChild")).otherwise(F.col("rightChild"))
+    total = F.aggregate("impurityStats", F.lit(0.0), lambda a, b: a + b)
+    shares = [F.when(total > 0, F.coalesce(F.get("impurityStats", F.lit(c)), F.lit(0.0)) / total).otherwise(0.0) for c in range(num_classes)]
+    names = [f"{prefix}{c}" for c in range(num_classes)]
+    ended = None
+    while True:
+        reached = cut_lineage(walk.join(nodes, ["treeID", "_node"]))
+        done = reached.where("leftChild = -1").select("_row", *[s.alias(c) for s, c in zip(shares, names)])
+        ended = done if ended is None else ended.union(done)
+        further = reached.where("leftChild <> -1")
+        if further.isEmpty():
+            break
+        walk = further.select("_row", "_x", "treeID", child.alias("_node"))
+    means = ended.groupBy("_row").agg(*[(F.sum(c) / trees).alias(c) for c in names])
+    return rows.join(means, "_row").drop("_row")
+
+
 def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[str], num_classes: int = 2,
                              prefix: str = "prob_") -> DataFrame:
     """Add ``prob_<c>``: the mean over trees of the leaf's class share (impurityStats normalised).
@@ -161,6 +195,8 @@ def add_forest_probabilities(rows: DataFrame, forest: DataFrame, slots: list[str
     are literal arrays indexed by that id. Expressions are written as SQL
     text, one call per column however large the model.
     """
+    if flatten_nodes(forest).count() > MAX_MODEL_NODES:
+        return _probabilities_by_level(rows, forest, slots, num_classes, prefix)
     trees = _collect_trees(forest)
     tids = sorted(trees)
     node_cols = [f"_node{t}" for t in tids]
