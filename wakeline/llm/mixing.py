@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.stored import in_order, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]*"
 WEIGHTS = (3, 1, 2)
 TOTAL = 1.5
 MOST_COPIES = 2
@@ -115,17 +116,17 @@ def mix_sources(
         .withColumn("order", F.xxhash64("doc_id", "text_mark", F.lit("mix")))
     )
     chunks = F.ceil(F.col("documents") / CHUNK)
-    decided = None
+    # Most rows of a source may be blank or wanted a whole number of times: nothing to decide.
+    undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
+    decided, wanted = wanted.where(~undecided), wanted.where(undecided)
     while True:
         chunk = F.pmod(F.col("order"), F.greatest(chunks, F.lit(1))).alias("chunk")
         done = stored(wanted.groupBy("source", chunk).applyInPandas(_decide, wanted.schema), "mix-decided")
-        open_ = done.where("chance > 0 and chance < 1")
         if done.where("documents > 0").agg(F.max(chunks)).first()[0] in (None, 1):
-            decided = done if decided is None else decided.union(done)
+            decided = decided.union(done)
             break
-        over = done.where("chance <= 0 or chance >= 1")
-        decided = over if decided is None else decided.union(over)
-        wanted = open_.withColumn("documents", F.ceil(F.lit(2) * chunks).cast("long"))
+        decided = decided.union(done.where(~undecided))
+        wanted = done.where(undecided).withColumn("documents", F.ceil(F.lit(2) * chunks).cast("long"))
     part = F.round(F.col("chance") * F.col("size")).cast("long")
     return decided.select(
         "doc_id", "text_mark", "size", "source_size", "target", (F.col("copies") * F.col("size") + part).alias("taken")
@@ -135,7 +136,7 @@ def mix_sources(
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as often as they are taken; columns stay as they are.
 
-    A document taken in part keeps its first words, with single spaces, and its
+    A document taken in part keeps its text up to the end of its last word taken, and its
     n_chars then counts these. Rows that repeat both doc_id and text are taken alike.
     """
     taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"))
@@ -144,7 +145,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
     rest = (F.col("_taken") % F.col("_size")).cast("int")
     parts = F.concat(F.array_repeat(F.lit(0), whole), F.array_repeat(rest, F.when(rest > 0, 1).otherwise(0)))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})")), 1, F.col("_part")), " ")
+    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({SPACE}{WORD})")), 1, F.col("_part")), "")
     mixed = docs.join(taken, same).withColumn("_part", F.explode(parts))
     mixed = mixed.withColumn("text", F.when(F.col("_part") > 0, cut).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

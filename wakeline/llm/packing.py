@@ -1,7 +1,8 @@
 """Packing token pieces into training sequences by cutting-stock column generation.
 
 Texts longer than a sequence are cut into full sequences and a rest. The rests
-are counted by length, in steps of ``GRAIN`` tokens. From this histogram, which is
+are counted by length, in steps of ``GRAIN`` tokens; short ones are bundled first, so
+that rounding wastes nothing on them. From this histogram, which is
 small however many texts there are, a linear program finds the patterns of
 lengths that fill sequences best. Rests are then ranked within their length, and
 a pattern's slots go to consecutive ranks, so the assignment is one join with a
@@ -10,6 +11,9 @@ table of rank ranges.
 
 from __future__ import annotations
 
+from collections import Counter
+from math import gcd
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,24 +38,50 @@ def _slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, i
     return slots
 
 
+def _items(counts: dict[int, int], grain: int, short: int) -> list[tuple[int, int, int, int, int, int]]:
+    """(length, first place, end place, pieces per item, item size in grains, first item of that size).
+
+    Pieces up to ``short`` tokens are bundled by equal length so that a bundle is a whole
+    number of grains long. What a length leaves over, less than a bundle, and longer pieces
+    are items of their own, rounded up.
+    """
+    items, place, of_size = [], 0, Counter()
+    for length in sorted(counts):
+        each = grain // gcd(length, grain) if length <= short else 1
+        bundled = counts[length] // each * each
+        for pieces, per in ((bundled, each), (counts[length] - bundled, 1)):
+            size = -(-length * per // grain)
+            if pieces:
+                items.append((length, place, place + pieces, per, size, of_size[size]))
+            of_size[size] += pieces // per
+            place += pieces
+    return items
+
+
 def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, grain: int = GRAIN) -> DataFrame:
     """Adds sequence_id and offset to rows with doc_id, start and length (1 to ``sequence``).
 
     More columns are kept and travel along, so keep them narrow. Offsets in a
-    sequence begin at 0 and leave no gap. At most ``sequence / grain`` lengths are
-    told apart, which bounds the histogram and the slot table at any input size.
+    sequence begin at 0 and leave no gap. At most ``sequence / grain`` sizes are
+    told apart, which bounds the linear program and the slot table at any input size.
     """
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / grain).cast("int"))
-    placed = in_order(sized, F.col("_size"), F.col("doc_id"), F.col("start"), F.col("length"))
-    counts = {r["_size"]: r["n"] for r in placed.groupBy("_size").agg(F.count("*").alias("n")).collect()}
-    slots = _slots(counts, sequence // grain)
-    below = {size: sum(n for s, n in counts.items() if s < size) for size in counts}
-    table = placed.sparkSession.createDataFrame(
-        [(s, below[s] + a, below[s] + b, first, each) for s, a, b, first, each in slots],
-        "_size int, _from long, _to long, _first long, _each long",
+    placed = in_order(pieces, F.col("length"), F.col("doc_id"), F.col("start"))
+    counts = {r["length"]: r["n"] for r in placed.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    spark = placed.sparkSession
+    items = _items(counts, grain, sequence // 2 // grain)
+    by_length = spark.createDataFrame(items, "_length long, _a long, _b long, _per long, _size int, _before long")
+    sizes = Counter()
+    for _, a, b, per, size, _ in items:
+        sizes[size] += (b - a) // per
+    slots = spark.createDataFrame(
+        _slots(dict(sizes), sequence // grain), "_slot_size int, _from long, _to long, _first long, _each long"
     )
-    assigned = placed.join(F.broadcast(table), "_size").where("place >= _from and place < _to")
-    assigned = assigned.withColumn("sequence_id", F.col("_first") + F.floor((F.col("place") - F.col("_from")) / F.col("_each")))
+    of_length = (F.col("length") == F.col("_length")) & (F.col("place") >= F.col("_a")) & (F.col("place") < F.col("_b"))
+    item = F.col("_before") + F.floor((F.col("place") - F.col("_a")) / F.col("_per"))
+    sized = placed.join(F.broadcast(by_length), of_length).withColumn("_item", item)
+    of_size = (F.col("_size") == F.col("_slot_size")) & (F.col("_item") >= F.col("_from")) & (F.col("_item") < F.col("_to"))
+    assigned = sized.join(F.broadcast(slots), of_size)
+    assigned = assigned.withColumn("sequence_id", F.col("_first") + F.floor((F.col("_item") - F.col("_from")) / F.col("_each")))
     before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return assigned.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(
         *pieces.columns, "sequence_id", "offset"
