@@ -204,6 +204,20 @@ def test_toxic_sentences_are_learned_from_text_labels(spark):
     assert train_toxicity(table, table.select("doc_id", F.lit(0).alias("toxic"))) is None
 
 
+def test_toxicity_is_learned_from_long_texts_too(spark, monkeypatch):
+    """Made-up texts that are all long, also where the sample has no room for most of them."""
+    rng = random.Random(8)
+    texts = [(i, _prose(rng, 5000) + (" you zark fool. " if i % 4 == 0 else " ") + _prose(rng, 40), int(i % 4 == 0)) for i in range(160)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    assert min(len(t) for _, t, _ in texts) > 20_000
+    model = train_toxicity(table, table.select("doc_id", "toxic"))
+    short = spark.createDataFrame([(1, "ba do. you zark fool. lu me."), (2, "ba do. lu me.")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(short, model).collect()}
+    assert scores[1] > 0.5 > scores[2]
+    monkeypatch.setattr("wakeline.llm.toxicity.LEARNED_CHARS", 10)
+    assert train_toxicity(table, table.select("doc_id", "toxic")) is not None
+
+
 def test_perplexity_tells_bad_texts(corpus):
     docs, labels = corpus
     judged = judge_quality(docs, labels.where("quality = 1")).join(labels, "doc_id")

@@ -89,7 +89,8 @@ def fit(words: np.ndarray, of: np.ndarray, first: np.ndarray, positive: np.ndarr
     n, text = int(first[-1]), np.repeat(np.arange(len(positive)), np.diff(first))
     kept = telling_words(words, text[of], positive)[words]
     words, of = words[kept], of[kept]
-    weights, bias = np.zeros(BUCKETS), -4.0
+    # Many sentences to a text must not make it positive from the start: there would be no slope to follow.
+    weights, bias = np.zeros(BUCKETS), -max(4.0, 1.0 + np.log(n / len(positive)))
     speed, bias_speed = np.zeros(BUCKETS), 0.0
     for _ in range(STEPS):
         p = sentence_scores(weights, bias, words, of, n)

@@ -15,8 +15,8 @@ from wakeline.llm.word_hashing import slices
 
 #: About so many toxic and other texts are learned from, fewer if there are fewer.
 TOXIC_TEXTS, OTHER_TEXTS = 1000, 3000
-#: Longer texts (in characters) are scored, but not learned from.
-LONGEST_LEARNED = 20_000
+#: Characters learned from of either kind. The sample's longest texts go first, its shortest always stays.
+LEARNED_CHARS = 6_000_000
 
 Model = tuple[np.ndarray, float]
 
@@ -33,11 +33,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Model | None:
         return None
     share = F.when(F.col("_toxic") == 1, TOXIC_TEXTS / counts[1]).otherwise(OTHER_TEXTS / counts.get(0, 1))
     drawn = F.broadcast(labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000))
-    short = docs.where(F.length("text") <= LONGEST_LEARNED).select(F.col("doc_id").cast("long"), "text")
-    texts = short.join(drawn, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_toxic").toPandas()
-    texts = texts.sort_values(["doc_id", "_toxic", "text"])
-    if not (texts["_toxic"] == 1).any():
+    sample = docs.select(F.col("doc_id").cast("long"), "text", F.length("text").alias("length"))
+    sample = sample.where("length is not null").join(drawn, F.col("doc_id") == F.col("_id"))
+    sizes = sample.select("doc_id", "length", "_toxic").toPandas().sort_values(["_toxic", "length", "doc_id"])
+    kinds = sizes.groupby("_toxic")
+    sizes = sizes[(kinds["length"].cumsum() <= LEARNED_CHARS) | (kinds.cumcount() == 0)].drop_duplicates()
+    if not (sizes["_toxic"] == 1).any():
         return None
+    chosen = docs.sparkSession.createDataFrame(list(sizes.itertuples(index=False, name=None)), "doc_id long, length int, _toxic int")
+    texts = sample.join(F.broadcast(chosen), ["doc_id", "length", "_toxic"], "left_semi").select("doc_id", "text", "_toxic").toPandas()
+    texts = texts.sort_values(["doc_id", "_toxic", "text"])
     words, of, first = [], [], [np.zeros(1, np.int64)]
     for _, data, bounds in slices(pa.array(texts["text"], pa.large_string())):
         part = to_sentences(data, bounds)
