@@ -160,6 +160,18 @@ def test_boosted_stumps_split_between_any_two_values(spark, monkeypatch, few_row
     assert [right[i] for i in range(4)] == pytest.approx([acc for *_, acc in want])
 
 
+def test_boosting_counts_a_bounded_number_of_intervals(spark, monkeypatch):
+    """Labels without any pattern leave most intervals open; each count still stays near ``PARTS``."""
+    sizes, finer = [], boosting._finer
+    monkeypatch.setattr(boosting, "FEW_ROWS", 100)
+    monkeypatch.setattr(boosting, "PARTS", 64)
+    monkeypatch.setattr(boosting, "_finer", lambda *args: sizes.append(finer(*args)) or sizes[-1])
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(rng.random(5000), rng.integers(0, 3, 5000))], "a double, label double")
+    BoostedStumpsClassifier(inputCols=["a"], labelCol="label", numRounds=2, maxBins=16).fit(df)
+    assert len(sizes) > 2 and max(len(found.rows) for found in sizes) <= 128
+
+
 def test_boosting_matches_numpy(spark):
     rng = np.random.default_rng(5)
     n, k = 600, 3

@@ -20,15 +20,22 @@ TIE = 1e-13
 
 
 @dataclass
-class Interval:
-    """Rows with a feature's value from ``low`` to ``high``, both of which occur."""
+class Intervals:
+    """Rows counted in intervals of a feature's values, one array element each.
 
-    feature: int
-    low: float
-    high: float
+    The values reach from ``low`` to ``high``, both of which occur. ``within`` numbers the
+    wider interval that an interval is part of; those of one are in order of their values.
+    """
+
+    within: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     mass: np.ndarray
-    rows: int
-    before: np.ndarray | None = None
+    rows: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Intervals:
+        return Intervals(*[values[chosen] for values in vars(self).values()])
 
 
 def gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -40,34 +47,42 @@ def gain(left: np.ndarray, total: np.ndarray) -> np.ndarray:
     return out
 
 
-def _bound(interval: Interval, total: np.ndarray) -> float:
+def _bounds(before: np.ndarray, mass: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """What no split inside each interval exceeds."""
     k = len(total)
     if k > 10:
-        return float("inf")  # too many corners: look inside
-    corners = np.array(list(product((0.0, 1.0), repeat=k)))
-    return float(gain(interval.before + corners * interval.mass, total).max())
+        return np.full(len(mass), np.inf)  # too many corners: look inside
+    return np.max([gain(before + np.array(corner) * mass, total) for corner in product((0.0, 1.0), repeat=k)], axis=0)
 
 
-def best_split(intervals: list[Interval], total: np.ndarray, finer: Callable[[list[Interval]], list[list[Interval]]]):
+def best_split(found: Intervals, total: np.ndarray, finer: Callable[[Intervals], Intervals]):
     """(feature, threshold, class weights up to it) of the best split, or None if no feature has two values.
 
-    ``finer`` counts the rows of each given interval in smaller ones, in order of their values.
-    Of equally good splits the first feature's least threshold counts.
+    ``found`` has all rows, with the feature as ``within``. ``finer`` counts the rows of the
+    given intervals in smaller ones. Of equally good splits the first feature's least
+    threshold counts.
     """
     best = None
-    groups = [[i for i in intervals if i.feature == f] for f in sorted({i.feature for i in intervals})]
-    start = [np.zeros(len(total)) for _ in groups]
-    while groups:
-        for before, group in zip(start, groups):
-            for interval in group:
-                interval.before = before
-                before = before + interval.mass
-                if (total - before).sum() > TIE and before.sum() > 0:
-                    found = (float(gain(before, total)), interval.feature, interval.high, before)
-                    if best is None or found[0] > best[0] + TIE or (found[0] > best[0] - TIE and found[1:3] < best[1:3]):
-                        best = found
+    start = np.zeros((int(found.within.max(initial=-1)) + 1, len(total)))
+    while len(found.rows):
+        # Summed for each wider interval alone, so that a class without rows stays at exactly 0.
+        cuts = np.flatnonzero(np.diff(found.within)) + 1
+        firsts = np.append(0, cuts)
+        steps = [np.cumsum(np.vstack([start[found.within[at]], part]), axis=0) for at, part in zip(firsts, np.split(found.mass, cuts))]
+        before, upto = np.concatenate([s[:-1] for s in steps]), np.concatenate([s[1:] for s in steps])
+        ends = np.flatnonzero(((total - upto).sum(axis=1) > TIE) & (upto.sum(axis=1) > 0))
+        if len(ends):
+            gains = gain(upto[ends], total)
+            ends, gains = ends[gains >= gains.max() - TIE], gains[gains >= gains.max() - TIE]
+            at = np.lexsort((found.high[ends], found.feature[ends]))[0]
+            end = ends[at]
+            new = (float(gains.max()), int(found.feature[end]), float(found.high[end]), upto[end])
+            if best is None or new[0] > best[0] + TIE or (new[0] > best[0] - TIE and new[1:3] < best[1:3]):
+                best = new
         least = -np.inf if best is None else best[0] - TIE
-        left = [i for group in groups for i in group if i.low < i.high and _bound(i, total) > least]
-        start = [i.before for i in left]
-        groups = finer(left) if left else []
+        open_ = found.low < found.high
+        open_[open_] = _bounds(before[open_], found.mass[open_], total) > least
+        if not open_.any():
+            break
+        start, found = before[open_], finer(found.where(open_))
     return best and best[1:]

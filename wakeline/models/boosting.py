@@ -7,38 +7,41 @@ each row's weight by ``exp(-(k-1)/k * sum_c y_c ln p_c)`` with ``y_c`` 1 for
 the row's class and ``-1/(k-1)`` otherwise (Zhu, Zou, Rosset and Hastie,
 "Multi-class AdaBoost", 2009).
 
-On Spark the rows are binned once by approximate quantiles. Each row carries
-its log weight and class scores as columns. A round first sums the weights per
-class, feature and bin, with the training accuracy of the ensemble so far, and
-then looks more closely into the few bins that may hold a better split than
-their edges (:mod:`wakeline.models.best_split`), so the stump is the best of all
-splits between distinct values. The stump then updates the state
-columns as narrow projections, and the state is reliably checkpointed every
-few rounds, so lineage stays short and a lost executor costs little.
+On Spark the rows are packed into blocks of numbers once and kept in memory. A round
+first sums the weights per class, feature and bin in every block, with the training
+accuracy of the ensemble so far, and then looks more closely into the few bins that may
+hold a better split than their edges (:mod:`wakeline.models.best_split`), so the stump is
+the best of all splits between distinct values. However many rows there are, a count has
+a bounded number of intervals. Weights and scores follow from a row and the stumps, so a
+lost executor's blocks are made again from the stored rows.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.models.best_split import Interval, best_split
-from wakeline.session import cut_lineage
+from wakeline.models.best_split import Intervals, best_split
+from wakeline.session import run_dir
 
 EPS = float(np.finfo(np.float64).eps)
-# The per-row state is reliably checkpointed every this many rounds.
-CHECKPOINT_EVERY = 10
-# Rows whose distinct values are gathered as they are; more are first counted in this many parts.
+# Weights and scores are kept anew every this many rounds; between, they are brought up to date in each count.
+KEEP_EVERY = 10
+# Rows whose values are gathered as they are; more are first counted in about this many intervals.
 FEW_ROWS = 50_000
-PARTS = 1024
+PARTS = 8192
 
 
 @dataclass
@@ -68,13 +71,6 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-def _bin_sql(feature: str, cands: list[float]) -> str:
-    """Number of split candidates strictly below the value."""
-    if not cands:
-        return "0"
-    return " + ".join(f"CAST({_q(feature)} > {_d(t)} AS INT)" for t in cands)
-
-
 def _pick(values: list[float], idx: Column) -> Column:
     """values[idx] for a small integer index column."""
     out = F.lit(values[-1])
@@ -105,39 +101,108 @@ def argmax(scores: list[Column]) -> Column:
     return out
 
 
-def _intervals(rows: list, k: int, total: float, key, feature) -> list[Interval]:
-    """Sums by class put together to intervals, in order of ``key``."""
-    found: dict = {}
-    for r in rows:
-        one = found.setdefault(key(r), Interval(feature(r), r["low"], r["high"], np.zeros(k), 0))
-        one.low, one.high = min(one.low, r["low"]), max(one.high, r["high"])
-        one.mass[r["_y"]] += r["w"] / total
-        one.rows += r["n"]
-    return [found[place] for place in sorted(found)]
+class Block(NamedTuple):
+    """Some rows: values and bins by feature, class, log weight and class scores."""
+
+    x: np.ndarray
+    bins: np.ndarray
+    y: np.ndarray
+    log_weight: np.ndarray
+    scores: np.ndarray
+
+
+def _packed(data: DataFrame) -> DataFrame:
+    """The columns of ``data`` as blocks of doubles, one column after the other."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [c.cast(pa.float64()).to_numpy(zero_copy_only=False) for c in batch.columns]
+            yield pa.RecordBatch.from_arrays([pa.array([np.stack(columns).tobytes()], pa.binary())], ["block"])
+
+    return data.mapInArrow(pack, "block binary")
+
+
+def _block(values: bytes, cands: list[list[float]], k: int) -> Block:
+    """A packed block before the first round. A value's bin is the number of split candidates below it."""
+    table = np.frombuffer(values).reshape(len(cands) + 1, -1)
+    bins = np.stack([np.searchsorted(c, x) for c, x in zip(cands, table)]).astype(np.int32)
+    n = table.shape[1]
+    return Block(table[:-1], bins, table[-1].astype(np.int64), np.zeros(n), np.zeros((n, k)))
+
+
+def _advanced(block: Block, stumps: list[tuple[int, Stump]]) -> Block:
+    """The block after some more stumps, each with its feature's number."""
+    log_weight, scores = block.log_weight.copy(), block.scores.copy()
+    for j, stump in stumps:
+        left = (block.x[j] <= stump.threshold).astype(np.int64)
+        log_weight += np.array([stump.right_logw, stump.left_logw])[left, block.y]
+        scores += np.array([stump.right_scores, stump.left_scores])[left]
+    return block._replace(log_weight=log_weight, scores=scores)
+
+
+def _total(blocks: RDD, count: Callable[[Iterator[Block]], tuple], *merge: np.ufunc) -> tuple:
+    """What ``count`` says of each part of the blocks, merged array by array."""
+    parts = blocks.mapPartitions(lambda part: [count(part)])
+    return parts.treeReduce(lambda a, b: tuple(f(x, y) for f, x, y in zip(merge, a, b)))
 
 
-def _finer(weighted: DataFrame, feats: list[str], left: list[Interval], k: int) -> list[list[Interval]]:
+def _extents(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least value, greatest value and rows of ``n`` intervals without rows."""
+    return np.full(n, np.inf), np.full(n, -np.inf), np.zeros(n, np.int64)
+
+
+def _extend(extents: tuple[np.ndarray, np.ndarray, np.ndarray], at: np.ndarray, x: np.ndarray) -> None:
+    """Adds values ``x`` of the intervals ``at``."""
+    low, high, rows = extents
+    np.minimum.at(low, at, x)
+    np.maximum.at(high, at, x)
+    rows += np.bincount(at, minlength=len(rows))
+
+
+def _finer(blocks: RDD, shift: float, left: Intervals, k: int) -> Intervals:
     """Counts the rows of some intervals by value or, if they are many, by parts of each interval."""
-    few = sum(i.rows for i in left) <= FEW_ROWS
-    entries = []
-    for j in sorted({i.feature for i in left}):
-        x = _q(feats[j])
-        part = lambda i: x if few else f"floor(({x} - {_d(i.low)}) / {_d((i.high - i.low) / PARTS)})"
-        cases = " ".join(
-            f"WHEN {x} BETWEEN {_d(i.low)} AND {_d(i.high)} THEN named_struct('i', {at}, 'part', CAST({part(i)} AS DOUBLE), 'x', {x})"
-            for at, i in enumerate(left) if i.feature == j
-        )
-        entries.append(f"CASE {cases} END")
-    rows = (
-        weighted.selectExpr("_y", "_w", f"explode(array({', '.join(entries)})) AS _e").where("_e IS NOT NULL")
-        .groupBy("_y", "_e.i", "_e.part")
-        .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("_e.x").alias("low"), F.max("_e.x").alias("high"))
-        .collect()
-    )
-    parts: list[list] = [[] for _ in left]
-    for r in rows:
-        parts[r["i"]].append(r)
-    return [_intervals(own, k, 1.0, lambda r: r["part"], lambda r: i.feature) for own, i in zip(parts, left)]
+    features = [(int(j), np.flatnonzero(left.feature == j)) for j in np.unique(left.feature)]
+    features = [(j, at[np.argsort(left.low[at])]) for j, at in features]
+
+    def inside(block: Block) -> Iterator[tuple[np.ndarray, ...]]:
+        """Interval, value, class and weight of a feature's rows that lie in one of the intervals."""
+        weight = np.exp(block.log_weight - shift)
+        for j, at in features:
+            x = block.x[j]
+            place = np.searchsorted(left.low[at], x, "right") - 1
+            rows = np.flatnonzero((place >= 0) & (x <= left.high[at][place]))
+            yield at[place[rows]], x[rows], block.y[rows], weight[rows]
+
+    if left.rows.sum() <= FEW_ROWS:
+        found = blocks.flatMap(inside).collect()
+        at, x, y, weight = (np.concatenate(values) for values in zip(*found))
+        order = np.lexsort((x, at))
+        at, x, y, weight = at[order], x[order], y[order], weight[order]
+        new = np.append(True, (at[1:] != at[:-1]) | (x[1:] != x[:-1]))
+        group, n = np.cumsum(new) - 1, int(new.sum())
+        mass = np.bincount(group * k + y, weight, n * k).reshape(n, k)
+        return Intervals(at[new], left.feature[at[new]], x[new], x[new], mass, np.bincount(group))
+
+    parts = max(2, PARTS // len(left.rows))
+    n = len(left.rows) * parts
+
+    def count(some: Iterator[Block]) -> tuple:
+        mass, extents = np.zeros(n * k), _extents(n)
+        for block in some:
+            for at, x, y, weight in inside(block):
+                low, high = left.low[at], left.high[at]
+                with np.errstate(all="ignore"):
+                    share = np.nan_to_num((x - low) / (high - low))
+                # The greatest value is never in the first part, so every interval gets smaller.
+                part = np.where(x == high, parts - 1, np.minimum((share * parts).astype(np.int64), parts - 1))
+                part += at * parts
+                mass += np.bincount(part * k + y, weight, n * k)
+                _extend(extents, part, x)
+        return mass, *extents
+
+    mass, low, high, rows = _total(blocks, count, np.add, np.minimum, np.maximum, np.add)
+    within = np.repeat(np.arange(len(left.rows)), parts)
+    return Intervals(within, left.feature[within], low, high, mass.reshape(n, k), rows).where(rows > 0)
 
 
 class _BoostParams(HasInputCols, HasLabelCol, HasPredictionCol):
@@ -170,72 +235,72 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         rate = self.getOrDefault("learningRate")
         k = self.getOrDefault("numClasses") or int(dataset.agg(F.max(label)).first()[0]) + 1
         data = dataset.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(label).cast("int").alias("_y"))
-        cands = self._candidates(data, feats)
-        # Bin index: number of candidates below the value, so "bin <= t" means "x <= cands[t]".
-        # Expressions are written as SQL text: one call per column, however many terms.
-        binned = data.selectExpr(
-            *[_q(f) for f in feats], "_y",
-            *[f"{_bin_sql(f, cands[f])} AS _b{j}" for j, f in enumerate(feats)],
-        )
-        bin_cols = [f"_b{j}" for j in range(len(feats))]
-        scores = [f"_s{c}" for c in range(k)]
-        # Per-row state: log weight and class scores of the stumps so far.
-        state = cut_lineage(binned.selectExpr(
-            *[_q(f) for f in feats], "_y", *bin_cols, "0D AS _lw", *[f"0D AS {c}" for c in scores]
-        ))
-        correct_sql = (f"CAST(array_position(array({', '.join(scores)}), greatest({', '.join(scores)})) - 1 = _y AS INT)"
-                       if k > 1 else "1")
-        entries_sql = (
-            "explode(array("
-            + ", ".join(f"named_struct('j', {j}, 'b', _b{j}, 'x', {_q(f)})" for j, f in enumerate(feats))
-            + f", named_struct('j', -1, 'b', {correct_sql}, 'x', 0D))) AS _e"
-        )
+        cands = list(self._candidates(data, feats).values())
+        path = run_dir(data.sparkSession, "boosting_rows")
+        _packed(data).write.parquet(path)
+        rows_again = data.sparkSession.read.schema("block binary").parquet(path)
+        blocks = rows_again.rdd.map(lambda row: _block(bytes(row[0]), cands, k)).persist(StorageLevel.MEMORY_AND_DISK)
+        d, size = len(feats), max(map(len, cands)) + 1
+
+        def measure(some: Iterator[Block]) -> tuple:
+            extents = _extents(d * size)
+            for block in some:
+                for j in range(d):
+                    _extend(extents, j * size + block.bins[j], block.x[j])
+            return extents
+
+        low, high, rows = _total(blocks, measure, np.minimum, np.maximum, np.add)
+        n_rows = int(rows[:size].sum())
+        feature = np.repeat(np.arange(d), size)
+
+        def counted(state: RDD, shift: float) -> tuple[np.ndarray, float]:
+            """Weights by feature, bin and class, and the share of rows that the stumps so far get right."""
+
+            def count(some: Iterator[Block]) -> tuple:
+                mass, right = np.zeros((d, size * k)), 0
+                for block in some:
+                    weight = np.exp(block.log_weight - shift)
+                    right += int((block.scores.argmax(axis=1) == block.y).sum())
+                    for j in range(d):
+                        mass[j] += np.bincount(block.bins[j] * k + block.y, weight, size * k)
+                return mass, right
+
+            mass, right = _total(state, count, np.add, np.add)
+            return mass.reshape(d * size, k), float(right / n_rows)
+
         stumps: list[Stump] = []
         history: list[dict] = []
-        shift = 0.0
+        fresh: list[tuple[int, Stump]] = []
+        state, shift, outdated = blocks, 0.0, None
         for rnd in range(1, rounds + 1):
-            # Long form: one (feature, bin) entry per row and feature, plus one
-            # (-1, correct) entry, summed by class: a small grouped aggregate.
-            rows = (
-                state.selectExpr("_y", f"exp(_lw - {_d(shift)}) AS _w", entries_sql)
-                .groupBy("_y", "_e.j", "_e.b")
-                .agg(F.sum("_w").alias("w"), F.count(F.lit(1)).alias("n"), F.min("_e.x").alias("low"), F.max("_e.x").alias("high"))
-                .collect()
-            )
-            n_rows = sum(r["n"] for r in rows if r["j"] == -1)
+            mass, accuracy = counted(state, shift)
+            if outdated:
+                outdated = outdated.unpersist() and None
             if stumps:
-                history[-1]["train_accuracy"] = sum(r["n"] for r in rows if r["j"] == -1 and r["b"] == 1) / n_rows
-            total = float(sum(r["w"] for r in rows if r["j"] == -1))
-            classes = np.bincount([r["_y"] for r in rows if r["j"] == -1], [r["w"] / total for r in rows if r["j"] == -1], k)
-            weighted = state.withColumn("_w", F.expr(f"exp(_lw - {_d(shift + math.log(total))})"))
-            first = _intervals([r for r in rows if r["j"] >= 0], k, total, lambda r: (r["j"], r["b"]), lambda r: r["j"])
-            split = best_split(first, classes, lambda left: _finer(weighted, feats, left, k))
-            stump = self._stump(split, classes, feats, k, rate)
+                history[-1]["train_accuracy"] = accuracy
+            classes = mass[:size].sum(axis=0)
+            # Rescale so that the weights entering this round sum to one.
+            total = float(classes.sum())
+            shift += math.log(total)
+            first = Intervals(feature, feature, low, high, mass / total, rows).where(rows > 0)
+            split = best_split(first, classes / total, lambda left: _finer(state, shift, left, k))
+            stump = self._stump(split, classes / total, feats, k, rate)
             if stump is None:
                 break
             stumps.append(stump)
             history.append({"round": rnd, "feature": stump.feature, "threshold": stump.threshold,
                             "weighted_error": stump.weighted_error, "train_accuracy": None})
-            # Rescale so that the weights entering this round summed to one.
-            shift += math.log(total)
-            left = f"{_q(stump.feature)} <= {_d(stump.threshold)}"
-
-            def by_class(values: list[float]) -> str:
-                return f"element_at(array({', '.join(_d(v) for v in values)}), _y + 1)"
-
-            updated = state.selectExpr(
-                *[_q(f) for f in feats], "_y", *bin_cols,
-                f"_lw + CASE WHEN {left} THEN {by_class(stump.left_logw)} ELSE {by_class(stump.right_logw)} END AS _lw",
-                *[f"{sc} + CASE WHEN {left} THEN {_d(stump.left_scores[c])} ELSE {_d(stump.right_scores[c])} END AS {sc}"
-                  for c, sc in enumerate(scores)],
-            )
-            # Narrow projections are cheap to recompute from the last checkpoint.
-            state = cut_lineage(updated) if rnd % CHECKPOINT_EVERY == 0 else updated
+            fresh.append((feats.index(stump.feature), stump))
+            state = blocks.map(lambda block, new=tuple(fresh): _advanced(block, new))
+            if rnd % KEEP_EVERY == 0:
+                state = state.persist(StorageLevel.MEMORY_AND_DISK)
+                blocks, outdated, fresh = state, blocks, []
             if stump.weighted_error <= 0.0:
                 break
         if stumps:
-            final = state.selectExpr(f"{correct_sql} AS c").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("n")).first()
-            history[-1]["train_accuracy"] = final["c"] / final["n"]
+            history[-1]["train_accuracy"] = counted(state, shift)[1]
+        for kept in filter(None, (blocks, outdated)):
+            kept.unpersist()
         model = BoostedStumpsModel(stumps=stumps, num_classes=k, history=history)
         model._set(inputCols=feats, predictionCol=self.getPredictionCol(), labelCol=label)
         return model
