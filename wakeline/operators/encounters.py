@@ -9,13 +9,16 @@ from wakeline.functions.geo import leg_distance
 from wakeline.sources.tables import utc_day
 
 # A little more than a nautical mile of latitude, so that rounding loses no meeting.
-BAND_DEGREES = 0.017
+REACH_DEGREES = 0.017
+# Cells are larger than what a meeting can span, so that few reports are near an edge.
+BAND_DEGREES = 2 * REACH_DEGREES
+STEPS = 4
 
 
 def _lon_cells(band: Column, miles: float) -> Column:
-    """Cells around a band of latitude, each as wide as a meeting in it or the next band can be."""
+    """Cells around a band of latitude, each twice as wide as a meeting in it or the next band can be."""
     farthest = F.least(F.greatest(F.abs(band - 1), F.abs(band + 2)) * BAND_DEGREES * miles, F.lit(90.0))
-    cells = F.floor(F.cos(F.radians(farthest)) * 360 / (BAND_DEGREES * miles))
+    cells = F.floor(F.cos(F.radians(farthest)) * 360 / (2 * REACH_DEGREES * miles))
     return F.when(cells >= 3, cells).otherwise(1)
 
 
@@ -30,14 +33,17 @@ def encounters(reports: DataFrame, miles: float = 1.0, seconds: int = 60) -> Dat
     """
     valid = F.col("LAT").between(-90, 90) & F.col("LON").between(-180, 180)
     points = reports.where(valid).select("MMSI", F.unix_micros("BaseDateTime").alias("us"), "LAT", "LON").distinct()
-    band, step = F.floor(F.col("LAT") / (BAND_DEGREES * miles)), F.floor(F.col("us") / (seconds * 1_000_000))
+    band = lambda lat: F.floor(lat / (BAND_DEGREES * miles))
+    step = lambda us: F.floor(us / (STEPS * seconds * 1_000_000))
     cells = _lon_cells(F.col("band"), miles)
-    around = F.floor((F.col("LON") + 180) / 360 * F.col("cells"))
-
-    a = points.withColumns({"band": band, "step": step}).withColumn("cells", cells).withColumn("cell", F.pmod(around, F.col("cells")))
-    b = points.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).withColumn("cells", cells)
-    near = F.array_distinct(F.array(*[F.pmod(around + d, F.col("cells")) for d in (-1, 0, 1)]))
-    b = b.withColumn("cell", F.explode(near)).withColumn("step", F.explode(F.sequence(step - 1, step + 1)))
+    around = (F.col("LON") + 180) / 360 * F.col("cells")
+    cell = lambda place: F.pmod(F.floor(place), F.col("cells"))
+
+    a = points.withColumns({"band": band(F.col("LAT")), "step": step(F.col("us"))}).withColumn("cells", cells).withColumn("cell", cell(around))
+    reach, span = REACH_DEGREES * miles, seconds * 1_000_000
+    b = points.withColumn("band", F.explode(F.sequence(band(F.col("LAT") - reach), band(F.col("LAT") + reach)))).withColumn("cells", cells)
+    b = b.withColumn("cell", F.explode(F.array_distinct(F.array(cell(around - 0.5), cell(around + 0.5)))))
+    b = b.withColumn("step", F.explode(F.sequence(step(F.col("us") - span), step(F.col("us") + span))))
     b = b.select("band", "step", "cell", F.col("MMSI").alias("MMSI_b"), F.col("us").alias("us_b"), F.col("LAT").alias("LAT_b"), F.col("LON").alias("LON_b"))
 
     dist = leg_distance(F.col("LAT"), F.col("LON"), F.col("LAT_b"), F.col("LON_b"), wrap_longitude=True)
