@@ -37,6 +37,8 @@ from wakeline.models.best_split import Intervals, best_split
 from wakeline.session import run_dir
 
 EPS = float(np.finfo(np.float64).eps)
+# Differences of weights that sum to one are not told from 0 below this.
+ROUNDING = 1e-15
 # Weights and scores are kept anew every this many rounds; between, they are brought up to date in each count.
 KEEP_EVERY = 10
 # Rows whose values are gathered as they are; more are first counted in about this many intervals.
@@ -317,7 +319,9 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         if total.sum() <= 0:
             return None
         j, thr, left = split or (0, float("inf"), total)
-        f, right = feats[j], np.clip(total - left, 0.0, None)
+        f, right = feats[j], total - left
+        # A class without rows on the right must count as absent, not as what rounding leaves.
+        right[right < ROUNDING] = 0.0
 
         def leaf(m):
             s = m.sum()
