@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from wakeline.operators.voyage_features import FEATURE_KEYS
 from wakeline.plans.profiles import consolidated_reports
 from wakeline.plans.training import voyage_key, voyage_month
 from wakeline.plans.voyages import clean_voyage_features
-from wakeline.session import run_dir
+from wakeline.session import learning_rows, run_dir
 from wakeline.sources import sinks
 
 REPORT_EXPERIMENTS = [
@@ -41,10 +40,6 @@ VOYAGE_MONTH_EXPERIMENTS = [
 FOREST_EXPERIMENT = xp.Experiment(12, "report", "5 days", "point", POINT_FEATURES, "forest")
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-day report training rows with finite point features and a row key."""
     return xp.finite_rows(consolidated_reports(spark, data_dir, keep_key=True), POINT_FEATURES)
@@ -63,7 +58,7 @@ def voyage_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _study(spark: SparkSession, rows: DataFrame, experiments: list[xp.Experiment], output: str | None,
            test_fraction: float = 0.3) -> list[xp.Result]:
-    rows = _persisted(rows)
+    rows = learning_rows(rows, "learning_rows")
     train, test = xp.hash_split(rows, "row_key", test_fraction)
     results = [xp.run(e, train, test) for e in experiments]
     if output:
@@ -107,7 +102,7 @@ def coefficient_table(spark: SparkSession, result: xp.Result) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the month voyage logistic model (experiment 10)."""
-    rows = _persisted(voyage_month_rows(spark, data_dir))
+    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, test = xp.hash_split(rows, "row_key")
     result = xp.run(VOYAGE_MONTH_EXPERIMENTS[1], train, test)
     return coefficient_table(spark, result)
@@ -115,7 +110,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaboost_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-by-round history of boosted stumps on the month voyage training rows."""
-    rows = _persisted(voyage_month_rows(spark, data_dir))
+    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, _ = xp.hash_split(rows, "row_key")
     indexed = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(train).transform(train)
     model = BoostedStumpsClassifier(inputCols=VOYAGE_FEATURES, labelCol="label_index", numRounds=50).fit(indexed)
@@ -127,7 +122,7 @@ def adaboost_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_test_accuracy_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the month study's boosted stumps after each round, and the first best round."""
-    rows = _persisted(voyage_month_rows(spark, data_dir))
+    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, test = xp.hash_split(rows, "row_key")
     fitted = xp.build_pipeline(VOYAGE_FEATURES, "adaboost", train.count()).fit(train)
     model, labels = fitted.stages[-1], fitted.stages[0].labelsArray[0]
@@ -151,7 +146,7 @@ def forest_pleasure_vs_rescue(spark: SparkSession, data_dir: str, output: str |
     """
     output = output or run_dir(spark, "forest_study")
     rows = report_rows(spark, data_dir).where(F.col("VesselType").isin(FOREST_TYPES))
-    rows = _persisted(rows)
+    rows = learning_rows(rows, "learning_rows")
     train, test = xp.hash_split(rows, "row_key", test_fraction=0.25)
     result = xp.run(FOREST_EXPERIMENT, train, test)
     model_path = os.path.join(output, "model")
@@ -227,7 +222,7 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean voyage of the month scored by the month decision tree (experiment 9)."""
-    rows = _persisted(voyage_month_rows(spark, data_dir))
+    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, test = xp.hash_split(rows, "row_key")
     result = xp.run(VOYAGE_MONTH_EXPERIMENTS[0], train, test)
     clean = clean_voyage_features(spark, data_dir).withColumn("label", F.lit(result.labels[0]))
@@ -238,7 +233,7 @@ def predict_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_month_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every clean voyage labelled by the month study's tree, logistic and boosted models, saved and read back."""
     output = output or run_dir(spark, "month_models")
-    rows = _persisted(voyage_month_rows(spark, data_dir))
+    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, _ = xp.hash_split(rows, "row_key")
     n_train = train.count()
     scored = clean_voyage_features(spark, data_dir)

@@ -20,7 +20,7 @@ from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.training import FIRST_DAY, FOREST_TYPES, LAST_OF_MONTH, POINT_FEATURES, VOYAGE_FEATURES
 from wakeline.plans.models import FOREST_EXPERIMENT, report_rows, voyage_month_rows
 from wakeline.plans.training import voyage_month
-from wakeline.session import run_dir
+from wakeline.session import learning_rows, run_dir
 from wakeline.sources.tables import current_reports
 
 RESCUE = "51"
@@ -99,8 +99,8 @@ def accuracy_on_later_days(
     Both spans include their ends. ``baseline`` is the accuracy of always saying the
     most frequent class of the training days.
     """
-    train = voyage_month(spark, data_dir, *train_days).persist()
-    later = voyage_month(spark, data_dir, *scored_days).withColumnRenamed("label", "truth").persist()
+    train = learning_rows(voyage_month(spark, data_dir, *train_days), "learning_rows")
+    later = learning_rows(voyage_month(spark, data_dir, *scored_days).withColumnRenamed("label", "truth"), "scored_rows")
     n_train = train.count()
     scores = None
     for kind in ("tree", "logistic", "adaboost"):
