@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.models.best_split import Intervals, best_split
-from wakeline.session import run_dir
+from wakeline.session import run_dir, tasks_for
 
 EPS = float(np.finfo(np.float64).eps)
 # Differences of weights that sum to one are not told from 0 below this.
@@ -241,7 +241,8 @@ class BoostedStumpsClassifier(Estimator, _BoostParams):
         path = run_dir(data.sparkSession, "boosting_rows")
         _packed(data).write.parquet(path)
         rows_again = data.sparkSession.read.schema("block binary").parquet(path)
-        blocks = rows_again.rdd.map(lambda row: _block(bytes(row[0]), cands, k)).persist(StorageLevel.MEMORY_AND_DISK)
+        # A round's passes are short, so few rows are not divided among many tasks.
+        blocks = rows_again.rdd.coalesce(tasks_for(data.count())).map(lambda row: _block(bytes(row[0]), cands, k)).persist(StorageLevel.MEMORY_AND_DISK)
         d, size = len(feats), max(map(len, cands)) + 1
 
         def measure(some: Iterator[Block]) -> tuple:

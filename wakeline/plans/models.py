@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -12,12 +13,21 @@ from pyspark.sql import functions as F
 from wakeline.models import experiments as xp
 from wakeline.models import trees
 from wakeline.models.boosting import BoostedStumpsClassifier, predictions_by_round
-from wakeline.operators.training import FIFTH_DAY, FIRST_DAY, FOREST_TYPES, MOTION_FEATURES, POINT_FEATURES, VOYAGE_FEATURES
+from wakeline.operators.training import (
+    FIFTH_DAY,
+    FIRST_DAY,
+    FOREST_TYPES,
+    LAST_OF_MONTH,
+    MOTION_FEATURES,
+    POINT_FEATURES,
+    VOYAGE_FEATURES,
+    voyage_training_set,
+)
 from wakeline.operators.voyage_features import FEATURE_KEYS
 from wakeline.plans.profiles import consolidated_reports
 from wakeline.plans.training import voyage_key, voyage_month
 from wakeline.plans.voyages import clean_voyage_features
-from wakeline.session import learning_rows, run_dir
+from wakeline.session import at_once, learning_rows, run_dir, stored_rows
 from wakeline.sources import sinks
 
 REPORT_EXPERIMENTS = [
@@ -56,14 +66,17 @@ def voyage_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return voyage_month(spark, data_dir).withColumn("row_key", voyage_key())
 
 
-def _study(spark: SparkSession, rows: DataFrame, experiments: list[xp.Experiment], output: str | None,
-           test_fraction: float = 0.3) -> list[xp.Result]:
-    rows = learning_rows(rows, "learning_rows")
-    train, test = xp.hash_split(rows, "row_key", test_fraction)
-    results = [xp.run(e, train, test) for e in experiments]
+def month_of(clean: DataFrame) -> DataFrame:
+    """:func:`voyage_month_rows` picked from clean voyage features of all days."""
+    in_month = F.col("day").between(F.lit(FIRST_DAY), F.lit(LAST_OF_MONTH))
+    return voyage_training_set(clean.where(in_month)).withColumn("row_key", voyage_key())
+
+
+def _study(rows: DataFrame, experiments: list[xp.Experiment], output: str | None = None, test_fraction: float = 0.3) -> list[xp.Result]:
+    """Results on ``rows``, which should be stored, as the models pass over them often."""
+    results = xp.run(experiments, *xp.hash_split(rows, "row_key", test_fraction))
     if output:
         sinks.write_table(xp.confusion_frame(results), os.path.join(output, "confusion"))
-    rows.unpersist()
     return results
 
 
@@ -73,20 +86,20 @@ def classify_reports_five_days(spark: SparkSession, data_dir: str, output: str |
     Writes each experiment's test confusion counts next to the metrics.
     """
     output = output or run_dir(spark, "report_study")
-    return xp.results_frame(spark, _study(spark, report_rows(spark, data_dir), REPORT_EXPERIMENTS, output))
+    return xp.results_frame(spark, _study(stored_rows(report_rows(spark, data_dir), "learning_rows"), REPORT_EXPERIMENTS, output))
 
 
 def classify_voyages_five_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Experiments 6-8 on voyage feature means of the first five days."""
     output = output or run_dir(spark, "voyage_five_day_study")
-    return xp.results_frame(spark, _study(spark, voyage_five_day_rows(spark, data_dir), VOYAGE_FIVE_DAY_EXPERIMENTS, output))
+    return xp.results_frame(spark, _study(stored_rows(voyage_five_day_rows(spark, data_dir), "learning_rows"), VOYAGE_FIVE_DAY_EXPERIMENTS, output))
 
 
 def classify_voyages_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Experiments 9-11 on all January voyages of the studied types; also writes the
     logistic coefficient table of experiment 10."""
     output = output or run_dir(spark, "voyage_month_study")
-    results = _study(spark, voyage_month_rows(spark, data_dir), VOYAGE_MONTH_EXPERIMENTS, output)
+    results = _study(stored_rows(voyage_month_rows(spark, data_dir), "learning_rows"), VOYAGE_MONTH_EXPERIMENTS, output)
     sinks.write_table(coefficient_table(spark, results[1]), os.path.join(output, "coefficients"))
     return xp.results_frame(spark, results)
 
@@ -104,7 +117,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the month voyage logistic model (experiment 10)."""
     rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
     train, test = xp.hash_split(rows, "row_key")
-    result = xp.run(VOYAGE_MONTH_EXPERIMENTS[1], train, test)
+    result = xp.run(VOYAGE_MONTH_EXPERIMENTS[1:2], train, test)[0]
     return coefficient_table(spark, result)
 
 
@@ -148,7 +161,7 @@ def forest_pleasure_vs_rescue(spark: SparkSession, data_dir: str, output: str |
     rows = report_rows(spark, data_dir).where(F.col("VesselType").isin(FOREST_TYPES))
     rows = learning_rows(rows, "learning_rows")
     train, test = xp.hash_split(rows, "row_key", test_fraction=0.25)
-    result = xp.run(FOREST_EXPERIMENT, train, test)
+    result = xp.run([FOREST_EXPERIMENT], train, test)[0]
     model_path = os.path.join(output, "model")
     result.fitted.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
@@ -182,13 +195,23 @@ def export_saved_tree(spark: SparkSession, model_path: str, result: xp.Result, o
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve experiments in one comparison table."""
-    results = (
-        _study(spark, report_rows(spark, data_dir), REPORT_EXPERIMENTS, None)
-        + _study(spark, voyage_five_day_rows(spark, data_dir), VOYAGE_FIVE_DAY_EXPERIMENTS, None)
-        + _study(spark, voyage_month_rows(spark, data_dir), VOYAGE_MONTH_EXPERIMENTS, None)
-    )
-    forest_rows = report_rows(spark, data_dir).where(F.col("VesselType").isin(FOREST_TYPES))
-    forest = _study(spark, forest_rows, [FOREST_EXPERIMENT], None, test_fraction=0.25)[0]
+    def report_studies() -> list[list[xp.Result]]:
+        rows = stored_rows(report_rows(spark, data_dir), "learning_rows")
+        two_classes = rows.where(F.col("VesselType").isin(FOREST_TYPES))
+        return at_once(spark, [
+            partial(_study, rows, REPORT_EXPERIMENTS), partial(_study, two_classes, [FOREST_EXPERIMENT], test_fraction=0.25)
+        ])
+
+    def voyage_studies() -> list[list[xp.Result]]:
+        # A voyage lies inside one day, so those of the first days are among the month's.
+        month = stored_rows(voyage_month_rows(spark, data_dir), "learning_rows")
+        first_days = month.where(F.col("day").between(F.lit(FIRST_DAY), F.lit(FIFTH_DAY)))
+        return at_once(spark, [
+            partial(_study, first_days, VOYAGE_FIVE_DAY_EXPERIMENTS), partial(_study, month, VOYAGE_MONTH_EXPERIMENTS)
+        ])
+
+    (of_reports, (forest,)), (of_first_days, of_month) = at_once(spark, [report_studies, voyage_studies])
+    results = of_reports + of_first_days + of_month
     rows = [(r.experiment.number, r.experiment.grain, r.experiment.span, r.experiment.feature_set, r.experiment.model,
              r.train_rows, r.test_rows, r.train_accuracy, r.test_accuracy, r.test_weighted_f1, None, None)
             for r in results]
@@ -222,25 +245,29 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_vessel_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean voyage of the month scored by the month decision tree (experiment 9)."""
-    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
-    train, test = xp.hash_split(rows, "row_key")
-    result = xp.run(VOYAGE_MONTH_EXPERIMENTS[0], train, test)
-    clean = clean_voyage_features(spark, data_dir).withColumn("label", F.lit(result.labels[0]))
-    scored = xp.decode(result.fitted, result.fitted.transform(clean))
+    clean = stored_rows(clean_voyage_features(spark, data_dir), "clean_voyages")
+    train, test = xp.hash_split(month_of(clean), "row_key")
+    result = xp.run(VOYAGE_MONTH_EXPERIMENTS[:1], train, test)[0]
+    known = clean.withColumn("label", F.lit(result.labels[0]))
+    scored = xp.decode(result.fitted, result.fitted.transform(known))
     return scored.select(*FEATURE_KEYS, "prediction", "predicted_label")
 
 
 def score_with_saved_month_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every clean voyage labelled by the month study's tree, logistic and boosted models, saved and read back."""
     output = output or run_dir(spark, "month_models")
-    rows = learning_rows(voyage_month_rows(spark, data_dir), "learning_rows")
-    train, _ = xp.hash_split(rows, "row_key")
-    n_train = train.count()
-    scored = clean_voyage_features(spark, data_dir)
-    for kind in ("tree", "logistic", "adaboost"):
+    scored = stored_rows(clean_voyage_features(spark, data_dir), "clean_voyages")
+    train, _ = xp.hash_split(month_of(scored), "row_key")
+    train = train.persist()
+    n_train, indexer = train.count(), xp.label_indexer().fit(train)
+    kinds = ("tree", "logistic", "adaboost")
+
+    def saved(kind: str) -> PipelineModel:
         path = os.path.join(output, kind)
-        xp.build_pipeline(VOYAGE_FEATURES, kind, n_train).fit(train).write().overwrite().save(path)
-        model = PipelineModel.load(path)
+        xp.build_pipeline(VOYAGE_FEATURES, kind, n_train, indexer).fit(train).write().overwrite().save(path)
+        return PipelineModel.load(path)
+
+    for kind, model in zip(kinds, at_once(spark, [partial(saved, kind) for kind in kinds])):
         # The label indexer needs some label that it knows; no model looks at it.
         known = scored.withColumn("label", F.lit(model.stages[0].labelsArray[0][0]))
         labels = xp.decode(model, model.transform(known)).withColumnRenamed("predicted_label", f"{kind}_label")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -20,7 +21,7 @@ from wakeline.operators.hot_tracks import voyage_points_balanced
 from wakeline.operators.training import FIRST_DAY, FOREST_TYPES, LAST_OF_MONTH, POINT_FEATURES, VOYAGE_FEATURES
 from wakeline.plans.models import FOREST_EXPERIMENT, report_rows, voyage_month_rows
 from wakeline.plans.training import voyage_month
-from wakeline.session import learning_rows, run_dir
+from wakeline.session import at_once, learning_rows, run_dir
 from wakeline.sources.tables import current_reports
 
 RESCUE = "51"
@@ -101,10 +102,11 @@ def accuracy_on_later_days(
     """
     train = learning_rows(voyage_month(spark, data_dir, *train_days), "learning_rows")
     later = learning_rows(voyage_month(spark, data_dir, *scored_days).withColumnRenamed("label", "truth"), "scored_rows")
-    n_train = train.count()
+    n_train, indexer = train.count(), xp.label_indexer().fit(train)
+    kinds = ("tree", "logistic", "adaboost")
+    fits = [partial(xp.build_pipeline(VOYAGE_FEATURES, kind, n_train, indexer).fit, train) for kind in kinds]
     scores = None
-    for kind in ("tree", "logistic", "adaboost"):
-        model = xp.build_pipeline(VOYAGE_FEATURES, kind, n_train).fit(train)
+    for kind, model in zip(kinds, at_once(spark, fits)):
         most_frequent = F.col("truth") == model.stages[0].labelsArray[0][0]
         counts = predicted(model, later).groupBy("day", "truth", "predicted_label").agg(F.count(F.lit(1)).alias("rows"))
         share = lambda right: F.sum(F.when(right, F.col("rows")).otherwise(0)) / F.sum("rows")
