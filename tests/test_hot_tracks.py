@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wakeline.operators import hot_tracks
 from wakeline.operators import segmentation as seg
@@ -98,3 +99,19 @@ def test_chunked_within_voyage_rates_and_circular_points_equal_plain(dense_track
     plain = circular_means(circular_points(seg.prune_and_identify(seg.segment(dense_track))))
     chunked = circular_means(hot_tracks.circular_points_chunked(dense_track, chunk_seconds=2600))
     assert _rows(chunked, plain.columns) == _rows(plain, plain.columns)
+
+
+def _most_rows_of_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.mark.parametrize("scope", ["day", "track"])
+def test_a_crowded_track_is_divided_among_tasks(spark, scope):
+    """A made-up ship with three times the reports that a task should hold, several in each second."""
+    rows = 3 * 200_000
+    made = {"MMSI": F.lit(111111111), "BaseDateTime": F.timestamp_seconds(F.lit(1_546_300_800) + F.col("id") % 80_000),
+            "LAT": F.rand(1) * 80, "LON": F.rand(2) * 80}
+    reports = spark.range(rows).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields])
+    points = hot_tracks.voyage_points_balanced(reports, seg.SegmentationParams(scope=scope)).select("MMSI", "dist")
+    assert points.count() == rows
+    assert _most_rows_of_a_task(points) < rows / 2
