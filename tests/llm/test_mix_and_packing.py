@@ -1,12 +1,15 @@
 """Full sequences from short texts, and a mix decided in several rounds. All rows are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from wakeline.llm import mixing
 from wakeline.llm.packing import pack_pieces
+from wakeline.llm.stored import stored
 
 
 @pytest.mark.parametrize("lengths", [[1], [17], [9, 17, 33, 127, 129], [2048, 1, 1023]])
@@ -26,6 +29,16 @@ def test_short_pieces_fill_their_sequences(spark, lengths):
     assert sum(r[2] for r in rows) >= 0.95 * 2048 * len(sequences)
 
 
+def test_stored_token_ids_take_little_room(spark):
+    """Ids of 32 bits whose upper half is empty, as those of most vocabularies."""
+    rng = random.Random(5)
+    ids = [b"".join(rng.randrange(49_000).to_bytes(4, "little") for _ in range(2048)) for _ in range(100)]
+    kept = stored(spark.createDataFrame([(i,) for i in ids], "ids binary").coalesce(1), "ids")
+    assert sorted(bytes(r.ids) for r in kept.collect()) == sorted(ids)
+    size = sum(Path(f.removeprefix("file://")).stat().st_size for f in kept.inputFiles())
+    assert size < 0.7 * sum(map(len, ids))
+
+
 def test_no_pieces(spark):
     assert pack_pieces(spark.createDataFrame([], "doc_id long, start long, length long")).collect() == []
 
