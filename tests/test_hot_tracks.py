@@ -101,17 +101,28 @@ def test_chunked_within_voyage_rates_and_circular_points_equal_plain(dense_track
     assert _rows(chunked, plain.columns) == _rows(plain, plain.columns)
 
 
-def _most_rows_of_a_task(df):
-    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+def _rows_by_task(df):
+    return [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def _made_up_reports(spark, rows, ships):
+    made = {"MMSI": F.col("id") % ships, "BaseDateTime": F.timestamp_seconds(F.lit(1_546_300_800) + F.col("id") % 80_000),
+            "LAT": F.rand(1) * 80, "LON": F.rand(2) * 80}
+    return spark.range(rows).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields])
 
 
 @pytest.mark.parametrize("scope", ["day", "track"])
 def test_a_crowded_track_is_divided_among_tasks(spark, scope):
-    """A made-up ship with three times the reports that a task should hold, several in each second."""
-    rows = 3 * 200_000
-    made = {"MMSI": F.lit(111111111), "BaseDateTime": F.timestamp_seconds(F.lit(1_546_300_800) + F.col("id") % 80_000),
-            "LAT": F.rand(1) * 80, "LON": F.rand(2) * 80}
-    reports = spark.range(rows).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LANDED_SCHEMA.fields])
+    """A made-up ship with more reports than a task should hold, several in each second."""
+    rows = 250_000
+    reports = _made_up_reports(spark, rows, ships=1)
     points = hot_tracks.voyage_points_balanced(reports, seg.SegmentationParams(scope=scope)).select("MMSI", "dist")
-    assert points.count() == rows
-    assert _most_rows_of_a_task(points) < rows / 2
+    of_tasks = _rows_by_task(points)
+    assert sum(of_tasks) == rows and max(of_tasks) < rows / 2
+
+
+def test_tasks_grow_in_number_with_the_reports(spark, monkeypatch):
+    monkeypatch.setattr(hot_tracks, "ROWS_PER_TASK", 100)
+    points = hot_tracks.voyage_points_balanced(_made_up_reports(spark, 6000, ships=1000)).select("MMSI", "dist")
+    of_tasks = _rows_by_task(points)
+    assert sum(of_tasks) == 6000 and max(of_tasks) < 400
